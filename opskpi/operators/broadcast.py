@@ -1,0 +1,21 @@
+"""Broadcast joins only behind a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension rows that may be shipped to every task. A roster grows with the business
+# (hundreds of agents per million cases); beyond this bound the join shuffles instead and
+# adaptive execution handles skewed keys.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Return ``df`` with a broadcast hint when it has at most ``max_rows`` rows.
+
+    The count is one small job over the dimension side only. Past the bound the plain
+    DataFrame is returned so that Spark plans a shuffled join.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
