@@ -19,15 +19,30 @@ from .operators.dedupe import dedupe_extract
 from .operators.cleaning import flag_open_cases, resolution_duration as _resolution
 from .operators.roster import lookup_roster, unmapped_agents
 from .operators.thresholds import threshold_overlaps as _threshold_overlaps
+from .operators import readiness as _readiness
+from .operators import validation as _validation
 from .plans import cleaning, enrichment, kpis
+from .plans import daily_run as _run
+from .sources.manifests import parse_manifests
 from .settings import DEFAULT_AS_OF
-from .sources.extract import read_agent_roster, read_case_extract, read_sla_thresholds, read_table, table_path
+from .sources.extract import (
+    read_agent_roster,
+    read_case_extract,
+    read_sla_thresholds,
+    read_table,
+    spread_small_scan,
+    table_path,
+)
 from .sources.sinks import write_parquet_table
 from .storage import job_folder
 
 
+def _raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return read_table(spark, tables_dir, name)
+
+
 def _extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_case_extract(spark, table_path(tables_dir, "case_extract"))
+    return spread_small_scan(read_case_extract(spark, table_path(tables_dir, "case_extract")))
 
 
 def _roster(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,3 +223,161 @@ def productivity_rank_job(spark: SparkSession, tables_dir: str, as_of: dt.dateti
 def complexity_mix_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Daily share of complex, medium and simple cases per site."""
     return kpis.complexity_mix(_enriched(spark, tables_dir, as_of))
+
+
+
+# Readiness -----------------------------------------------------------------------------
+
+
+def _config(spark: SparkSession, tables_dir: str, **params) -> _run.RunConfig:
+    """Run parameters; without a ``run_clock`` the snapshot is replayed at its own clock."""
+    clock = params.pop("run_clock", None) or params.pop("now", None)
+    if clock is None:
+        clock = _run.replay_clock(_raw(spark, tables_dir, "file_inventory"))
+    return _run.RunConfig(run_clock=clock, **params)
+
+
+def read_manifests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery manifests parsed into typed fields."""
+    return parse_manifests(_raw(spark, tables_dir, "extract_manifest"))
+
+
+def check_inputs_present_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed files per feed; FAIL for a feed without any."""
+    return _readiness.check_inputs_present(spark, _raw(spark, tables_dir, "file_inventory"))
+
+
+def check_schema_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Required columns missing from the delivered extract and roster."""
+    return _readiness.check_schema(spark, _raw(spark, tables_dir, "case_extract"), _raw(spark, tables_dir, "agent_roster"))
+
+
+def check_freshness_job(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    """Hours since each feed's newest file against the lag limit."""
+    cfg = _config(spark, tables_dir, **params)
+    return _readiness.check_freshness(_raw(spark, tables_dir, "file_inventory"), cfg.run_clock, cfg.max_lag_hours)
+
+
+def check_partial_arrival_job(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    """Lines received per announced file against the manifest estimate."""
+    cfg = _config(spark, tables_dir, **params)
+    return _readiness.check_partial_arrival(
+        _extract(spark, tables_dir), read_manifests_job(spark, tables_dir), cfg.partial_arrival_policy,
+        cfg.partial_arrival_ratio,
+    )
+
+
+def check_min_volume_job(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    """Raw line count against a minimum when no manifest was delivered."""
+    cfg = _config(spark, tables_dir, **params)
+    return _readiness.check_min_volume(
+        _extract(spark, tables_dir), read_manifests_job(spark, tables_dir), cfg.partial_arrival_policy,
+        cfg.min_rows_without_manifest,
+    )
+
+
+def check_non_empty_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of the case extract and the roster; FAIL when one is empty."""
+    return _readiness.check_non_empty(_extract(spark, tables_dir), _roster(spark, tables_dir))
+
+
+def readiness_report_job(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    """File lag per feed and the volume warnings, as one row."""
+    cfg = _config(spark, tables_dir, **params)
+    return _run.readiness_summary(
+        spark, _extract(spark, tables_dir), _raw(spark, tables_dir, "file_inventory"),
+        _raw(spark, tables_dir, "extract_manifest"), cfg,
+    )
+
+
+def readiness_gate_job(spark: SparkSession, tables_dir: str, raise_on_fail: bool = False, **params) -> DataFrame:
+    """The six readiness gates in order, stopping after the first FAIL."""
+    cfg = _config(spark, tables_dir, **params)
+    return _run.readiness_gate(
+        spark,
+        _raw(spark, tables_dir, "case_extract"),
+        _raw(spark, tables_dir, "agent_roster"),
+        _raw(spark, tables_dir, "file_inventory"),
+        _raw(spark, tables_dir, "extract_manifest"),
+        cfg,
+        raise_on_fail=raise_on_fail,
+    )
+
+
+# Validation ----------------------------------------------------------------------------
+
+
+def check_non_negative_handle_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """FAIL when a cleaned case has a negative capped handle time."""
+    return _validation.check_non_negative_handle(_cleaned(spark, tables_dir, as_of))
+
+
+def check_pct_range_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """FAIL when a snapshot percentage is missing or outside 0-100."""
+    return _validation.check_pct_range(kpis.daily_site_snapshot(_cleaned(spark, tables_dir, as_of)))
+
+
+def check_row_count_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """FAIL when cleaning produced more rows than the raw extract."""
+    return _validation.check_row_count(_extract(spark, tables_dir), _cleaned(spark, tables_dir, as_of))
+
+
+def check_created_null_rate_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """WARN when more than 2% of cleaned cases have no creation time."""
+    return _validation.check_created_null_rate(_cleaned(spark, tables_dir, as_of))
+
+
+def validation_report_job(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    """Validation checks in order, then the readiness warnings."""
+    cfg = _config(spark, tables_dir, **params)
+    extract = _extract(spark, tables_dir)
+    cleaned = cleaning.clean_cases(extract, _roster(spark, tables_dir), cfg.as_of)
+    readiness = _run.readiness_summary(
+        spark, extract, _raw(spark, tables_dir, "file_inventory"), _raw(spark, tables_dir, "extract_manifest"), cfg
+    ).first()
+    return _run.validation_report(
+        spark, extract, cleaned, kpis.daily_site_snapshot(cleaned), list(readiness["readiness_warnings"]), cfg
+    )
+
+
+# The daily run ---------------------------------------------------------------------------
+
+
+def _run_daily(spark: SparkSession, tables_dir: str, out_root: str | None = None, **params) -> _run.RunResult:
+    cfg = _config(spark, tables_dir, **params)
+    return _run.run_daily(
+        spark,
+        _raw(spark, tables_dir, "case_extract"),
+        _raw(spark, tables_dir, "agent_roster"),
+        _raw(spark, tables_dir, "file_inventory"),
+        _raw(spark, tables_dir, "extract_manifest"),
+        out_root or job_folder(spark, "daily_kpi_run", "staging"),
+        cfg,
+    )
+
+
+def daily_kpi_run_job(spark: SparkSession, tables_dir: str, out_root: str | None = None, **params) -> DataFrame:
+    """The scheduled run; one row per written output with its row count."""
+    result = _run_daily(spark, tables_dir, out_root, **params)
+    return _run.outputs_frame(spark, result.row_counts)
+
+
+def data_quality_audit_job(spark: SparkSession, tables_dir: str, out_root: str | None = None, **params) -> DataFrame:
+    """The run's audit record, as written to its audit document."""
+    result = _run_daily(spark, tables_dir, out_root, **params)
+    return spark.createDataFrame([result.audit], _run.AUDIT_SCHEMA)
+
+
+def publish_decision_job(spark: SparkSession, tables_dir: str, out_root: str | None = None, **params) -> DataFrame:
+    """The run's publish decision, read back from the document written last."""
+    result = _run_daily(spark, tables_dir, out_root, **params)
+    return spark.read.schema(_run.DECISION_SCHEMA).json(f"{result.folder}/publish_decision")
+
+
+def publish_if_allowed_job(
+    spark: SparkSession, tables_dir: str, out_root: str | None = None, destination: str | None = None, **params
+) -> DataFrame:
+    """Run, then publish the staged outputs to the destination only when allowed."""
+    result = _run_daily(spark, tables_dir, out_root, **params)
+    dest = destination or job_folder(spark, "daily_kpi_run", "published")
+    return _run.published_frame(spark, _run.publish_if_allowed(spark, result.folder, dest))

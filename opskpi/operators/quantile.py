@@ -42,7 +42,7 @@ def exact_lower_quantile(values: DataFrame, column: str, q: float, buckets: int
         span = hi - lo + 1
         in_range = present.where(col.between(lo, hi))
         if span <= buckets:
-            counts = in_range.groupBy("v").count().orderBy("v").collect()
+            counts = sorted(in_range.groupBy("v").count().collect(), key=lambda r: r["v"])
             run = below
             for row in counts:
                 run += row["count"]
@@ -51,7 +51,7 @@ def exact_lower_quantile(values: DataFrame, column: str, q: float, buckets: int
             raise AssertionError("order statistic not found in its range")
         width = math.ceil(span / buckets)
         bucket = F.call_function("div", col.cast("decimal(20,0)") - F.lit(lo), F.lit(width))
-        hist = in_range.groupBy(bucket.alias("b")).count().orderBy("b").collect()
+        hist = sorted(in_range.groupBy(bucket.alias("b")).count().collect(), key=lambda r: r["b"])
         run = below
         for row in hist:
             if run + row["count"] > target:

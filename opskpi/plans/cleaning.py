@@ -15,6 +15,7 @@ from ..operators.dedupe import dedupe_extract, extract_dedupe_key
 from ..operators.quantile import approx_lower_quantile, exact_lower_quantile, quantile_frame
 from ..operators.roster import lookup_roster
 from ..settings import CASE_RAW_COLUMNS, DEFAULT_AS_OF, HANDLE_CAP_QUANTILE
+from ..storage import materialize
 
 DERIVED_COLUMNS = (
     "created_ts",
@@ -50,11 +51,7 @@ def kept_handle_values(extract: DataFrame) -> DataFrame:
 
 def handle_cap(extract: DataFrame, q: float = HANDLE_CAP_QUANTILE) -> tuple[int, int]:
     """``(p99, n)``: exact lower ``q`` quantile of the kept lines' handle times, 0 if none."""
-    values = kept_handle_values(extract).where(F.col("handle_seconds").isNotNull()).persist()
-    try:
-        return exact_lower_quantile(values, "handle_seconds", q)
-    finally:
-        values.unpersist()
+    return _cap_of(kept_handle_values(extract), q)
 
 
 def handle_p99(spark: SparkSession, extract: DataFrame, q: float = HANDLE_CAP_QUANTILE) -> DataFrame:
@@ -76,26 +73,35 @@ def clean_cases(
     roster: DataFrame,
     as_of: dt.datetime = DEFAULT_AS_OF,
     cap: int | None = None,
+    staging: str | None = None,
 ) -> DataFrame:
     """Deduplicate, parse, default, flag, cap and roster-enrich the raw case extract.
 
     Only deduplication removes rows. ``cap`` is the handle-time cap; by default the exact
-    99th percentile over the whole deduplicated extract.
+    99th percentile over the whole deduplicated extract. In that case the uncapped table
+    is written once to a shared staging folder (``staging`` or a fresh one under the
+    checkpoint folder), the cap is read from its stored handle column, and the cap is
+    applied as a projection: the extract is deduplicated a single time and the lineage
+    of the result is cut.
     """
-    if cap is None:
-        cap, _ = handle_cap(extract)
     extras = [c for c in extract.columns if c not in CASE_RAW_COLUMNS]
     kept = dedupe_extract(extract)
     parsed = normalize_timestamps(kept, {"created_ts": "created_at", "resolved_ts": "resolved_at"})
     flagged = resolution_duration(flag_open_cases(fill_defaults(parsed), as_of))
-    capped = cap_from_above(
-        flagged.withColumn("__handle", truncated_long(F.col("handle_seconds"))),
-        "__handle",
-        cap,
-        "handle_seconds_capped",
-    ).drop("__handle")
-    enriched = lookup_roster(capped, roster)
-    return enriched.select(*CASE_RAW_COLUMNS, *DERIVED_COLUMNS, *extras)
+    base = lookup_roster(flagged.withColumn("__handle", truncated_long(F.col("handle_seconds"))), roster)
+    if cap is None:
+        base = materialize(base, extract.sparkSession, "cases_uncapped", staging)
+        cap, _ = exact_lower_quantile(base.where(F.col("__handle").isNotNull()), "__handle", HANDLE_CAP_QUANTILE)
+    capped = cap_from_above(base, "__handle", cap, "handle_seconds_capped").drop("__handle")
+    return capped.select(*CASE_RAW_COLUMNS, *DERIVED_COLUMNS, *extras)
+
+
+def _cap_of(values: DataFrame, q: float = HANDLE_CAP_QUANTILE) -> tuple[int, int]:
+    narrow = values.where(F.col("handle_seconds").isNotNull()).persist()
+    try:
+        return exact_lower_quantile(narrow, "handle_seconds", q)
+    finally:
+        narrow.unpersist()
 
 
 def raw_audit(extract: DataFrame) -> DataFrame:

@@ -1,0 +1,345 @@
+"""DuckDB SQL stating what the cleaning, enrichment and KPI jobs return.
+
+The statements read views named like the delivered tables (``case_extract``,
+``agent_roster``, ``sla_thresholds``, ...). They are an independent statement of the
+rules, used by the tests to check the Spark jobs on the same tables. The open-case clock
+is fixed at 2026-01-01 00:00:00, the default of the jobs.
+"""
+
+from __future__ import annotations
+
+AS_OF = "TIMESTAMP '2026-01-01 00:00:00'"
+
+# A decimal numeral with optional sign, fraction, exponent and single underscores.
+_D = "[0-9](?:_?[0-9])*"
+_NUMERAL = rf"[+-]?(?:{_D}(?:\.(?:{_D})?)?|\.{_D})(?:[eE][+-]?{_D})?"
+
+
+def numeric_sql(col: str) -> str:
+    """Double value of numeral text, else NULL."""
+    txt = f"replace(regexp_extract({col}, '^\\s*({_NUMERAL})\\s*$', 1), '_', '')"
+    return f"(CASE WHEN {txt} <> '' THEN TRY_CAST({txt} AS DOUBLE) END)"
+
+
+def int_sql(col: str) -> str:
+    """Numeral text truncated toward zero to BIGINT, NULL outside 64 bits."""
+    d = numeric_sql(col)
+    return (
+        f"(CASE WHEN {d} >= -9223372036854775808.0 AND {d} < 9223372036854775808.0 "
+        f"THEN CAST(trunc({d}) AS BIGINT) END)"
+    )
+
+
+def ts_sql(col: str) -> str:
+    """Mixed-style timestamp text as TIMESTAMP, NULL unless one of four styles matches whole."""
+    p = f"regexp_extract_all({col}, '[0-9]+')"
+    iso = f"printf('%04d-%02d-%02d %02d:%02d:%02d', {p}[1]::INT, {p}[2]::INT, {p}[3]::INT, {{h}}, {{mi}}, {{s}})"
+
+    def build(y, m, d, h, mi, s):
+        return (
+            f"(CASE WHEN {p}[{y}]::INT >= 1 THEN try_strptime(printf('%04d-%02d-%02d %02d:%02d:%02d', "
+            f"{p}[{y}]::INT, {p}[{m}]::INT, {p}[{d}]::INT, {h}, {mi}, {s}), '%Y-%m-%d %H:%M:%S') END)"
+        )
+
+    del iso
+    return (
+        "(CASE "
+        f"WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}\\s+[0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}}') "
+        f"THEN {build(1, 2, 3, f'{p}[4]::INT', f'{p}[5]::INT', f'{p}[6]::INT')} "
+        f"WHEN regexp_full_match({col}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}\\s+[0-9]{{1,2}}:[0-9]{{1,2}}') "
+        f"THEN {build(3, 1, 2, f'{p}[4]::INT', f'{p}[5]::INT', '0')} "
+        f"WHEN regexp_full_match({col}, '[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{4}}\\s+[0-9]{{1,2}}:[0-9]{{1,2}}') "
+        f"THEN {build(3, 2, 1, f'{p}[4]::INT', f'{p}[5]::INT', '0')} "
+        f"WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') "
+        f"THEN {build(1, 2, 3, '0', '0', '0')} "
+        "END)"
+    )
+
+
+def half_away_sql(num: str, den: str) -> str:
+    """Integer num/den rounded half away from zero (den > 0)."""
+    return f"(CASE WHEN {den} > 0 THEN sign({num}) * ((2 * abs({num}) + {den}) // (2 * {den})) END)"
+
+
+def pct2_sql(part: str, total: str) -> str:
+    """100 * part / total rounded half away from zero to two places."""
+    return f"({half_away_sql(f'10000 * ({part})', total)} / 100.0)"
+
+
+def even2_sql(expr: str) -> str:
+    """Double shown to two places (ties to even on the binary value)."""
+    return f"CAST(printf('%.2f', CAST({expr} AS DOUBLE)) AS DOUBLE)"
+
+
+KEPT_CTE = """kept AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY case_id, coalesce(created_at, '') ORDER BY ingest_seq) AS rn
+    FROM case_extract) WHERE rn = 1)"""
+
+P99_CTE = f"""hv AS (SELECT {int_sql('handle_seconds')} AS v FROM kept),
+hvals AS (SELECT v FROM hv WHERE v IS NOT NULL),
+hn AS (SELECT count(*) AS n FROM hvals),
+hranked AS (SELECT v, row_number() OVER (ORDER BY v) - 1 AS pos FROM hvals),
+p99 AS (
+  SELECT coalesce((SELECT v FROM hranked, hn
+                   WHERE pos = CAST(floor(0.99::DOUBLE * CAST(hn.n - 1 AS DOUBLE)) AS BIGINT)), 0) AS cap,
+         (SELECT n FROM hn) AS n)"""
+
+ROSTER_LATEST_CTE = """roster_latest AS (
+  SELECT agent_id, team, manager FROM (
+    SELECT *, row_number() OVER (PARTITION BY agent_id ORDER BY roster_seq DESC) AS rn FROM agent_roster)
+  WHERE rn = 1 AND agent_id <> 'A999')"""
+
+CLEANED_CTE = f"""{KEPT_CTE},
+{P99_CTE},
+{ROSTER_LATEST_CTE},
+parsed AS (
+  SELECT k.*, {ts_sql('k.created_at')} AS created_ts0, {ts_sql('k.resolved_at')} AS resolved_ts0,
+         {int_sql('k.handle_seconds')} AS h
+  FROM kept k),
+cleaned AS (
+  SELECT p.ingest_seq, p.case_id, p.customer_id, p.site_code, p.channel,
+         CASE WHEN p.issue_type IS NULL OR p.issue_type = '' THEN 'unknown' ELSE p.issue_type END AS issue_type,
+         p.priority, p.created_at, p.first_response_seconds, p.handle_seconds, p.resolved_at,
+         p.sla_target_seconds, p.sla_breached,
+         CASE WHEN p.agent_id IS NULL OR p.agent_id = '' THEN 'A999' ELSE p.agent_id END AS agent_id,
+         p.source_file,
+         p.created_ts0 AS created_ts,
+         coalesce(p.resolved_ts0, {AS_OF}) AS resolved_ts,
+         CASE WHEN p.created_ts0 IS NOT NULL AND coalesce(p.resolved_ts0, {AS_OF}) >= p.created_ts0
+              THEN CAST(date_diff('second', p.created_ts0, coalesce(p.resolved_ts0, {AS_OF})) AS BIGINT) END
+           AS resolution_seconds,
+         CASE WHEN p.created_ts0 IS NOT NULL AND coalesce(p.resolved_ts0, {AS_OF}) >= p.created_ts0
+              THEN 0 ELSE 1 END AS invalid_duration_flag,
+         CASE WHEN p.resolved_ts0 IS NULL THEN 1 ELSE 0 END AS is_open_case,
+         CASE WHEN p.h IS NOT NULL THEN least(p.h, (SELECT cap FROM p99)) END AS handle_seconds_capped,
+         CASE WHEN r.agent_id IS NOT NULL THEN r.team ELSE 'unknown' END AS team,
+         CASE WHEN r.agent_id IS NOT NULL AND coalesce(r.manager, '') <> '' THEN r.manager ELSE 'unknown' END AS manager
+  FROM parsed p
+  LEFT JOIN roster_latest r
+    ON r.agent_id = CASE WHEN p.agent_id IS NULL OR p.agent_id = '' THEN 'A999' ELSE p.agent_id END)"""
+
+ENRICHED_CTE = f"""{CLEANED_CTE},
+enriched AS (
+  SELECT c.ingest_seq, c.case_id, c.customer_id, c.site_code, c.channel, c.issue_type, c.priority,
+         c.created_ts, c.resolved_ts,
+         {numeric_sql('c.first_response_seconds')} AS first_response_seconds,
+         CAST(c.handle_seconds_capped AS DOUBLE) AS handle_seconds_capped,
+         {int_sql('c.sla_breached')} AS sla_breached,
+         c.is_open_case, c.agent_id,
+         coalesce(a.team, 'unknown') AS team,
+         coalesce(a.manager, 'unknown') AS manager,
+         coalesce({int_sql('a.tenure_months')}, 0) AS tenure_months,
+         t.warn_threshold_pct, t.bad_threshold_pct,
+         CASE WHEN c.priority = 'P1' THEN 'critical' WHEN c.priority = 'P2' THEN 'high' ELSE 'standard' END
+           AS priority_segment,
+         CASE WHEN c.channel IN ('chat', 'phone') THEN 'realtime' WHEN c.channel = 'email' THEN 'async'
+              ELSE 'scheduled' END AS channel_segment,
+         CASE WHEN coalesce({int_sql('a.tenure_months')}, 0) < 6 THEN 'new_hire'
+              WHEN coalesce({int_sql('a.tenure_months')}, 0) < 18 THEN 'mid_tenure' ELSE 'senior' END
+           AS tenure_segment
+  FROM cleaned c
+  LEFT JOIN agent_roster a ON a.agent_id = c.agent_id
+  LEFT JOIN sla_thresholds t
+    ON t.site_code = c.site_code AND t.priority = c.priority
+   AND CAST(c.created_ts AS DATE) BETWEEN t.effective_start_dt AND coalesce(t.effective_end_dt, DATE '2999-12-31'))"""
+
+DEDUPED_EXTRACT_SQL = f"""WITH {KEPT_CTE}
+SELECT * FROM kept"""
+
+PARSED_TIMESTAMPS_SQL = f"""SELECT ingest_seq, {ts_sql('created_at')} AS created_ts, {ts_sql('resolved_at')} AS resolved_ts
+FROM case_extract"""
+
+COERCED_INTEGERS_SQL = f"""SELECT ingest_seq,
+  {int_sql('first_response_seconds')} AS first_response_seconds,
+  {int_sql('handle_seconds')} AS handle_seconds,
+  {int_sql('sla_target_seconds')} AS sla_target_seconds,
+  {int_sql('sla_breached')} AS sla_breached
+FROM case_extract"""
+
+HANDLE_P99_SQL = f"""WITH {KEPT_CTE},
+{P99_CTE}
+SELECT cap AS p99_handle_seconds, n AS n_values FROM p99"""
+
+CLEANED_CASES_SQL = f"""WITH {CLEANED_CTE}
+SELECT * FROM cleaned"""
+
+RESOLUTION_DURATION_SQL = f"""WITH {CLEANED_CTE}
+SELECT ingest_seq, created_ts, resolved_ts, is_open_case, resolution_seconds, invalid_duration_flag FROM cleaned"""
+
+CAPPED_HANDLE_SQL = f"""WITH {CLEANED_CTE}
+SELECT ingest_seq, {int_sql('handle_seconds')} AS handle_seconds, handle_seconds_capped FROM cleaned"""
+
+ROSTER_LOOKUP_SQL = f"""WITH {CLEANED_CTE}
+SELECT ingest_seq, agent_id, team, manager FROM cleaned"""
+
+RAW_AUDIT_SQL = f"""WITH {KEPT_CTE}
+SELECT count(*) AS raw_case_rows,
+  count(*) FILTER (WHERE resolved_at IS NULL OR resolved_at = '') AS raw_case_missing_resolved,
+  count(*) FILTER (WHERE agent_id IS NULL OR agent_id = '') AS raw_case_missing_agent,
+  count(*) - (SELECT count(*) FROM kept) AS raw_case_duplicates
+FROM case_extract"""
+
+CLEAN_AUDIT_SQL = f"""WITH {CLEANED_CTE}
+SELECT count(*) AS clean_case_rows,
+  count(*) FILTER (WHERE resolution_seconds IS NULL) AS clean_missing_resolution_seconds,
+  count(*) FILTER (WHERE invalid_duration_flag = 1) AS clean_invalid_duration_flag,
+  count(*) FILTER (WHERE is_open_case = 1) AS open_case_count
+FROM cleaned"""
+
+DAILY_SITE_SNAPSHOT_SQL = f"""WITH {CLEANED_CTE},
+g AS (
+  SELECT CAST(created_ts AS DATE) AS created_date, site_code, count(*) AS n,
+    count(*) FILTER (WHERE priority = 'P1') AS p1,
+    coalesce(sum(coalesce({int_sql('sla_breached')}, 0)), 0) AS br,
+    sum(handle_seconds_capped) AS hs, count(handle_seconds_capped) AS hn,
+    sum({int_sql('first_response_seconds')}) AS fs, count({int_sql('first_response_seconds')}) AS fn,
+    sum(is_open_case) AS op
+  FROM cleaned WHERE created_ts IS NOT NULL GROUP BY 1, 2)
+SELECT created_date, site_code, n AS total_cases,
+  {even2_sql('100 * p1 / n')} AS p1_case_mix_pct,
+  {even2_sql('100 * br / n')} AS sla_breach_pct,
+  CASE WHEN 100 * br / n >= 12 THEN 'red' WHEN 100 * br / n >= 8 THEN 'yellow' ELSE 'green' END AS sla_status,
+  CASE WHEN hn > 0 THEN {even2_sql('hs / hn')} END AS avg_handle_seconds,
+  CASE WHEN fn > 0 THEN {even2_sql('fs / fn')} END AS avg_first_response_seconds,
+  CAST(op AS BIGINT) AS open_cases,
+  {even2_sql('100 * op / n')} AS open_case_pct,
+  CASE WHEN 100 * op / n >= 18 THEN 'red' WHEN 100 * op / n >= 10 THEN 'yellow' ELSE 'green' END AS backlog_status
+FROM g"""
+
+AGENT_DAILY_PRODUCTIVITY_SQL = f"""WITH {CLEANED_CTE},
+g AS (
+  SELECT CAST(created_ts AS DATE) AS created_date, agent_id, team, manager, count(*) AS n,
+    sum(handle_seconds_capped) AS hs, count(handle_seconds_capped) AS hn,
+    coalesce(sum(coalesce({int_sql('sla_breached')}, 0)), 0) AS br
+  FROM cleaned WHERE created_ts IS NOT NULL GROUP BY 1, 2, 3, 4)
+SELECT created_date, agent_id, team, manager, n AS handled_cases,
+  CASE WHEN hn > 0 THEN {even2_sql('hs / hn')} END AS avg_handle_seconds,
+  {even2_sql('100 * br / n')} AS sla_breach_pct
+FROM g"""
+
+WEEKLY_SLA_STABILITY_SQL = f"""WITH {CLEANED_CTE},
+w AS (
+  SELECT site_code, CAST(date_trunc('week', created_ts) AS DATE) AS week_start, count(*) AS total_cases,
+    count(*) FILTER (WHERE {int_sql('sla_breached')} = 1) AS breached_cases
+  FROM cleaned WHERE created_ts IS NOT NULL GROUP BY 1, 2),
+h AS (SELECT *, {half_away_sql('10000 * breached_cases', 'total_cases')} AS pct_h FROM w)
+SELECT a.site_code, a.week_start, a.total_cases, a.breached_cases, a.pct_h / 100.0 AS sla_breach_pct,
+  (a.pct_h - b.pct_h) / 100.0 AS wow_change_pct_points
+FROM h a LEFT JOIN h b ON b.site_code IS NOT DISTINCT FROM a.site_code AND b.week_start = a.week_start - INTERVAL 7 DAY"""
+
+THRESHOLD_MATCHES_SQL = f"""WITH {CLEANED_CTE}
+SELECT c.ingest_seq, c.case_id, c.site_code, c.priority, CAST(c.created_ts AS DATE) AS created_date,
+  t.threshold_id, t.warn_threshold_pct, t.bad_threshold_pct
+FROM cleaned c LEFT JOIN sla_thresholds t
+  ON t.site_code = c.site_code AND t.priority = c.priority
+ AND CAST(c.created_ts AS DATE) BETWEEN t.effective_start_dt AND coalesce(t.effective_end_dt, DATE '2999-12-31')"""
+
+ENRICHED_CASES_SQL = f"""WITH {ENRICHED_CTE}
+SELECT * FROM enriched"""
+
+SLA_BREACH_KPI_SQL = f"""WITH {ENRICHED_CTE},
+g AS (
+  SELECT CAST(created_ts AS DATE) AS report_date, site_code, priority_segment, count(*) AS total_cases,
+    count(*) FILTER (WHERE sla_breached = 1) AS br,
+    max(coalesce(warn_threshold_pct, 8)) AS w, max(coalesce(bad_threshold_pct, 12)) AS b
+  FROM enriched GROUP BY 1, 2, 3)
+SELECT report_date, site_code, priority_segment, total_cases, {pct2_sql('br', 'total_cases')} AS sla_breach_pct,
+  CASE WHEN {pct2_sql('br', 'total_cases')} >= b THEN 'red'
+       WHEN {pct2_sql('br', 'total_cases')} >= w THEN 'yellow' ELSE 'green' END AS sla_status
+FROM g"""
+
+FIRST_RESPONSE_TREND_SQL = f"""WITH {ENRICHED_CTE},
+g AS (
+  SELECT CAST(created_ts AS DATE) AS report_date, site_code, channel_segment,
+    sum(CAST(round(first_response_seconds * 1000000) AS BIGINT)) AS su, count(*) AS n
+  FROM enriched WHERE first_response_seconds IS NOT NULL GROUP BY 1, 2, 3),
+a AS (SELECT *, {half_away_sql('su', 'n * 10000')} AS avg_h FROM g),
+m AS (
+  SELECT *,
+    sum(avg_h) OVER w7 AS s7, count(avg_h) OVER w7 AS c7,
+    avg_h - lag(avg_h) OVER w1 AS delta_h
+  FROM a
+  WINDOW w7 AS (PARTITION BY site_code, channel_segment ORDER BY report_date ASC NULLS LAST
+                ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),
+         w1 AS (PARTITION BY site_code, channel_segment ORDER BY report_date ASC NULLS LAST)),
+r AS (SELECT *, {half_away_sql('s7', 'c7')} AS ma_h FROM m)
+SELECT report_date, site_code, channel_segment, avg_h / 100.0 AS avg_frt_sec, ma_h / 100.0 AS frt_7d_ma,
+  delta_h / 100.0 AS frt_day_delta_sec,
+  CASE WHEN avg_h * 100 > ma_h * 120 THEN 'alert' WHEN avg_h * 100 > ma_h * 110 THEN 'watch' ELSE 'normal' END
+    AS frt_signal
+FROM r"""
+
+BACKLOG_RISK_SQL = f"""WITH {ENRICHED_CTE},
+g AS (
+  SELECT CAST(created_ts AS DATE) AS report_date, site_code, channel_segment, priority_segment,
+    count(*) AS total_cases, count(*) FILTER (WHERE is_open_case = 1) AS open_cases
+  FROM enriched GROUP BY 1, 2, 3, 4)
+SELECT *, {pct2_sql('open_cases', 'total_cases')} AS open_case_pct,
+  CASE WHEN {pct2_sql('open_cases', 'total_cases')} >= 18 THEN 'red'
+       WHEN {pct2_sql('open_cases', 'total_cases')} >= 10 THEN 'yellow' ELSE 'green' END AS backlog_status
+FROM g"""
+
+PRODUCTIVITY_RANK_SQL = f"""WITH {ENRICHED_CTE},
+g AS (
+  SELECT CAST(created_ts AS DATE) AS report_date, site_code, team, tenure_segment, agent_id,
+    count(*) AS handled_cases, sum(CAST(handle_seconds_capped AS BIGINT)) AS hs,
+    count(handle_seconds_capped) AS hn, count(*) FILTER (WHERE sla_breached = 1) AS br
+  FROM enriched GROUP BY 1, 2, 3, 4, 5)
+SELECT report_date, site_code, team, tenure_segment, agent_id, handled_cases,
+  {half_away_sql('100 * hs', 'hn')} / 100.0 AS avg_handle_sec,
+  {pct2_sql('br', 'handled_cases')} AS sla_breach_pct,
+  CAST(dense_rank() OVER (PARTITION BY report_date, site_code, team ORDER BY handled_cases DESC) AS BIGINT)
+    AS handled_rank_in_team_site
+FROM g"""
+
+COMPLEXITY_MIX_SQL = f"""WITH {ENRICHED_CTE},
+g AS (
+  SELECT CAST(created_ts AS DATE) AS report_date, site_code,
+    CASE WHEN issue_type IN ('payment', 'account') OR priority_segment = 'critical' THEN 'complex'
+         WHEN issue_type IN ('refund', 'delivery_delay') THEN 'medium' ELSE 'simple' END AS case_complexity,
+    count(*) AS case_count
+  FROM enriched GROUP BY 1, 2, 3)
+SELECT report_date, site_code, case_complexity, case_count,
+  {pct2_sql('case_count', 'sum(case_count) OVER (PARTITION BY report_date, site_code)')} AS pct_of_site_day
+FROM g"""
+
+THRESHOLD_OVERLAPS_SQL = """SELECT a.threshold_id AS threshold_id_a, b.threshold_id AS threshold_id_b, a.site_code, a.priority,
+  greatest(a.effective_start_dt, b.effective_start_dt) AS overlap_start,
+  least(coalesce(a.effective_end_dt, DATE '2999-12-31'), coalesce(b.effective_end_dt, DATE '2999-12-31')) AS overlap_end
+FROM sla_thresholds a JOIN sla_thresholds b
+  ON a.site_code = b.site_code AND a.priority = b.priority AND a.threshold_id < b.threshold_id
+ AND a.effective_start_dt <= coalesce(b.effective_end_dt, DATE '2999-12-31')
+ AND b.effective_start_dt <= coalesce(a.effective_end_dt, DATE '2999-12-31')"""
+
+AGENT_MAPPING_CHECK_SQL = f"""WITH {CLEANED_CTE}
+SELECT agent_id, count(*) AS case_rows, count(created_ts) AS dated_case_rows
+FROM cleaned
+WHERE agent_id = 'A999' OR agent_id NOT IN (SELECT agent_id FROM agent_roster)
+GROUP BY agent_id"""
+
+# Query name -> statement, for every job whose result the SQL states exactly.
+STATEMENTS = {
+    "dedupe_extract": DEDUPED_EXTRACT_SQL,
+    "normalize_timestamps": PARSED_TIMESTAMPS_SQL,
+    "coerce_integers": COERCED_INTEGERS_SQL,
+    "resolution_duration": RESOLUTION_DURATION_SQL,
+    "handle_p99": HANDLE_P99_SQL,
+    "cap_outliers": CAPPED_HANDLE_SQL,
+    "roster_lookup": ROSTER_LOOKUP_SQL,
+    "clean_cases": CLEANED_CASES_SQL,
+    "raw_audit": RAW_AUDIT_SQL,
+    "clean_audit": CLEAN_AUDIT_SQL,
+    "agent_mapping_check": AGENT_MAPPING_CHECK_SQL,
+    "join_effective_thresholds": THRESHOLD_MATCHES_SQL,
+    "enrich_cases": ENRICHED_CASES_SQL,
+    "threshold_overlaps": THRESHOLD_OVERLAPS_SQL,
+    "daily_site_snapshot": DAILY_SITE_SNAPSHOT_SQL,
+    "agent_daily_productivity": AGENT_DAILY_PRODUCTIVITY_SQL,
+    "weekly_sla_stability": WEEKLY_SLA_STABILITY_SQL,
+    "sla_breach_kpi": SLA_BREACH_KPI_SQL,
+    "first_response_trend": FIRST_RESPONSE_TREND_SQL,
+    "backlog_risk": BACKLOG_RISK_SQL,
+    "productivity_rank": PRODUCTIVITY_RANK_SQL,
+    "complexity_mix": COMPLEXITY_MIX_SQL,
+}

@@ -37,6 +37,16 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has task slots.
+
+    A delivery held in one file with one row group scans as a single task; spreading it
+    lets every core parse and pre-aggregate. Scans of many files are left untouched.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Scan one named Parquet table; filters and projections push down to the scan."""
     return spark.read.parquet(table_path(tables_dir, name))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -28,3 +28,14 @@ def shared_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, job: str, run: str | None = None) -> str:
     """A folder for one job's outputs; a fresh one per call unless ``run`` names it."""
     return f"{shared_root(spark)}/opskpi/{job}/{run or uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, spark: SparkSession, name: str, folder: str | None = None) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh shared folder and return the table read back.
+
+    This cuts the lineage: later passes read stored columns (with column pruning)
+    instead of recomputing shuffles, and a lost executor costs a re-read, not a rerun.
+    """
+    path = f"{folder or job_folder(spark, 'stage')}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
