@@ -21,10 +21,10 @@ from .operators.roster import lookup_roster, unmapped_agents
 from .operators.thresholds import threshold_overlaps as _threshold_overlaps
 from .operators import readiness as _readiness
 from .operators import validation as _validation
-from .plans import cleaning, enrichment, kpis
+from .plans import alerts, cleaning, enrichment, kpis
 from .plans import daily_run as _run
 from .sources.manifests import parse_manifests
-from .settings import DEFAULT_AS_OF
+from .settings import DEFAULT_AS_OF, RANK_DROP_MAX_MIX_CHANGE, RANK_DROP_MIN_DROP
 from .sources.extract import (
     read_agent_roster,
     read_case_extract,
@@ -34,7 +34,7 @@ from .sources.extract import (
     table_path,
 )
 from .sources.sinks import write_parquet_table
-from .storage import job_folder
+from .storage import job_folder, materialize
 
 
 def _raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -381,3 +381,109 @@ def publish_if_allowed_job(
     result = _run_daily(spark, tables_dir, out_root, **params)
     dest = destination or job_folder(spark, "daily_kpi_run", "published")
     return _run.published_frame(spark, _run.publish_if_allowed(spark, result.folder, dest))
+
+
+# Alerts ----------------------------------------------------------------------------------
+
+
+def _staged_enriched(spark: SparkSession, tables_dir: str, as_of: dt.datetime, folder: str | None = None) -> DataFrame:
+    """The enriched table built once and staged, for jobs that read several KPI tables."""
+    return materialize(_enriched(spark, tables_dir, as_of), spark, "case_enriched", folder)
+
+
+def sla_alerts_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Critical red days and two-day yellow streaks."""
+    return alerts.sla_alerts(kpis.sla_breach_kpi(_enriched(spark, tables_dir, as_of)))
+
+
+def backlog_alerts_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Red open-case shares per site and channel segment."""
+    return alerts.backlog_alerts(kpis.backlog_risk(_enriched(spark, tables_dir, as_of)))
+
+
+def response_alerts_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """First-response alerts on realtime channels or on two consecutive days."""
+    return alerts.response_alerts(kpis.first_response_trend(_enriched(spark, tables_dir, as_of)))
+
+
+def complexity_alerts_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Complex-case share above 35% on two consecutive days."""
+    return alerts.complexity_alerts(kpis.complexity_mix(_enriched(spark, tables_dir, as_of)))
+
+
+def rank_drop_alerts_job(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+    min_drop: int = RANK_DROP_MIN_DROP,
+    max_mix_change: float = RANK_DROP_MAX_MIX_CHANGE,
+) -> DataFrame:
+    """Sharp peer-rank drops while the site's complexity mix is stable."""
+    enriched = _staged_enriched(spark, tables_dir, as_of)
+    return alerts.rank_drop_alerts(
+        kpis.productivity_rank(enriched), kpis.complexity_mix(enriched), min_drop, max_mix_change
+    )
+
+
+def action_queue_job(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+    min_drop: int = RANK_DROP_MIN_DROP,
+    max_mix_change: float = RANK_DROP_MAX_MIX_CHANGE,
+) -> DataFrame:
+    """Every alert with its owner, action and response window, written as a table."""
+    folder = job_folder(spark, "action_queue")
+    enriched = _staged_enriched(spark, tables_dir, as_of, folder)
+    mix = kpis.complexity_mix(enriched)
+    queue = alerts.action_queue(
+        alerts.sla_alerts(kpis.sla_breach_kpi(enriched)),
+        alerts.response_alerts(kpis.first_response_trend(enriched)),
+        alerts.backlog_alerts(kpis.backlog_risk(enriched)),
+        alerts.complexity_alerts(mix),
+        alerts.rank_drop_alerts(kpis.productivity_rank(enriched), mix, min_drop, max_mix_change),
+        _raw(spark, tables_dir, "alert_playbook"),
+    )
+    path = f"{folder}/action_queue"
+    write_parquet_table(queue, path)
+    return spark.read.parquet(path)
+
+
+def alert_backtest_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Share of response-alert days followed by a red SLA day at the same site."""
+    enriched = _staged_enriched(spark, tables_dir, as_of)
+    return alerts.alert_backtest(
+        alerts.response_alerts(kpis.first_response_trend(enriched)), kpis.sla_breach_kpi(enriched)
+    )
+
+
+def manager_panel_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Site manager's daily panel: SLA and backlog status, worst response signal, P1 mix."""
+    cleaned = _cleaned(spark, tables_dir, as_of)
+    enriched = enrichment.enrich_cases(cleaned, _roster(spark, tables_dir), _thresholds(spark, tables_dir))
+    return alerts.manager_panel(kpis.daily_site_snapshot(cleaned), kpis.first_response_trend(enriched))
+
+
+# Analyst refresh -------------------------------------------------------------------------
+
+ANALYST_TABLES = {
+    "sla_breach_kpi": kpis.sla_breach_kpi,
+    "first_response_trend": kpis.first_response_trend,
+    "backlog_risk": kpis.backlog_risk,
+    "productivity_rank": kpis.productivity_rank,
+    "complexity_mix": kpis.complexity_mix,
+}
+
+
+def sql_kpi_refresh_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                        out_root: str | None = None) -> DataFrame:
+    """Build the enriched table once, then write the five analyst KPI tables from it."""
+    folder = out_root or job_folder(spark, "sql_kpi_refresh")
+    enriched = _staged_enriched(spark, tables_dir, as_of, folder)
+    enriched.createOrReplaceTempView("case_enriched")
+    rows = []
+    for name, build in ANALYST_TABLES.items():
+        path = f"{folder}/{name}"
+        write_parquet_table(build(enriched), path)
+        rows.append((name, spark.read.parquet(path).count()))
+    return spark.createDataFrame(rows, "table_name string, row_count long")
