@@ -21,9 +21,10 @@ from .operators.roster import lookup_roster, unmapped_agents
 from .operators.thresholds import threshold_overlaps as _threshold_overlaps
 from .operators import readiness as _readiness
 from .operators import validation as _validation
-from .plans import alerts, cleaning, enrichment, kpis
+from .plans import alerts, case_state, cleaning, enrichment, kpis
 from .plans import daily_run as _run
 from .sources.manifests import parse_manifests
+from .streaming import ingest as streaming_ingest
 from .settings import DEFAULT_AS_OF, RANK_DROP_MAX_MIX_CHANGE, RANK_DROP_MIN_DROP
 from .sources.extract import (
     read_agent_roster,
@@ -487,3 +488,40 @@ def sql_kpi_refresh_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime
         write_parquet_table(build(enriched), path)
         rows.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(rows, "table_name string, row_count long")
+
+
+# Streaming and current state -------------------------------------------------------------
+
+
+def _stream_extract(spark: SparkSession, tables_dir: str, with_counts: bool) -> tuple[str, str]:
+    folder = job_folder(spark, "stream_extract")
+    landing, counts = f"{folder}/landing", f"{folder}/counts"
+    query = streaming_ingest.start_extract_stream(
+        spark,
+        tables_dir,
+        landing,
+        f"{folder}/checkpoint",
+        counts=counts if with_counts else None,
+        path_glob="case_extract.parquet",
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return landing, counts
+
+
+def stream_extract_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the extract into a deduplicated landing table with parsed timestamps."""
+    landing, _ = _stream_extract(spark, tables_dir, with_counts=False)
+    return streaming_ingest.landed_table(spark, landing)
+
+
+def stream_site_day_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the extract and keep per-site daily case, open and breach counts current."""
+    _, counts = _stream_extract(spark, tables_dir, with_counts=True)
+    return streaming_ingest.latest_counts(spark, counts)
+
+
+def upsert_case_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the delivered extract into a current-state case table keyed by case id."""
+    return case_state.upsert_cases(spark, job_folder(spark, "case_state"), _extract(spark, tables_dir))
