@@ -187,28 +187,32 @@ SELECT count(*) AS clean_case_rows,
   count(*) FILTER (WHERE is_open_case = 1) AS open_case_count
 FROM cleaned"""
 
-DAILY_SITE_SNAPSHOT_SQL = f"""WITH {CLEANED_CTE},
-g AS (
+SNAPSHOT_BODY = f"""snap_g AS (
   SELECT CAST(created_ts AS DATE) AS created_date, site_code, count(*) AS n,
     count(*) FILTER (WHERE priority = 'P1') AS p1,
     coalesce(sum(coalesce({int_sql('sla_breached')}, 0)), 0) AS br,
     sum(handle_seconds_capped) AS hs, count(handle_seconds_capped) AS hn,
     sum({int_sql('first_response_seconds')}) AS fs, count({int_sql('first_response_seconds')}) AS fn,
     sum(is_open_case) AS op
-  FROM cleaned WHERE created_ts IS NOT NULL GROUP BY 1, 2)
-SELECT created_date, site_code, n AS total_cases,
-  {even2_sql('100 * p1 / n')} AS p1_case_mix_pct,
-  {even2_sql('100 * br / n')} AS sla_breach_pct,
-  CASE WHEN 100 * br / n >= 12 THEN 'red' WHEN 100 * br / n >= 8 THEN 'yellow' ELSE 'green' END AS sla_status,
-  CASE WHEN hn > 0 THEN {even2_sql('hs / hn')} END AS avg_handle_seconds,
-  CASE WHEN fn > 0 THEN {even2_sql('fs / fn')} END AS avg_first_response_seconds,
-  CAST(op AS BIGINT) AS open_cases,
-  {even2_sql('100 * op / n')} AS open_case_pct,
-  CASE WHEN 100 * op / n >= 18 THEN 'red' WHEN 100 * op / n >= 10 THEN 'yellow' ELSE 'green' END AS backlog_status
-FROM g"""
+  FROM cleaned WHERE created_ts IS NOT NULL GROUP BY 1, 2),
+snap AS (
+  SELECT created_date, site_code, n AS total_cases,
+    {even2_sql('100 * p1 / n')} AS p1_case_mix_pct,
+    {even2_sql('100 * br / n')} AS sla_breach_pct,
+    CASE WHEN 100 * br / n >= 12 THEN 'red' WHEN 100 * br / n >= 8 THEN 'yellow' ELSE 'green' END AS sla_status,
+    CASE WHEN hn > 0 THEN {even2_sql('hs / hn')} END AS avg_handle_seconds,
+    CASE WHEN fn > 0 THEN {even2_sql('fs / fn')} END AS avg_first_response_seconds,
+    CAST(op AS BIGINT) AS open_cases,
+    {even2_sql('100 * op / n')} AS open_case_pct,
+    CASE WHEN 100 * op / n >= 18 THEN 'red' WHEN 100 * op / n >= 10 THEN 'yellow' ELSE 'green' END AS backlog_status
+  FROM snap_g)"""
+
+DAILY_SITE_SNAPSHOT_SQL = f"""WITH {CLEANED_CTE},
+{SNAPSHOT_BODY}
+SELECT * FROM snap"""
 
 AGENT_DAILY_PRODUCTIVITY_SQL = f"""WITH {CLEANED_CTE},
-g AS (
+ag_g AS (
   SELECT CAST(created_ts AS DATE) AS created_date, agent_id, team, manager, count(*) AS n,
     sum(handle_seconds_capped) AS hs, count(handle_seconds_capped) AS hn,
     coalesce(sum(coalesce({int_sql('sla_breached')}, 0)), 0) AS br
@@ -216,17 +220,17 @@ g AS (
 SELECT created_date, agent_id, team, manager, n AS handled_cases,
   CASE WHEN hn > 0 THEN {even2_sql('hs / hn')} END AS avg_handle_seconds,
   {even2_sql('100 * br / n')} AS sla_breach_pct
-FROM g"""
+FROM ag_g"""
 
 WEEKLY_SLA_STABILITY_SQL = f"""WITH {CLEANED_CTE},
-w AS (
+wk_w AS (
   SELECT site_code, CAST(date_trunc('week', created_ts) AS DATE) AS week_start, count(*) AS total_cases,
     count(*) FILTER (WHERE {int_sql('sla_breached')} = 1) AS breached_cases
   FROM cleaned WHERE created_ts IS NOT NULL GROUP BY 1, 2),
-h AS (SELECT *, {half_away_sql('10000 * breached_cases', 'total_cases')} AS pct_h FROM w)
+wk_h AS (SELECT *, {half_away_sql('10000 * breached_cases', 'total_cases')} AS pct_h FROM wk_w)
 SELECT a.site_code, a.week_start, a.total_cases, a.breached_cases, a.pct_h / 100.0 AS sla_breach_pct,
   (a.pct_h - b.pct_h) / 100.0 AS wow_change_pct_points
-FROM h a LEFT JOIN h b ON b.site_code IS NOT DISTINCT FROM a.site_code AND b.week_start = a.week_start - INTERVAL 7 DAY"""
+FROM wk_h a LEFT JOIN wk_h b ON b.site_code IS NOT DISTINCT FROM a.site_code AND b.week_start = a.week_start - INTERVAL 7 DAY"""
 
 THRESHOLD_MATCHES_SQL = f"""WITH {CLEANED_CTE}
 SELECT c.ingest_seq, c.case_id, c.site_code, c.priority, CAST(c.created_ts AS DATE) AS created_date,
@@ -238,71 +242,91 @@ FROM cleaned c LEFT JOIN sla_thresholds t
 ENRICHED_CASES_SQL = f"""WITH {ENRICHED_CTE}
 SELECT * FROM enriched"""
 
-SLA_BREACH_KPI_SQL = f"""WITH {ENRICHED_CTE},
-g AS (
+SLA_BODY = f"""sla_g AS (
   SELECT CAST(created_ts AS DATE) AS report_date, site_code, priority_segment, count(*) AS total_cases,
     count(*) FILTER (WHERE sla_breached = 1) AS br,
     max(coalesce(warn_threshold_pct, 8)) AS w, max(coalesce(bad_threshold_pct, 12)) AS b
-  FROM enriched GROUP BY 1, 2, 3)
-SELECT report_date, site_code, priority_segment, total_cases, {pct2_sql('br', 'total_cases')} AS sla_breach_pct,
-  CASE WHEN {pct2_sql('br', 'total_cases')} >= b THEN 'red'
-       WHEN {pct2_sql('br', 'total_cases')} >= w THEN 'yellow' ELSE 'green' END AS sla_status
-FROM g"""
-
-FIRST_RESPONSE_TREND_SQL = f"""WITH {ENRICHED_CTE},
-g AS (
+  FROM enriched GROUP BY 1, 2, 3),
+sla AS (
+  SELECT report_date, site_code, priority_segment, total_cases, {pct2_sql('br', 'total_cases')} AS sla_breach_pct,
+    CASE WHEN {pct2_sql('br', 'total_cases')} >= b THEN 'red'
+         WHEN {pct2_sql('br', 'total_cases')} >= w THEN 'yellow' ELSE 'green' END AS sla_status
+  FROM sla_g)"""
+
+TREND_BODY = f"""frt_g AS (
   SELECT CAST(created_ts AS DATE) AS report_date, site_code, channel_segment,
     sum(CAST(round(first_response_seconds * 1000000) AS BIGINT)) AS su, count(*) AS n
   FROM enriched WHERE first_response_seconds IS NOT NULL GROUP BY 1, 2, 3),
-a AS (SELECT *, {half_away_sql('su', 'n * 10000')} AS avg_h FROM g),
-m AS (
+frt_a AS (SELECT *, {half_away_sql('su', 'n * 10000')} AS avg_h FROM frt_g),
+frt_m AS (
   SELECT *,
     sum(avg_h) OVER w7 AS s7, count(avg_h) OVER w7 AS c7,
     avg_h - lag(avg_h) OVER w1 AS delta_h
-  FROM a
+  FROM frt_a
   WINDOW w7 AS (PARTITION BY site_code, channel_segment ORDER BY report_date ASC NULLS LAST
                 ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),
          w1 AS (PARTITION BY site_code, channel_segment ORDER BY report_date ASC NULLS LAST)),
-r AS (SELECT *, {half_away_sql('s7', 'c7')} AS ma_h FROM m)
-SELECT report_date, site_code, channel_segment, avg_h / 100.0 AS avg_frt_sec, ma_h / 100.0 AS frt_7d_ma,
-  delta_h / 100.0 AS frt_day_delta_sec,
-  CASE WHEN avg_h * 100 > ma_h * 120 THEN 'alert' WHEN avg_h * 100 > ma_h * 110 THEN 'watch' ELSE 'normal' END
-    AS frt_signal
-FROM r"""
-
-BACKLOG_RISK_SQL = f"""WITH {ENRICHED_CTE},
-g AS (
+frt_r AS (SELECT *, {half_away_sql('s7', 'c7')} AS ma_h FROM frt_m),
+trend AS (
+  SELECT report_date, site_code, channel_segment, avg_h / 100.0 AS avg_frt_sec, ma_h / 100.0 AS frt_7d_ma,
+    delta_h / 100.0 AS frt_day_delta_sec,
+    CASE WHEN avg_h * 100 > ma_h * 120 THEN 'alert' WHEN avg_h * 100 > ma_h * 110 THEN 'watch' ELSE 'normal' END
+      AS frt_signal
+  FROM frt_r)"""
+
+BACKLOG_BODY = f"""bl_g AS (
   SELECT CAST(created_ts AS DATE) AS report_date, site_code, channel_segment, priority_segment,
     count(*) AS total_cases, count(*) FILTER (WHERE is_open_case = 1) AS open_cases
-  FROM enriched GROUP BY 1, 2, 3, 4)
-SELECT *, {pct2_sql('open_cases', 'total_cases')} AS open_case_pct,
-  CASE WHEN {pct2_sql('open_cases', 'total_cases')} >= 18 THEN 'red'
-       WHEN {pct2_sql('open_cases', 'total_cases')} >= 10 THEN 'yellow' ELSE 'green' END AS backlog_status
-FROM g"""
-
-PRODUCTIVITY_RANK_SQL = f"""WITH {ENRICHED_CTE},
-g AS (
+  FROM enriched GROUP BY 1, 2, 3, 4),
+backlog AS (
+  SELECT *, {pct2_sql('open_cases', 'total_cases')} AS open_case_pct,
+    CASE WHEN {pct2_sql('open_cases', 'total_cases')} >= 18 THEN 'red'
+         WHEN {pct2_sql('open_cases', 'total_cases')} >= 10 THEN 'yellow' ELSE 'green' END AS backlog_status
+  FROM bl_g)"""
+
+RANK_BODY = f"""pr_g AS (
   SELECT CAST(created_ts AS DATE) AS report_date, site_code, team, tenure_segment, agent_id,
     count(*) AS handled_cases, sum(CAST(handle_seconds_capped AS BIGINT)) AS hs,
     count(handle_seconds_capped) AS hn, count(*) FILTER (WHERE sla_breached = 1) AS br
-  FROM enriched GROUP BY 1, 2, 3, 4, 5)
-SELECT report_date, site_code, team, tenure_segment, agent_id, handled_cases,
-  {half_away_sql('100 * hs', 'hn')} / 100.0 AS avg_handle_sec,
-  {pct2_sql('br', 'handled_cases')} AS sla_breach_pct,
-  CAST(dense_rank() OVER (PARTITION BY report_date, site_code, team ORDER BY handled_cases DESC) AS BIGINT)
-    AS handled_rank_in_team_site
-FROM g"""
-
-COMPLEXITY_MIX_SQL = f"""WITH {ENRICHED_CTE},
-g AS (
+  FROM enriched GROUP BY 1, 2, 3, 4, 5),
+prank AS (
+  SELECT report_date, site_code, team, tenure_segment, agent_id, handled_cases,
+    {half_away_sql('100 * hs', 'hn')} / 100.0 AS avg_handle_sec,
+    {pct2_sql('br', 'handled_cases')} AS sla_breach_pct,
+    CAST(dense_rank() OVER (PARTITION BY report_date, site_code, team ORDER BY handled_cases DESC) AS BIGINT)
+      AS handled_rank_in_team_site
+  FROM pr_g)"""
+
+MIX_BODY = f"""mix_g AS (
   SELECT CAST(created_ts AS DATE) AS report_date, site_code,
     CASE WHEN issue_type IN ('payment', 'account') OR priority_segment = 'critical' THEN 'complex'
          WHEN issue_type IN ('refund', 'delivery_delay') THEN 'medium' ELSE 'simple' END AS case_complexity,
     count(*) AS case_count
-  FROM enriched GROUP BY 1, 2, 3)
-SELECT report_date, site_code, case_complexity, case_count,
-  {pct2_sql('case_count', 'sum(case_count) OVER (PARTITION BY report_date, site_code)')} AS pct_of_site_day
-FROM g"""
+  FROM enriched GROUP BY 1, 2, 3),
+mix AS (
+  SELECT report_date, site_code, case_complexity, case_count,
+    {pct2_sql('case_count', 'sum(case_count) OVER (PARTITION BY report_date, site_code)')} AS pct_of_site_day
+  FROM mix_g)"""
+
+SLA_BREACH_KPI_SQL = f"""WITH {ENRICHED_CTE},
+{SLA_BODY}
+SELECT * FROM sla"""
+
+FIRST_RESPONSE_TREND_SQL = f"""WITH {ENRICHED_CTE},
+{TREND_BODY}
+SELECT * FROM trend"""
+
+BACKLOG_RISK_SQL = f"""WITH {ENRICHED_CTE},
+{BACKLOG_BODY}
+SELECT * FROM backlog"""
+
+PRODUCTIVITY_RANK_SQL = f"""WITH {ENRICHED_CTE},
+{RANK_BODY}
+SELECT * FROM prank"""
+
+COMPLEXITY_MIX_SQL = f"""WITH {ENRICHED_CTE},
+{MIX_BODY}
+SELECT * FROM mix"""
 
 THRESHOLD_OVERLAPS_SQL = """SELECT a.threshold_id AS threshold_id_a, b.threshold_id AS threshold_id_b, a.site_code, a.priority,
   greatest(a.effective_start_dt, b.effective_start_dt) AS overlap_start,
@@ -343,3 +367,166 @@ STATEMENTS = {
     "productivity_rank": PRODUCTIVITY_RANK_SQL,
     "complexity_mix": COMPLEXITY_MIX_SQL,
 }
+
+
+SLA_ALERTS_SQL = f"""WITH {ENRICHED_CTE},
+{SLA_BODY},
+sla_d AS (SELECT *, lag(report_date) OVER w AS prev_date, lag(sla_status) OVER w AS prev_status
+      FROM sla WHERE report_date IS NOT NULL
+      WINDOW w AS (PARTITION BY site_code, priority_segment ORDER BY report_date))
+SELECT report_date AS alert_date, site_code, priority_segment, 'p1_red' AS rule, sla_breach_pct
+FROM sla_d WHERE priority_segment = 'critical' AND sla_status = 'red'
+UNION ALL
+SELECT report_date, site_code, priority_segment, 'two_day_yellow', sla_breach_pct
+FROM sla_d WHERE sla_status = 'yellow' AND prev_status = 'yellow' AND report_date - prev_date = 1"""
+
+BACKLOG_ALERTS_SQL = f"""WITH {ENRICHED_CTE},
+{BACKLOG_BODY},
+bl_s AS (SELECT report_date, site_code, channel_segment, sum(total_cases) AS total_cases, sum(open_cases) AS open_cases
+      FROM backlog WHERE report_date IS NOT NULL GROUP BY 1, 2, 3)
+SELECT report_date AS alert_date, site_code, channel_segment, CAST(total_cases AS BIGINT) AS total_cases,
+  CAST(open_cases AS BIGINT) AS open_cases, {pct2_sql('open_cases', 'total_cases')} AS open_case_pct,
+  channel_segment = 'realtime' AS is_realtime
+FROM bl_s WHERE {half_away_sql('10000 * open_cases', 'total_cases')} >= 1800"""
+
+RESPONSE_ALERT_BODY = """ra AS (SELECT *, lag(report_date) OVER (PARTITION BY site_code, channel_segment ORDER BY report_date) AS prev_date
+      FROM trend WHERE report_date IS NOT NULL AND frt_signal = 'alert'),
+response AS (
+  SELECT report_date AS alert_date, site_code, channel_segment, 'realtime_day' AS rule, avg_frt_sec, frt_7d_ma
+  FROM ra WHERE channel_segment = 'realtime'
+  UNION ALL
+  SELECT report_date, site_code, channel_segment, 'two_day', avg_frt_sec, frt_7d_ma
+  FROM ra WHERE report_date - prev_date = 1)"""
+
+RESPONSE_ALERTS_SQL = f"""WITH {ENRICHED_CTE},
+{TREND_BODY},
+{RESPONSE_ALERT_BODY}
+SELECT * FROM response"""
+
+COMPLEXITY_ALERTS_SQL = f"""WITH {ENRICHED_CTE},
+{MIX_BODY},
+cx AS (SELECT *, lag(report_date) OVER w AS prev_date, lag(pct_of_site_day) OVER w AS prev_pct
+      FROM mix WHERE report_date IS NOT NULL AND case_complexity = 'complex'
+      WINDOW w AS (PARTITION BY site_code ORDER BY report_date))
+SELECT report_date AS alert_date, site_code, pct_of_site_day AS complex_pct, prev_pct AS prev_complex_pct
+FROM cx WHERE report_date - prev_date = 1 AND pct_of_site_day > 35 AND prev_pct > 35"""
+
+ALERT_BACKTEST_SQL = f"""WITH {ENRICHED_CTE},
+{TREND_BODY},
+{SLA_BODY},
+{RESPONSE_ALERT_BODY},
+days AS (SELECT DISTINCT rule, alert_date, site_code FROM response),
+red AS (SELECT DISTINCT site_code, report_date FROM sla WHERE report_date IS NOT NULL AND sla_status = 'red')
+SELECT rule, count(*) AS alert_days, count(red.report_date) AS followed_by_red,
+  count(red.report_date) / count(*) AS precision
+FROM days LEFT JOIN red ON red.site_code IS NOT DISTINCT FROM days.site_code
+  AND red.report_date = days.alert_date + 1
+GROUP BY rule"""
+
+MANAGER_PANEL_SQL = f"""WITH {ENRICHED_CTE},
+{TREND_BODY},
+{SNAPSHOT_BODY},
+worst AS (SELECT report_date, site_code,
+        max(CASE frt_signal WHEN 'alert' THEN 2 WHEN 'watch' THEN 1 WHEN 'normal' THEN 0 END) AS sev
+      FROM trend WHERE report_date IS NOT NULL GROUP BY 1, 2)
+SELECT s.created_date, s.site_code, s.sla_status, s.backlog_status,
+  CASE w.sev WHEN 2 THEN 'alert' WHEN 1 THEN 'watch' WHEN 0 THEN 'normal' END AS frt_signal, s.p1_case_mix_pct
+FROM snap s LEFT JOIN worst w ON w.report_date = s.created_date AND w.site_code IS NOT DISTINCT FROM s.site_code"""
+
+READ_MANIFESTS_SQL = """SELECT file_path,
+  CASE WHEN json_valid(manifest_json) AND json_type(manifest_json) = 'OBJECT'
+       THEN json_extract_string(manifest_json, '$.generated_at_utc') END AS generated_at_utc,
+  CASE WHEN json_valid(manifest_json) AND json_type(manifest_json, '$.expected_case_rows') IN ('UBIGINT', 'BIGINT')
+       THEN TRY_CAST(json_extract(manifest_json, '$.expected_case_rows') AS BIGINT) END AS expected_case_rows,
+  CASE WHEN json_valid(manifest_json) AND json_type(manifest_json) = 'OBJECT'
+       THEN json_extract_string(manifest_json, '$.notes') END AS notes
+FROM extract_manifest"""
+
+PARTIAL_ARRIVAL_SQL = f"""WITH m AS ({READ_MANIFESTS_SQL}),
+e AS (SELECT file_path, max(expected_case_rows) AS expected_case_rows FROM m
+      WHERE expected_case_rows IS NOT NULL GROUP BY 1),
+r AS (SELECT source_file, count(*) AS n FROM case_extract GROUP BY 1)
+SELECT e.file_path, e.expected_case_rows, coalesce(r.n, 0) AS received_rows,
+  CASE WHEN coalesce(r.n, 0) < 0.90::DOUBLE * e.expected_case_rows THEN 'WARN' ELSE 'PASS' END AS status
+FROM e LEFT JOIN r ON r.source_file = e.file_path"""
+
+MIN_VOLUME_SQL = """SELECT count(*) AS raw_rows, CASE WHEN count(*) < 1500 THEN 'WARN' ELSE 'PASS' END AS status
+FROM case_extract HAVING (SELECT count(*) FROM extract_manifest) = 0"""
+
+INPUTS_PRESENT_SQL = """SELECT f.feed, count(i.file_path) AS files,
+  CASE WHEN count(i.file_path) = 0 THEN 'FAIL' ELSE 'PASS' END AS status
+FROM (VALUES ('cases', 0), ('agents', 1)) f(feed, o) LEFT JOIN file_inventory i ON i.feed = f.feed
+GROUP BY f.feed, f.o"""
+
+NON_EMPTY_SQL = """SELECT 'case_extract' AS table_name, count(*) AS row_count,
+  CASE WHEN count(*) = 0 THEN 'FAIL' ELSE 'PASS' END AS status FROM case_extract
+UNION ALL
+SELECT 'agent_roster', count(*), CASE WHEN count(*) = 0 THEN 'FAIL' ELSE 'PASS' END FROM agent_roster"""
+
+NON_NEGATIVE_HANDLE_SQL = f"""WITH {CLEANED_CTE}
+SELECT count(*) FILTER (WHERE handle_seconds_capped < 0) AS negative_rows,
+  CASE WHEN count(*) FILTER (WHERE handle_seconds_capped < 0) > 0 THEN 'FAIL' ELSE 'PASS' END AS status
+FROM cleaned"""
+
+PCT_RANGE_SQL = f"""WITH {CLEANED_CTE},
+{SNAPSHOT_BODY}
+SELECT count(*) FILTER (WHERE sla_breach_pct IS NULL OR isnan(sla_breach_pct) OR sla_breach_pct < 0
+                        OR sla_breach_pct > 100 OR open_case_pct IS NULL OR isnan(open_case_pct)
+                        OR open_case_pct < 0 OR open_case_pct > 100) AS bad_rows,
+  CASE WHEN count(*) FILTER (WHERE sla_breach_pct IS NULL OR isnan(sla_breach_pct) OR sla_breach_pct < 0
+                        OR sla_breach_pct > 100 OR open_case_pct IS NULL OR isnan(open_case_pct)
+                        OR open_case_pct < 0 OR open_case_pct > 100) > 0 THEN 'FAIL' ELSE 'PASS' END AS status
+FROM snap"""
+
+ROW_COUNT_SQL = f"""WITH {KEPT_CTE}
+SELECT (SELECT count(*) FROM case_extract) AS raw_case_rows, (SELECT count(*) FROM kept) AS clean_case_rows,
+  CASE WHEN (SELECT count(*) FROM kept) > (SELECT count(*) FROM case_extract) THEN 'FAIL' ELSE 'PASS' END AS status"""
+
+CREATED_NULL_RATE_SQL = f"""WITH {CLEANED_CTE}
+SELECT coalesce(count(*) FILTER (WHERE created_ts IS NULL) / nullif(count(*), 0), 0.0) AS null_rate,
+  CASE WHEN coalesce(count(*) FILTER (WHERE created_ts IS NULL) / nullif(count(*), 0), 0.0) > 0.02
+       THEN 'WARN' ELSE 'PASS' END AS status
+FROM cleaned"""
+
+STREAMED_LANDING_SQL = f"""WITH {KEPT_CTE}
+SELECT *, {ts_sql('created_at')} AS created_ts, {ts_sql('resolved_at')} AS resolved_ts FROM kept"""
+
+STREAMED_DAY_COUNTS_SQL = f"""WITH {KEPT_CTE},
+p AS (SELECT *, {ts_sql('created_at')} AS c, {ts_sql('resolved_at')} AS r FROM kept)
+SELECT CAST(c AS DATE) AS created_date, site_code, count(*) AS total_cases,
+  count(*) FILTER (WHERE r IS NULL) AS open_cases,
+  CAST(coalesce(sum(coalesce({int_sql('sla_breached')}, 0)), 0) AS BIGINT) AS breached
+FROM p WHERE c IS NOT NULL GROUP BY 1, 2"""
+
+CURRENT_CASE_STATE_SQL = """SELECT case_id, ingest_seq, customer_id, site_code, channel, issue_type, priority, created_at,
+  first_response_seconds, handle_seconds, resolved_at, sla_target_seconds, sla_breached, agent_id, source_file
+FROM (SELECT *, row_number() OVER (PARTITION BY case_id ORDER BY ingest_seq DESC) AS rn FROM case_extract)
+WHERE rn = 1"""
+
+CASE_EXTRACT_SQL = "SELECT * FROM case_extract"
+AGENT_ROSTER_SQL = "SELECT * FROM agent_roster"
+
+STATEMENTS.update(
+    {
+        "sla_alerts": SLA_ALERTS_SQL,
+        "backlog_alerts": BACKLOG_ALERTS_SQL,
+        "response_alerts": RESPONSE_ALERTS_SQL,
+        "complexity_alerts": COMPLEXITY_ALERTS_SQL,
+        "alert_backtest": ALERT_BACKTEST_SQL,
+        "manager_panel": MANAGER_PANEL_SQL,
+        "read_manifests": READ_MANIFESTS_SQL,
+        "check_partial_arrival": PARTIAL_ARRIVAL_SQL,
+        "check_min_volume": MIN_VOLUME_SQL,
+        "check_inputs_present": INPUTS_PRESENT_SQL,
+        "check_non_empty": NON_EMPTY_SQL,
+        "check_non_negative_handle": NON_NEGATIVE_HANDLE_SQL,
+        "check_pct_range": PCT_RANGE_SQL,
+        "check_row_count": ROW_COUNT_SQL,
+        "check_created_null_rate": CREATED_NULL_RATE_SQL,
+        "stream_extract_ingest": STREAMED_LANDING_SQL,
+        "stream_site_day_counts": STREAMED_DAY_COUNTS_SQL,
+        "upsert_case_state": CURRENT_CASE_STATE_SQL,
+        "read_case_extract": CASE_EXTRACT_SQL,
+        "read_agent_roster": AGENT_ROSTER_SQL,
+    }
+)

@@ -13,9 +13,9 @@ JOBS = {name: getattr(jobs, f"{name}_job") for name in STATEMENTS}
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_job_matches_sql(spark, sf001, name):
-    cols, rows = duckdb_rows(sf001, STATEMENTS[name])
-    assert_same_rows(JOBS[name](spark, sf001), cols, rows)
+def test_job_matches_sql(spark, sf0001, name):
+    cols, rows = duckdb_rows(sf0001, STATEMENTS[name])
+    assert_same_rows(JOBS[name](spark, sf0001), cols, rows)
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
