@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from .functions.numbers import truncated_long
 from .functions.timestamps import normalize_timestamps
-from .operators.dedupe import dedupe_extract
+from .operators.dedupe import dedupe_extract, extract_dedupe_key
 from .operators.cleaning import flag_open_cases, resolution_duration as _resolution
 from .operators.roster import lookup_roster, unmapped_agents
 from .operators.thresholds import threshold_overlaps as _threshold_overlaps
@@ -43,7 +43,8 @@ def _raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def _extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread_small_scan(read_case_extract(spark, table_path(tables_dir, "case_extract")))
+    extract = read_case_extract(spark, table_path(tables_dir, "case_extract"))
+    return spread_small_scan(extract, F.col("case_id"), extract_dedupe_key(F.col("created_at")))
 
 
 def _roster(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -291,8 +292,11 @@ def readiness_report_job(spark: SparkSession, tables_dir: str, **params) -> Data
     )
 
 
-def readiness_gate_job(spark: SparkSession, tables_dir: str, raise_on_fail: bool = False, **params) -> DataFrame:
-    """The six readiness gates in order, stopping after the first FAIL."""
+def readiness_gate_job(spark: SparkSession, tables_dir: str, raise_on_fail: bool = True, **params) -> DataFrame:
+    """The six readiness gates in order; the first FAIL raises a readiness error.
+
+    With ``raise_on_fail=False`` the rows up to and including the first FAIL are returned.
+    """
     cfg = _config(spark, tables_dir, **params)
     return _run.readiness_gate(
         spark,

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, bound: DataFrame | None = None) -> DataFrame:
     """Return ``df`` with a broadcast hint when it has at most ``max_rows`` rows.
 
-    The count is one small job over the dimension side only. Past the bound the plain
+    The count is one small job over the dimension side only, stopping at ``max_rows + 1``.
+    ``bound`` may name a cheaper table with at least as many rows as ``df`` (such as the
+    scan a filtered or deduplicated dimension comes from). Past the bound the plain
     DataFrame is returned so that Spark plans a shuffled join.
     """
-    n = df.limit(max_rows + 1).count()
+    n = (df if bound is None else bound).limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
