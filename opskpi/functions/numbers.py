@@ -17,15 +17,28 @@ NUMERAL = rf"[+-]?(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?{_DI
 _NUMERIC_TEXT = rf"^\s*({NUMERAL})\s*$"
 
 
-def numeric_value(col: Column) -> Column:
-    """The double value of a numeral text, NULL when it is not one."""
+# Plain integer text short enough to be exact in a double takes a cast instead of the
+# numeral pattern; the result is the same, and most delivered cells are of this form.
+_PLAIN_MAX_LENGTH = 15
+
+
+def _plain_integer(col: Column) -> Column:
+    return F.when(F.length(col) <= _PLAIN_MAX_LENGTH, col.try_cast("long"))
+
+
+def _numeral_double(col: Column) -> Column:
     text = F.regexp_replace(F.regexp_extract(col, _NUMERIC_TEXT, 1), "_", "")
     return F.when(text != F.lit(""), text.try_cast("double"))
 
 
+def numeric_value(col: Column) -> Column:
+    """The double value of a numeral text, NULL when it is not one."""
+    return F.coalesce(_plain_integer(col).cast("double"), _numeral_double(col))
+
+
 def truncated_long(col: Column) -> Column:
     """Numeral text truncated toward zero to a 64-bit integer; NULL when out of range."""
-    return numeric_value(col).try_cast("long")
+    return F.coalesce(_plain_integer(col), _numeral_double(col).try_cast("long"))
 
 
 def micro_units(col: Column) -> Column:

@@ -21,62 +21,42 @@ from pyspark.sql import functions as F
 _N2 = r"[0-9]{1,2}"
 _Y = r"[0-9]{4}"
 _GAP = r"\s+"
-# The four delivered styles, in the order they are tried.
+# The four delivered styles, in the order they are tried; the first one is also tried
+# with exactly one space, the common case that needs no rewriting.
+_YMD_HMS_ONE_SPACE = rf"^{_Y}-{_N2}-{_N2} {_N2}:{_N2}:{_N2}$"
 STYLE_PATTERNS = (
     rf"^{_Y}-{_N2}-{_N2}{_GAP}{_N2}:{_N2}:{_N2}$",
-    rf"^{_N2}/{_N2}/{_Y}{_GAP}{_N2}:{_N2}$",
-    rf"^{_N2}-{_N2}-{_Y}{_GAP}{_N2}:{_N2}$",
+    rf"^({_N2})/({_N2})/({_Y}){_GAP}({_N2}):({_N2})$",
+    rf"^({_N2})-({_N2})-({_Y}){_GAP}({_N2}):({_N2})$",
     rf"^{_Y}-{_N2}-{_N2}$",
 )
-# Position (1-based) of year, month, day, hour, minute, second among the digit runs.
-_FIELD_POSITIONS = (
-    (1, 2, 3, 4, 5, 6),
-    (3, 1, 2, 4, 5, None),
-    (3, 2, 1, 4, 5, None),
-    (1, 2, 3, None, None, None),
-)
-
 
-def _style(col: Column) -> Column:
-    expr = None
-    for i, pattern in enumerate(STYLE_PATTERNS, start=1):
-        expr = (F.when if expr is None else expr.when)(col.rlike(pattern), F.lit(i))
-    return expr
 
+def canonical_timestamp_text(col: Column) -> Column:
+    """Rewrite a value of one of the four styles as ``Y-M-D h:m[:s]``, else NULL.
 
-def _field(style: Column, parts: Column, which: int) -> Column:
-    expr = None
-    for i, positions in enumerate(_FIELD_POSITIONS, start=1):
-        pos = positions[which]
-        value = F.lit(0) if pos is None else F.try_element_at(parts, F.lit(pos)).cast("int")
-        expr = (F.when if expr is None else expr.when)(style == i, value)
-    return expr
+    Month-first and day-first values are reordered by their captured fields and given
+    zero seconds; a run of inner white space becomes one space.
+    """
+    return (
+        F.when(col.rlike(_YMD_HMS_ONE_SPACE), col)
+        .when(col.rlike(STYLE_PATTERNS[0]), F.regexp_replace(col, _GAP, " "))
+        .when(col.rlike(STYLE_PATTERNS[1]), F.regexp_replace(col, STYLE_PATTERNS[1], "$3-$1-$2 $4:$5:00"))
+        .when(col.rlike(STYLE_PATTERNS[2]), F.regexp_replace(col, STYLE_PATTERNS[2], "$3-$2-$1 $4:$5:00"))
+        .when(col.rlike(STYLE_PATTERNS[3]), col)
+    )
 
 
 def parse_mixed_timestamp(col: Column) -> Column:
-    """Column expression for one mixed-style text column (see module doc)."""
-    style = _style(col)
-    parts = F.split(col, r"[^0-9]+")
-    y, mo, d, h, mi, s = (_field(style, parts, k) for k in range(6))
-    ok = (y >= 1) & (h <= 23) & (mi <= 59) & (s <= 59)
-    return F.when(ok, F.try_make_timestamp_ntz(y, mo, d, h, mi, s))
+    """Column expression for one mixed-style text column (see module doc).
 
+    The canonical text is cast to ``timestamp_ntz``, which rejects impossible dates and
+    times and never applies a zone; year 0 is rejected explicitly.
+    """
+    ts = canonical_timestamp_text(col).try_cast("timestamp_ntz")
+    return F.when(F.year(ts) >= 1, ts)
 
-def normalize_timestamps(df: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Add one parsed ``timestamp_ntz`` column per ``{output: source}`` text column.
 
-    The style and digit runs of each value are computed once in a helper projection, so
-    the regular expressions run a single time per cell.
-    """
-    helpers = {}
-    for out, src in columns.items():
-        helpers[f"__style_{out}"] = _style(F.col(src))
-        helpers[f"__parts_{out}"] = F.split(F.col(src), r"[^0-9]+")
-    staged = df.withColumns(helpers)
-    parsed = {}
-    for out in columns:
-        style, parts = F.col(f"__style_{out}"), F.col(f"__parts_{out}")
-        y, mo, d, h, mi, s = (_field(style, parts, k) for k in range(6))
-        ok = (y >= 1) & (h <= 23) & (mi <= 59) & (s <= 59)
-        parsed[out] = F.when(ok, F.try_make_timestamp_ntz(y, mo, d, h, mi, s))
-    return staged.withColumns(parsed).drop(*helpers)
+def normalize_timestamps(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Add one parsed ``timestamp_ntz`` column per ``{output: source}`` text column."""
+    return df.withColumns({out: parse_mixed_timestamp(F.col(src)) for out, src in columns.items()})

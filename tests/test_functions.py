@@ -22,6 +22,11 @@ TS_CASES = [
     ("2025-10-05", dt.datetime(2025, 10, 5)),
     ("2024-02-29 23:59:59", dt.datetime(2024, 2, 29, 23, 59, 59)),
     ("2025-03-09 02:30:00", dt.datetime(2025, 3, 9, 2, 30)),
+    ("2025-1-5", dt.datetime(2025, 1, 5)),
+    ("1/5/2025 7:8", dt.datetime(2025, 1, 5, 7, 8)),
+    ("5-1-2025  7:08", dt.datetime(2025, 1, 5, 7, 8)),
+    ("2023-02-29", None),
+    ("31/12/2025 10:00", None),
     (" 2025-10-05 07:08:09", None),
     ("2025-10-05 07:08:09 ", None),
     ("2025-10-05T07:08:09", None),
