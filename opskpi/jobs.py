@@ -142,9 +142,9 @@ def roster_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_cases_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The cleaned case table, written once to the shared job folder and read back."""
-    path = f"{job_folder(spark, 'clean_cases')}/cases_cleaned"
-    write_parquet_table(_cleaned(spark, tables_dir, as_of), path)
-    return spark.read.parquet(path)
+    return cleaning.clean_cases(
+        _extract(spark, tables_dir), _roster(spark, tables_dir), as_of, staging=job_folder(spark, "clean_cases")
+    )
 
 
 def raw_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -324,7 +324,7 @@ def check_pct_range_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime
 
 def check_row_count_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """FAIL when cleaning produced more rows than the raw extract."""
-    return _validation.check_row_count(_extract(spark, tables_dir), _cleaned(spark, tables_dir, as_of))
+    return _validation.check_row_count(_extract(spark, tables_dir), _staged_cleaned(spark, tables_dir, as_of))
 
 
 def check_created_null_rate_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -336,7 +336,7 @@ def validation_report_job(spark: SparkSession, tables_dir: str, **params) -> Dat
     """Validation checks in order, then the readiness warnings."""
     cfg = _config(spark, tables_dir, **params)
     extract = _extract(spark, tables_dir)
-    cleaned = cleaning.clean_cases(extract, _roster(spark, tables_dir), cfg.as_of)
+    cleaned = _staged_cleaned(spark, tables_dir, cfg.as_of)
     readiness = _run.readiness_summary(
         spark, extract, _raw(spark, tables_dir, "file_inventory"), _raw(spark, tables_dir, "extract_manifest"), cfg
     ).first()
@@ -396,6 +396,13 @@ def _staged_enriched(spark: SparkSession, tables_dir: str, as_of: dt.datetime, f
     return materialize(_enriched(spark, tables_dir, as_of), spark, "case_enriched", folder)
 
 
+def _staged_cleaned(spark: SparkSession, tables_dir: str, as_of: dt.datetime) -> DataFrame:
+    """The cleaned table built once and staged, for jobs that read it several times."""
+    return cleaning.clean_cases(
+        _extract(spark, tables_dir), _roster(spark, tables_dir), as_of, staging=job_folder(spark, "stage")
+    )
+
+
 def sla_alerts_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Critical red days and two-day yellow streaks."""
     return alerts.sla_alerts(kpis.sla_breach_kpi(_enriched(spark, tables_dir, as_of)))
@@ -464,7 +471,7 @@ def alert_backtest_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime
 
 def manager_panel_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Site manager's daily panel: SLA and backlog status, worst response signal, P1 mix."""
-    cleaned = _cleaned(spark, tables_dir, as_of)
+    cleaned = _staged_cleaned(spark, tables_dir, as_of)
     enriched = enrichment.enrich_cases(cleaned, _roster(spark, tables_dir), _thresholds(spark, tables_dir))
     return alerts.manager_panel(kpis.daily_site_snapshot(cleaned), kpis.first_response_trend(enriched))
 

@@ -78,22 +78,23 @@ def clean_cases(
     """Deduplicate, parse, default, flag, cap and roster-enrich the raw case extract.
 
     Only deduplication removes rows. ``cap`` is the handle-time cap; by default the exact
-    99th percentile over the whole deduplicated extract. In that case the uncapped table
-    is written once to a shared staging folder (``staging`` or a fresh one under the
-    checkpoint folder), the cap is read from its stored handle column, and the cap is
-    applied as a projection: the extract is deduplicated a single time and the lineage
-    of the result is cut.
+    99th percentile over the whole deduplicated extract, found first from a narrow
+    aggregate of the kept lines' handle times, so the full-width pipeline runs once with
+    the cap as a constant. With ``staging`` the cleaned table is written there as Parquet
+    and read back, for runs in which several outputs read it.
     """
+    if cap is None:
+        cap, _ = handle_cap(extract)
     extras = [c for c in extract.columns if c not in CASE_RAW_COLUMNS]
     kept = dedupe_extract(extract)
     parsed = normalize_timestamps(kept, {"created_ts": "created_at", "resolved_ts": "resolved_at"})
     flagged = resolution_duration(flag_open_cases(fill_defaults(parsed), as_of))
     base = lookup_roster(flagged.withColumn("__handle", truncated_long(F.col("handle_seconds"))), roster)
-    if cap is None:
-        base = materialize(base, extract.sparkSession, "cases_uncapped", staging)
-        cap, _ = exact_lower_quantile(base.where(F.col("__handle").isNotNull()), "__handle", HANDLE_CAP_QUANTILE)
     capped = cap_from_above(base, "__handle", cap, "handle_seconds_capped").drop("__handle")
-    return capped.select(*CASE_RAW_COLUMNS, *DERIVED_COLUMNS, *extras)
+    cleaned = capped.select(*CASE_RAW_COLUMNS, *DERIVED_COLUMNS, *extras)
+    if staging is not None:
+        cleaned = materialize(cleaned, extract.sparkSession, "cases_cleaned", staging)
+    return cleaned
 
 
 def _cap_of(values: DataFrame, q: float = HANDLE_CAP_QUANTILE) -> tuple[int, int]:

@@ -270,7 +270,8 @@ def run_daily(
 
     raw = cleaning.raw_audit(extract).first().asDict()
     cleaned = cleaning.clean_cases(extract, roster, cfg.as_of, staging=f"{folder}/_staging")
-    # The cleaned table is staged Parquet, so its counters are one narrow aggregate.
+    # The cleaned table is staged Parquet, so its counters are one narrow aggregate and
+    # every output below reads stored columns.
     clean = cleaned.agg(
         F.count(F.lit(1)).alias("clean_case_rows"),
         F.count_if(F.col("resolution_seconds").isNull()).alias("clean_missing_resolution_seconds"),
