@@ -67,9 +67,6 @@ def trend_signal(value_h: Column, baseline_h: Column, watch_pct: int = 110, aler
     )
 
 
-SIGNAL_SEVERITY = {"normal": 0, "watch": 1, "alert": 2}
-
-
 def signal_severity(signal: Column) -> Column:
     """Order of trend signals: alert is worse than watch, watch worse than normal."""
     return F.when(signal == "alert", 2).when(signal == "watch", 1).when(signal == "normal", 0)

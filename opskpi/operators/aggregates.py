@@ -14,13 +14,3 @@ def flagged_count(flag: Column) -> Column:
 def flag_sum(flag: Column) -> Column:
     """Sum of an integer flag with NULL as 0 (a value of 2 counts twice)."""
     return F.coalesce(F.sum(F.coalesce(flag, F.lit(0))), F.lit(0)).cast("long")
-
-
-def non_null_sum(value: Column) -> Column:
-    """Sum of non-null values (NULL when there are none)."""
-    return F.sum(value)
-
-
-def non_null_count(value: Column) -> Column:
-    """Number of non-null values."""
-    return F.count(value)

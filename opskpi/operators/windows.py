@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 from ..functions.rounding import div_half_away
@@ -34,9 +34,3 @@ def dense_rank_desc(value: str, keys: Sequence[str]) -> Column:
 def partition_total(value: str, keys: Sequence[str]) -> Column:
     """Sum of ``value`` over its partition."""
     return F.sum(value).over(Window.partitionBy(*keys))
-
-
-def previous_in_partition(df: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str], prefix: str = "prev_") -> DataFrame:
-    """Add the previous row's ``order`` and ``columns`` within ``keys``."""
-    w = Window.partitionBy(*keys).orderBy(order)
-    return df.withColumns({f"{prefix}{c}": F.lag(c, 1).over(w) for c in (order, *columns)})

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType, TimestampNTZType
 
 from ..errors import DataReadinessError
-from ..functions.clock import ntz_literal
 from ..operators import readiness as R
 from ..operators.validation import CHECK_SCHEMA, check_messages, publish_allowed, validation_rows
 from ..settings import (
@@ -366,8 +365,3 @@ def published_frame(spark: SparkSession, rows: list[tuple[str, bool]]) -> DataFr
     """One row per staged output: name and whether it was published."""
     return spark.createDataFrame(rows, StructType([StructField("output_name", StringType(), False),
                                                    StructField("published", BooleanType(), False)]))
-
-
-def run_clock_literal(cfg: RunConfig):
-    """The run clock as a zone-free literal."""
-    return ntz_literal(cfg.run_clock)

@@ -6,7 +6,6 @@ import datetime as dt
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from opskpi.operators.dedupe import dedupe_extract
 from opskpi.operators.quantile import approx_lower_quantile, exact_lower_quantile, order_statistic_position
