@@ -3,8 +3,9 @@
 Each micro-batch is handled by ``foreachBatch``:
 
 1. repeats inside the batch are dropped, keeping the first arrival (lowest ``ingest_seq``);
-2. lines whose dedupe key already landed in an earlier batch are removed with an
-   anti-join against the landing table's keys;
+2. lines whose dedupe key already landed in an earlier batch are removed: the batch's
+   keys are broadcast against the landing table's key columns, so the landing table is
+   scanned but never shuffled;
 3. the new lines are written to ``landing/epoch=<batch id>`` with overwrite;
 4. optionally, per-site daily counts are advanced from the previous version to
    ``counts/epoch=<batch id>``.
@@ -22,6 +23,7 @@ from pyspark.sql.utils import AnalysisException
 
 from ..functions.numbers import truncated_long
 from ..functions.timestamps import normalize_timestamps
+from ..operators.broadcast import broadcast_if_small
 from ..operators.dedupe import dedupe_extract, extract_dedupe_key
 from ..settings import CASE_RAW_COLUMNS
 from ..sources.extract import read_case_extract
@@ -72,23 +74,29 @@ class LandingBatch:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        first = dedupe_extract(batch)
+        first = dedupe_extract(batch).withColumn("__key", extract_dedupe_key(F.col("created_at")))
         prior = _read_epochs(spark, self.landing, epoch_id)
         if prior is not None:
-            keys = prior.select(
-                F.col("case_id").alias("__case"), extract_dedupe_key(F.col("created_at")).alias("__key")
-            )
-            first = first.join(
-                keys,
-                (F.col("case_id") == F.col("__case")) & (extract_dedupe_key(F.col("created_at")) == F.col("__key")),
-                "left_anti",
-            )
+            first = first.join(self._seen_keys(prior, first), ["case_id", "__key"], "left_anti")
+        first = first.drop("__key")
         new = normalize_timestamps(first, {"created_ts": "created_at", "resolved_ts": "resolved_at"})
         path = f"{self.landing}/epoch={epoch_id}"
         new.write.mode("overwrite").parquet(path)
         if self.counts:
             self._advance_counts(spark, spark.read.parquet(path), epoch_id)
 
+    @staticmethod
+    def _seen_keys(prior: DataFrame, batch: DataFrame) -> DataFrame:
+        """Keys of this batch that landed in earlier batches.
+
+        The batch's keys are small next to the landing table, so they are broadcast (after
+        a size check) and the landing table's two key columns are scanned without being
+        shuffled; only the matches, at most one per batch key, meet the batch again.
+        """
+        batch_keys = broadcast_if_small(batch.select("case_id", "__key").distinct())
+        landed = prior.select("case_id", extract_dedupe_key(F.col("created_at")).alias("__key"))
+        return broadcast_if_small(landed.join(batch_keys, ["case_id", "__key"], "left_semi").distinct())
+
     def _advance_counts(self, spark: SparkSession, new: DataFrame, epoch_id: int) -> None:
         delta = day_counts(new)
         previous = _read_epochs(spark, self.counts, epoch_id)
