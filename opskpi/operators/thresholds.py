@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.clock import date_literal
@@ -15,14 +15,67 @@ def effective_end(col) -> F.Column:
     return F.coalesce(col, date_literal(OPEN_END_DATE))
 
 
-def join_effective_thresholds(cases: DataFrame, thresholds: DataFrame, date_col: str = "created_date") -> DataFrame:
+def latest_in_force(thresholds: DataFrame) -> DataFrame:
+    """Thresholds re-cut into non-overlapping ranges, the latest-starting row winning.
+
+    Each site and priority's range boundaries (every start and every day after an end)
+    cut the calendar into segments; a segment takes the covering row with the greatest
+    start (then the greatest id). Work is over the small threshold table only; adjacent
+    segments of the same row are left as they are, since they match the same cases.
+    """
+    base = thresholds.select(
+        "threshold_id",
+        "site_code",
+        "priority",
+        F.col("effective_start_dt").alias("start"),
+        effective_end(F.col("effective_end_dt")).alias("end"),
+        "warn_threshold_pct",
+        "bad_threshold_pct",
+    )
+    cuts = base.select("site_code", "priority", F.col("start").alias("cut")).unionByName(
+        base.select("site_code", "priority", F.date_add(F.col("end"), 1).alias("cut"))
+    ).distinct()
+    w = Window.partitionBy("site_code", "priority").orderBy("cut")
+    segments = cuts.select(
+        "site_code", "priority", F.col("cut").alias("seg_start"), F.date_sub(F.lead("cut").over(w), 1).alias("seg_end")
+    ).where(F.col("seg_end").isNotNull())
+    covering = segments.join(
+        base,
+        ["site_code", "priority"],
+    ).where((F.col("start") <= F.col("seg_start")) & (F.col("end") >= F.col("seg_end")))
+    pick = Window.partitionBy("site_code", "priority", "seg_start").orderBy(
+        F.col("start").desc(), F.col("threshold_id").desc()
+    )
+    return (
+        covering.withColumn("__rank", F.row_number().over(pick))
+        .where(F.col("__rank") == 1)
+        .select(
+            "threshold_id",
+            "site_code",
+            "priority",
+            F.col("seg_start").alias("effective_start_dt"),
+            F.col("seg_end").alias("effective_end_dt"),
+            "warn_threshold_pct",
+            "bad_threshold_pct",
+        )
+    )
+
+
+def join_effective_thresholds(
+    cases: DataFrame, thresholds: DataFrame, date_col: str = "created_date", on_overlap: str = "all"
+) -> DataFrame:
     """Left interval join of cases to the threshold rows in force on their date.
 
     Equal site and priority (exact text) and the date within the inclusive range. The
     equality keys make this a hash join with a residual range condition, never a nested
-    loop. Overlapping ranges give a case several rows; a case without a match (or
-    without a date) keeps one row with NULL thresholds.
+    loop. With ``on_overlap='all'`` overlapping ranges give a case several rows; with
+    ``'latest'`` the latest-starting row in force wins and every case keeps one row. A
+    case without a match (or without a date) keeps one row with NULL thresholds.
     """
+    if on_overlap == "latest":
+        thresholds = latest_in_force(thresholds)
+    elif on_overlap != "all":
+        raise ValueError(f"on_overlap must be 'all' or 'latest', not {on_overlap!r}")
     dim = thresholds.select(
         F.col("threshold_id"),
         F.col("site_code").alias("__site"),

@@ -36,12 +36,12 @@ ENRICHED_COLUMNS = (
 )
 
 
-def threshold_matches(cleaned: DataFrame, thresholds: DataFrame) -> DataFrame:
+def threshold_matches(cleaned: DataFrame, thresholds: DataFrame, on_overlap: str = "all") -> DataFrame:
     """Each cleaned case with every threshold row in force for its site, priority and date."""
     cases = cleaned.select(
         "ingest_seq", "case_id", "site_code", "priority", F.to_date("created_ts").alias("created_date")
     )
-    joined = join_effective_thresholds(cases, thresholds)
+    joined = join_effective_thresholds(cases, thresholds, on_overlap=on_overlap)
     return joined.select(
         "ingest_seq",
         "case_id",
@@ -54,11 +54,12 @@ def threshold_matches(cleaned: DataFrame, thresholds: DataFrame) -> DataFrame:
     )
 
 
-def enrich_cases(cleaned: DataFrame, roster: DataFrame, thresholds: DataFrame) -> DataFrame:
+def enrich_cases(cleaned: DataFrame, roster: DataFrame, thresholds: DataFrame, on_overlap: str = "all") -> DataFrame:
     """Typed cases joined to the agent dimension and effective thresholds, with segments.
 
     Both dimensions are left-joined, so repeated roster lines and overlapping ranges
-    multiply cases, as analysts expect from the star join.
+    multiply cases, as analysts expect from the star join; ``on_overlap='latest'`` keeps
+    only the latest-starting threshold row in force.
     """
     typed = cleaned.select(
         "ingest_seq",
@@ -78,7 +79,7 @@ def enrich_cases(cleaned: DataFrame, roster: DataFrame, thresholds: DataFrame) -
         F.to_date("created_ts").alias("created_date"),
     )
     with_agent = join_agent_dimension(typed, roster)
-    with_thresholds = join_effective_thresholds(with_agent, thresholds)
+    with_thresholds = join_effective_thresholds(with_agent, thresholds, on_overlap=on_overlap)
     return with_thresholds.select(
         *ENRICHED_COLUMNS[:19],
         priority_segment(F.col("priority")).alias("priority_segment"),

@@ -139,3 +139,26 @@ def test_threshold_overlaps_find_shared_days(spark):
         (1, 2, "S1", "P1", dt.date(2025, 9, 10), dt.date(2025, 9, 10)),
         (2, 5, "S1", "P1", dt.date(2025, 12, 1), dt.date(2999, 12, 31)),
     ]
+
+
+def test_latest_threshold_in_force_keeps_one_row_per_case(spark):
+    th = spark.createDataFrame(
+        THRESHOLDS + [(6, "S1", "P2", dt.date(2025, 9, 10), dt.date(2025, 9, 12), 9.0, 13.0)], TH_SCHEMA
+    )
+    days = [dt.date(2025, 9, d) for d in range(1, 31)] + [dt.date(2026, 1, 1), None]
+    cases = spark.createDataFrame(
+        [(i, "S1", p, d) for i, (p, d) in enumerate((p, d) for p in ("P1", "P2") for d in days)],
+        "ingest_seq long, site_code string, priority string, created_date date",
+    )
+    got = {r["ingest_seq"]: r["threshold_id"] for r in join_effective_thresholds(cases, th, on_overlap="latest").collect()}
+    assert len(got) == cases.count()
+
+    def brute(priority, day):
+        if day is None:
+            return None
+        live = [t for t in THRESHOLDS + [(6, "S1", "P2", dt.date(2025, 9, 10), dt.date(2025, 9, 12), 9.0, 13.0)]
+                if t[2] == priority and t[3] <= day <= (t[4] or dt.date(2999, 12, 31))]
+        return max(live, key=lambda t: (t[3], t[0]))[0] if live else None
+
+    for i, (p, d) in enumerate((p, d) for p in ("P1", "P2") for d in days):
+        assert got[i] == brute(p, d), (p, d)
