@@ -23,10 +23,10 @@ from ..functions.rounding import (
 from ..functions.segments import case_complexity, status_band, trend_signal
 from ..operators.aggregates import flag_sum, flagged_count
 from ..operators.windows import (
-    dense_rank_desc,
     partition_total,
     previous_row_delta,
     trailing_rows_mean_hundredths,
+    with_dense_rank_desc,
 )
 from ..settings import BACKLOG_BAD_PCT, BACKLOG_WARN_PCT, SLA_BAD_PCT, SLA_WARN_PCT
 
@@ -200,12 +200,13 @@ def productivity_rank(enriched: DataFrame) -> DataFrame:
         F.count(handle).alias("__handle_n"),
         flagged_count(F.col("sla_breached")).alias("__breached"),
     )
-    return agg.select(
+    ranked = with_dense_rank_desc(agg, "handled_cases", ["report_date", "site_code", "team"], "handled_rank_in_team_site")
+    return ranked.select(
         *keys,
         "handled_cases",
         from_hundredths(div_half_away(F.col("__handle_sum") * 100, F.col("__handle_n"))).alias("avg_handle_sec"),
         pct_half_away(F.col("__breached"), F.col("handled_cases")).alias("sla_breach_pct"),
-        dense_rank_desc("handled_cases", ["report_date", "site_code", "team"]).alias("handled_rank_in_team_site"),
+        "handled_rank_in_team_site",
     )
 
 

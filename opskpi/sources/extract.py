@@ -37,18 +37,16 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread_small_scan(df: DataFrame, *keys) -> DataFrame:
+def spread_small_scan(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has task slots.
 
     A delivery held in one file with one row group scans as a single task; spreading it
-    lets every core parse and aggregate. With ``keys`` the rows are hash-partitioned on
-    them, so a following deduplication on the same keys needs no second shuffle. Scans of
-    many files are left untouched.
+    round-robin lets every core parse and pre-aggregate. Round-robin rather than hashing
+    on a key keeps a key that holds many lines spread out until the partial aggregates
+    and group limits have reduced it. Scans of many files are left untouched.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots, *keys) if keys else df.repartition(slots)
+    return df if df.rdd.getNumPartitions() >= slots else df.repartition(slots)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

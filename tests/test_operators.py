@@ -162,3 +162,24 @@ def test_latest_threshold_in_force_keeps_one_row_per_case(spark):
 
     for i, (p, d) in enumerate((p, d) for p in ("P1", "P2") for d in days):
         assert got[i] == brute(p, d), (p, d)
+
+
+def test_hot_dedupe_key_keeps_its_first_arrival(spark):
+    # One key repeated for a third of the lines, arriving in scrambled order.
+    rng = random.Random(3)
+    hot = [(s, "C0", "2025-10-01") for s in rng.sample(range(1, 3001), 1000)]
+    rest = [(s, f"C{s}", "2025-10-01") for s in range(3001, 5001)]
+    df = spark.createDataFrame(hot + rest, "ingest_seq long, case_id string, created_at string").repartition(7)
+    kept = {r["case_id"]: r["ingest_seq"] for r in dedupe_extract(df).collect()}
+    assert len(kept) == 2001 and kept["C0"] == min(s for s, _, _ in hot)
+
+
+def test_rank_from_distinct_values_equals_dense_rank(spark):
+    from opskpi.operators.windows import dense_rank_desc, with_dense_rank_desc
+
+    rng = random.Random(5)
+    rows = [(rng.choice(["d1", "d2", None]), rng.choice(["T1", "T2"]), f"A{i}", rng.randint(1, 6)) for i in range(400)]
+    df = spark.createDataFrame(rows, "day string, team string, agent string, n long")
+    a = {r["agent"]: r["rk"] for r in with_dense_rank_desc(df, "n", ["day", "team"], "rk").collect()}
+    b = {r["agent"]: r["rk"] for r in df.select("agent", dense_rank_desc("n", ["day", "team"]).alias("rk")).collect()}
+    assert a == b and len(a) == 400
