@@ -1,4 +1,4 @@
-"""Readers of the case extract, the agent roster and the reference tables.
+"""Readers of the case extract, the agent roster and the dimension tables.
 
 Delivered tables are bound by column name, never by position: required columns are
 checked, absent optional columns appear as NULL, and extra columns pass through after

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from opskpi import jobs
-from opskpi.plans.reference_sql import STATEMENTS
+from opskpi.plans.result_sql import STATEMENTS
 
 from .compare import assert_same_rows, duckdb_rows
 
