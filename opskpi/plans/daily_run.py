@@ -92,12 +92,15 @@ def readiness_gate(
     raw_manifests: DataFrame,
     cfg: RunConfig,
     raise_on_fail: bool = False,
+    found: dict | None = None,
 ) -> DataFrame:
     """Run the six gates in order and stop at the first FAIL.
 
     Order: inputs present, case schema, roster schema, freshness, volume, non-empty.
     Later gates are not evaluated after a FAIL; with ``raise_on_fail`` the FAIL raises
-    :class:`DataReadinessError` instead of returning.
+    :class:`DataReadinessError` instead of returning. When ``found`` is given it receives
+    the feed lags and the readiness warnings, so a run can report them without
+    recomputing the checks.
     """
     rows: list[tuple] = []
 
@@ -123,6 +126,8 @@ def readiness_gate(
     extract = read_case_extract(spark, raw_extract)
     roster = read_agent_roster(spark, raw_roster)
     fresh = R.check_freshness(inventory, cfg.run_clock, cfg.max_lag_hours).collect()
+    if found is not None:
+        found["case_file_lag_hours"], found["agent_file_lag_hours"] = R.feed_lags(fresh)
     stale = [f"{r['feed']} lag={r['lag_hours']}h" for r in fresh if r["status"] == "FAIL"]
     lags = ", ".join(f"{r['feed']} lag={r['lag_hours']}h" for r in fresh)
     if add("freshness", "FAIL" if stale else "PASS",
@@ -132,11 +137,20 @@ def readiness_gate(
     partial, volume, mode = volume_check(extract, manifests, cfg)
     if mode == "none":
         status, message = "PASS", "manifests give no usable row count"
+        warnings = []
     else:
-        check = partial if mode == "partial" else volume
-        g = R.gate_status(check).first()
+        check = partial.persist() if mode == "partial" else volume
+        try:
+            g = R.gate_status(check).first()
+            warnings = R.readiness_warnings(
+                R.shortfall_stats(check, volume.limit(0)) if mode == "partial" else R.shortfall_stats(partial.limit(0), check)
+            )
+        finally:
+            check.unpersist()
         status = g["status"]
         message = f"{mode} check over {g['rows']} row(s)"
+    if found is not None:
+        found["readiness_warnings"] = warnings
     if add("volume", status, message):
         return spark.createDataFrame(rows, CHECK_SCHEMA)
     counts = {r["table_name"]: r["row_count"] for r in R.check_non_empty(extract, roster).collect()}
@@ -262,7 +276,8 @@ def run_daily(
     validation fails; only the decision differs. The extract is deduplicated once: the
     cleaned table is staged and every later step reads its stored columns.
     """
-    readiness_gate(spark, raw_extract, raw_roster, inventory, raw_manifests, cfg, raise_on_fail=True)
+    readiness: dict = {}
+    readiness_gate(spark, raw_extract, raw_roster, inventory, raw_manifests, cfg, raise_on_fail=True, found=readiness)
     extract = read_case_extract(spark, raw_extract)
     roster = read_agent_roster(spark, raw_roster)
     folder = f"{out_root.rstrip('/')}/run={cfg.run_id}"
@@ -299,7 +314,6 @@ def run_daily(
         snapshot.unpersist()
         agents.unpersist()
 
-    readiness = readiness_summary(spark, extract, inventory, raw_manifests, cfg).first().asDict()
     rate = clean["undated"] / clean["clean_case_rows"] if clean["clean_case_rows"] else 0.0
     checks = validation_rows(
         check_messages(clean["negative"], snap["bad"], raw["raw_case_rows"], clean["clean_case_rows"], rate,
