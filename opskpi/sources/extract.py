@@ -103,32 +103,33 @@ def with_arrival_order(df: DataFrame, seq_column: str) -> DataFrame:
     return ordered.withColumn(seq_column, F.monotonically_increasing_id() + 1).drop("__file", "__block", "__pos")
 
 
-def _load(spark: SparkSession, source, fmt: str, seq_column: str) -> DataFrame:
+def _load(spark: SparkSession, source, fmt: str, seq_column: str, multiline: bool = False) -> DataFrame:
     if isinstance(source, DataFrame):
         return source
     if fmt == "csv":
-        df = spark.read.csv(source, header=True, escape='"', inferSchema=False)
+        # Quoted cells with embedded newlines need multiLine, which makes each file one task.
+        df = spark.read.csv(source, header=True, escape='"', inferSchema=False, multiLine=multiline)
         if seq_column not in df.columns:
             df = with_arrival_order(df, seq_column)
         return df
     return spark.read.format(fmt).load(source)
 
 
-def read_case_extract(spark: SparkSession, source, fmt: str = "parquet") -> DataFrame:
+def read_case_extract(spark: SparkSession, source, fmt: str = "parquet", multiline: bool = False) -> DataFrame:
     """The case extract in its fixed raw schema; raises :class:`SchemaDriftError`.
 
     ``source`` is a path (Parquet by default, or header CSV with ``fmt='csv'``) or a
     DataFrame. ``ingest_seq`` is the arrival order of each line.
     """
-    df = _load(spark, source, fmt, "ingest_seq")
+    df = _load(spark, source, fmt, "ingest_seq", multiline)
     return bind_by_name(
         df, "case_extract", CASE_RAW_COLUMNS, CASE_REQUIRED_COLUMNS, CASE_OPTIONAL_COLUMNS, "ingest_seq"
     )
 
 
-def read_agent_roster(spark: SparkSession, source, fmt: str = "parquet") -> DataFrame:
+def read_agent_roster(spark: SparkSession, source, fmt: str = "parquet", multiline: bool = False) -> DataFrame:
     """The agent roster in its raw schema; a later ``roster_seq`` supersedes an earlier one."""
-    df = _load(spark, source, fmt, "roster_seq")
+    df = _load(spark, source, fmt, "roster_seq", multiline)
     return bind_by_name(
         df, "agent_roster", ROSTER_RAW_COLUMNS, ROSTER_REQUIRED_COLUMNS, ROSTER_OPTIONAL_COLUMNS, "roster_seq"
     )

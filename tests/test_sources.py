@@ -58,3 +58,10 @@ def test_csv_sink_formats_timestamps_and_two_places(spark, tmp_path):
     assert lines[0] == "k,ts,pct,note"
     body = sorted(line for line in lines if line != "k,ts,pct,note")
     assert body == ["1,2025-10-01 00:00:00,566.62,x", "2,2025-10-01 07:08:09,12.50,"]
+
+
+def test_csv_with_embedded_newline_needs_multiline(spark, tmp_path):
+    write_lines(tmp_path / "m.csv", HEADER, ['P1,C9,S1,U1,chat,2025-10-01,5,0,"two\nlines"', LINES[1]])
+    df = read_case_extract(spark, str(tmp_path / "m.csv"), fmt="csv", multiline=True)
+    rows = df.orderBy("ingest_seq").collect()
+    assert [r["case_id"] for r in rows] == ["C9", "C1"] and rows[0]["extra_note"] == "two\nlines"
