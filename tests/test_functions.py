@@ -153,3 +153,13 @@ def test_segments_match_exact_text(spark):
     ]
     cx = df.select(case_complexity(F.col("i"), priority_segment(F.col("p")))).collect()
     assert [r[0] for r in cx] == ["complex", "medium", "medium", "simple", "simple", "complex"]
+
+
+def test_rules_hold_without_ansi_mode(spark):
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        test_timestamp_styles(spark)
+        test_integer_coercion(spark)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
