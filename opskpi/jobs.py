@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from .functions.numbers import truncated_long
 from .functions.timestamps import normalize_timestamps
 from .operators.dedupe import dedupe_extract
-from .operators.cleaning import flag_open_cases, resolution_duration as _resolution
-from .operators.roster import lookup_roster, unmapped_agents
+from .operators.cleaning import cap_from_above, flag_open_cases, resolution_duration as _resolution
+from .operators.roster import default_agent, lookup_roster, unmapped_agents
 from .operators.thresholds import threshold_overlaps as _threshold_overlaps
 from .operators import readiness as _readiness
 from .operators import validation as _validation
@@ -123,19 +123,13 @@ def cap_outliers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     extract = _extract(spark, tables_dir)
     cap, _ = cleaning.handle_cap(extract)
     kept = dedupe_extract(extract.select("ingest_seq", "case_id", "created_at", "handle_seconds"))
-    h = truncated_long(F.col("handle_seconds"))
-    return kept.select(
-        "ingest_seq",
-        h.alias("handle_seconds"),
-        F.when(h.isNotNull(), F.least(h, F.lit(cap).cast("long"))).alias("handle_seconds_capped"),
-    )
+    converted = kept.select("ingest_seq", truncated_long(F.col("handle_seconds")).alias("handle_seconds"))
+    return cap_from_above(converted, "handle_seconds", cap, "handle_seconds_capped")
 
 
 def roster_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Team and manager of every kept line from the latest roster line of its agent."""
     kept = dedupe_extract(_extract(spark, tables_dir).select("ingest_seq", "case_id", "created_at", "agent_id"))
-    from .operators.roster import default_agent
-
     return lookup_roster(default_agent(kept), _roster(spark, tables_dir)).select("ingest_seq", "agent_id", "team", "manager")
 
 
