@@ -65,3 +65,27 @@ def test_csv_with_embedded_newline_needs_multiline(spark, tmp_path):
     df = read_case_extract(spark, str(tmp_path / "m.csv"), fmt="csv", multiline=True)
     rows = df.orderBy("ingest_seq").collect()
     assert [r["case_id"] for r in rows] == ["C9", "C1"] and rows[0]["extra_note"] == "two\nlines"
+
+
+def test_landed_files_form_an_inventory(spark, tmp_path):
+    import os
+
+    from opskpi.operators.readiness import check_inputs_present
+    from opskpi.sources.inventory import landed_files
+
+    root = tmp_path / "landing"
+    (root / "cases" / "dt=2025-10-01").mkdir(parents=True)
+    (root / "agents" / "dt=2025-10-01").mkdir(parents=True)
+    (root / "cases" / "dt=2025-10-01" / "extract_p0000_00.csv").write_text("case_id\nC1\n")
+    (root / "agents" / "dt=2025-10-01" / "roster_p0000.csv").write_text("agent_id\nA1\n")
+    stamp = 1759300000  # 2025-10-01 06:26:40 UTC
+    for dirpath, _, files in os.walk(root):
+        for name in files:
+            os.utime(os.path.join(dirpath, name), (stamp, stamp))
+    inv = landed_files(spark, str(root))
+    rows = sorted((r["file_path"], r["feed"], r["size_bytes"], r["modified_at"]) for r in inv.collect())
+    assert rows == [
+        ("agents/dt=2025-10-01/roster_p0000.csv", "agents", 12, dt.datetime(2025, 10, 1, 6, 26, 40)),
+        ("cases/dt=2025-10-01/extract_p0000_00.csv", "cases", 11, dt.datetime(2025, 10, 1, 6, 26, 40)),
+    ]
+    assert [r["status"] for r in check_inputs_present(spark, inv).collect()] == ["PASS", "PASS"]
