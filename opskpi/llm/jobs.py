@@ -15,7 +15,11 @@ from ..sources.extract import read_table
 from ..storage import job_folder
 from .contamination import covered_words, find_test_passages
 from .language import identify_language, learn_languages
+from .lines import repeated_lines
+from .mixing import mix_sources, taken_words
+from .quality_model import learn_quality, quality_score
 from .quality_rules import judge_quality
+from .sharding import read_shards, write_shards
 from .simhash import simhash_groups
 from .tokens import ids_crc32, read_token_files, write_token_files
 
@@ -72,3 +76,38 @@ def quality_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fingerprint of each document and its group of near copies."""
     return simhash_groups(read_table(spark, tables_dir, "documents"), shingle_words=3, radius=3)
+
+
+def quality_model_job(spark: SparkSession, tables_dir: str, good_from: float = 0.7) -> DataFrame:
+    """The probability that a reviewer would call each document good, learned from reviewed ones that aren't held out."""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    model = learn_quality(docs, labels.where(~held_out(F.col("doc_id"))), "quality")
+    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), quality_score(F.col("text"), model, spark).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= good_from).cast("int"))
+
+
+def sharding_job(spark: SparkSession, tables_dir: str, shards: int = 16) -> DataFrame:
+    """Writes all documents to shards along a Hilbert curve and reads back where each one stands."""
+    path = job_folder(spark, "shards")
+    write_shards(read_table(spark, tables_dir, "documents"), path, ["source", "lang", "n_chars"], shards)
+    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    return read_shards(spark, path).select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        F.col("shard").cast("int"),
+        F.col("slot").cast("long"),
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def source_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document the mix of all sources takes."""
+    shares, mix = mix_sources(read_table(spark, tables_dir, "documents"), weights=(3, 1, 2), total_share=1.5, most_repeats=2)
+    return taken_words(shares, mix).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def repeated_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines of each document that repeat an earlier line of the corpus, but for two edits at most."""
+    return repeated_lines(read_table(spark, tables_dir, "documents"), edits=2)

@@ -21,7 +21,7 @@ from .batches import batch_slices
 from .ranks import add_partition_offsets
 
 # Words kept with their ids by each Python worker (about 200 bytes each); at the limit it starts anew.
-MAX_CACHED_WORDS = 1_000_000
+MAX_CACHED_WORDS = 1_500_000
 # Letters whose case and byte form the tokenizer maps one by one, then final stops or commas.
 _PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]*)")
 _TOKEN_COLUMNS = "doc_id long, ids array<int>, n_tokens long, part int, before long"
@@ -36,7 +36,6 @@ class WordEncoder(dict):
 
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
-        self.pieces: dict[str, bytes] = {}
         letters = [chr(c) for c in range(0x100) if _PLAIN_WORD.fullmatch(chr(c))]
         self.forms = {ord(c): self._pieces_of(c)[0] for c in letters}
 
@@ -44,24 +43,21 @@ class WordEncoder(dict):
         plain = self.tokenizer.normalizer.normalize_str(text)
         return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain)]
 
-    def _ids_of(self, piece: str) -> bytes:
-        if (ids := self.pieces.get(piece)) is None:
-            ids = np.array([t.id for t in self.tokenizer.model.tokenize(piece)], "<i4").tobytes()
-            self.pieces[piece] = ids
-        return ids
-
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) + len(self.pieces) >= MAX_CACHED_WORDS:
+        if len(self) >= MAX_CACHED_WORDS:
             self.clear()
-            self.pieces.clear()
         text = word.decode("utf-8", "replace")
-        if plain := _PLAIN_WORD.fullmatch(text):
-            letters, stops = plain.groups()
-            ids = self._ids_of(letters.translate(self.forms)) + (self._ids_of(stops) if stops else b"")
+        plain = _PLAIN_WORD.fullmatch(text)
+        if plain and plain[2]:
+            packed = self[plain[1].encode()] + self[plain[2].encode()]
         else:
-            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<i4").tobytes()
-        self[word] = ids
-        return ids
+            if plain:
+                ids = [t.id for t in self.tokenizer.model.tokenize(text.translate(self.forms))]
+            else:
+                ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            packed = np.array(ids, "<i4").tobytes()
+        self[word] = packed
+        return packed
 
     def encode(self, text: bytes) -> bytes:
         return b"".join(map(self.__getitem__, text.split()))
