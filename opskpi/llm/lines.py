@@ -102,14 +102,18 @@ def _new_lines(batches: Iterator[pa.RecordBatch], least_chars: int) -> Iterator[
         yield found
 
 
-def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links neighbours among rows sorted by key and line that have the same key."""
-    key, line = np.zeros(0, np.int64), np.zeros(0, np.int64)
+def _linked_to_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links each line with the first one that has the same key, among rows sorted by key and line."""
+    last_key, first = np.zeros(0, np.int64), np.zeros(0, np.int64)
     for batch in batches:
-        key = np.concatenate([key[-1:], batch.column("key").to_numpy()])
-        line = np.concatenate([line[-1:], batch.column("line").to_numpy()])
-        linked = np.flatnonzero((key[1:] == key[:-1]) & (line[1:] != line[:-1]))
-        yield pa.RecordBatch.from_arrays([pa.array(line[linked]), pa.array(line[linked + 1])], names=["a", "b"])
+        # The run that the last batch ended in may go on; its first line stands before it.
+        key = np.concatenate([last_key, batch.column("key").to_numpy()])
+        line = np.concatenate([first, batch.column("line").to_numpy()])
+        starts = np.concatenate([[True], key[1:] != key[:-1]])[: len(key)]
+        firsts = line[np.maximum.accumulate(np.where(starts, np.arange(len(key)), 0))]
+        last_key, first = key[-1:], firsts[-1:]
+        linked = line != firsts
+        yield pa.RecordBatch.from_arrays([pa.array(line[linked]), pa.array(firsts[linked])], names=["a", "b"])
 
 
 def _link_near(rows: list[tuple[int, str]], edits: int) -> list[tuple[int, int]]:
@@ -159,7 +163,7 @@ def near_lines(docs: DataFrame, edits: int, least_chars: int) -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array(columns[:, 0]), pa.array(columns[:, 1])], names=["a", "b"])
 
     shared = texts.mapInArrow(keys, "key long, line long").repartition("key").sortWithinPartitions("key", "line")
-    sets = materialize(connected_components(shared.mapInArrow(_chained, "a long, b long")), spark, "line_sets")
+    sets = materialize(connected_components(shared.mapInArrow(_linked_to_first, "a long, b long")), spark, "line_sets")
     sizes = materialize(sets.groupBy("component").agg(F.count("*").alias("n")), spark, "set_sizes")
     parts = F.ceil(F.col("n") / GROUP_LINES).cast("int")
     sized = materialize(sets.join(sizes, "component").select("node", "component", parts.alias("parts")), spark, "sized_sets")
