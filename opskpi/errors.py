@@ -11,4 +11,4 @@ class SchemaDriftError(DataReadinessError):
     def __init__(self, table: str, missing: list[str]):
         self.table = table
         self.missing = sorted(missing)
-        super().__init__(f"Schema drift in {table}, missing columns: {self.missing}")
+        super().__init__(f"{table} was delivered without {', '.join(self.missing)}")

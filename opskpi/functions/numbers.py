@@ -17,30 +17,27 @@ NUMERAL = rf"[+-]?(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?{_DI
 _NUMERIC_TEXT = rf"^\s*({NUMERAL})\s*$"
 
 
-# Plain integer text short enough to be exact in a double takes a cast instead of the
-# numeral pattern; the result is the same, and most delivered cells are of this form.
-_PLAIN_MAX_LENGTH = 15
+_EXPONENT = r"[eE]"
 
 
-def _plain_integer(col: Column) -> Column:
-    return F.when(F.length(col) <= _PLAIN_MAX_LENGTH, col.try_cast("long"))
-
-
-def _numeral_double(col: Column) -> Column:
+def _numeral(col: Column) -> Column:
     text = F.regexp_replace(F.regexp_extract(col, _NUMERIC_TEXT, 1), "_", "")
-    return F.when(text != F.lit(""), text.try_cast("double"))
+    return F.when(text != F.lit(""), text)
 
 
 def numeric_value(col: Column) -> Column:
     """The double value of a numeral text, NULL when it is not one."""
-    return F.coalesce(_plain_integer(col).cast("double"), _numeral_double(col))
+    return F.coalesce(col.try_cast("long").cast("double"), _numeral(col).try_cast("double"))
 
 
 def truncated_long(col: Column) -> Column:
-    """Numeral text truncated toward zero to a 64-bit integer; NULL when out of range."""
-    return F.coalesce(_plain_integer(col), _numeral_double(col).try_cast("long"))
-
-
-def micro_units(col: Column) -> Column:
-    """A numeral text as whole millionths, exact for values with up to six decimals."""
-    return F.round(numeric_value(col) * F.lit(1_000_000.0)).try_cast("long")
+    """Numeral text truncated toward zero to a 64-bit integer; NULL when out of range.
+
+    The digits before the point are converted as they are, at any length; only numerals with
+    an exponent go through a decimal number first.
+    """
+    text = _numeral(col)
+    whole = F.regexp_extract(text, r"^[+-]?[0-9]*", 0)
+    digits = F.when(whole.isin("", "+", "-"), F.lit("0")).otherwise(whole)
+    scaled = F.when(text.rlike(_EXPONENT), text.try_cast("decimal(38,18)").try_cast("long")).otherwise(digits.try_cast("long"))
+    return F.coalesce(col.try_cast("long"), F.when(text.isNotNull(), scaled))

@@ -20,11 +20,6 @@ def div_half_away(num: Column, den: Column) -> Column:
     return F.when(den > 0, F.when(num < 0, -q).otherwise(q))
 
 
-def hundredths_half_away(num: Column, den: Column) -> Column:
-    """``num / den`` in hundredths (long), rounded half away from zero."""
-    return div_half_away(num * F.lit(100), den)
-
-
 def pct_hundredths(part: Column, total: Column) -> Column:
     """``100 * part / total`` in hundredths (long), rounded half away from zero."""
     return div_half_away(part * F.lit(10_000), total)

@@ -23,12 +23,12 @@ _Y = r"[0-9]{4}"
 _GAP = r"\s+"
 # The four delivered styles, in the order they are tried; the first one is also tried
 # with exactly one space, the common case that needs no rewriting.
-_YMD_HMS_ONE_SPACE = rf"^{_Y}-{_N2}-{_N2} {_N2}:{_N2}:{_N2}$"
+_YMD_HMS_ONE_SPACE = rf"^{_Y}-{_N2}-{_N2} {_N2}:{_N2}:{_N2}\z"
 STYLE_PATTERNS = (
-    rf"^{_Y}-{_N2}-{_N2}{_GAP}{_N2}:{_N2}:{_N2}$",
-    rf"^({_N2})/({_N2})/({_Y}){_GAP}({_N2}):({_N2})$",
-    rf"^({_N2})-({_N2})-({_Y}){_GAP}({_N2}):({_N2})$",
-    rf"^{_Y}-{_N2}-{_N2}$",
+    rf"^{_Y}-{_N2}-{_N2}{_GAP}{_N2}:{_N2}:{_N2}\z",
+    rf"^({_N2})/({_N2})/({_Y}){_GAP}({_N2}):({_N2})\z",
+    rf"^({_N2})-({_N2})-({_Y}){_GAP}({_N2}):({_N2})\z",
+    rf"^{_Y}-{_N2}-{_N2}\z",
 )
 
 

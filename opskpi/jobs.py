@@ -31,7 +31,6 @@ from .sources.extract import (
     read_case_extract,
     read_sla_thresholds,
     read_table,
-    spread_small_scan,
     table_path,
 )
 from .sources.sinks import write_parquet_table
@@ -43,7 +42,7 @@ def _raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def _extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread_small_scan(read_case_extract(spark, table_path(tables_dir, "case_extract")))
+    return read_case_extract(spark, table_path(tables_dir, "case_extract"))
 
 
 def _roster(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,13 +53,14 @@ def _thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_sla_thresholds(spark, table_path(tables_dir, "sla_thresholds"))
 
 
-def _cleaned(spark: SparkSession, tables_dir: str, as_of: dt.datetime) -> DataFrame:
-    return cleaning.clean_cases(_extract(spark, tables_dir), _roster(spark, tables_dir), as_of)
+def _cleaned(spark: SparkSession, tables_dir: str, as_of: dt.datetime, capped: bool = False) -> DataFrame:
+    """The cleaned cases; handle times only if ``capped``, as finding the cap takes a pass of its own."""
+    return cleaning.clean_cases(_extract(spark, tables_dir), _roster(spark, tables_dir), as_of, capped=capped)
 
 
-def _enriched(spark: SparkSession, tables_dir: str, as_of: dt.datetime) -> DataFrame:
+def _enriched(spark: SparkSession, tables_dir: str, as_of: dt.datetime, capped: bool = False) -> DataFrame:
     return enrichment.enrich_cases(
-        _cleaned(spark, tables_dir, as_of), _roster(spark, tables_dir), _thresholds(spark, tables_dir)
+        _cleaned(spark, tables_dir, as_of, capped), _roster(spark, tables_dir), _thresholds(spark, tables_dir)
     )
 
 
@@ -166,7 +166,7 @@ def join_effective_thresholds_job(spark: SparkSession, tables_dir: str, as_of: d
 def enrich_cases_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The enriched case table, written to the job folder and published as view ``case_enriched``."""
     path = f"{job_folder(spark, 'enrich_cases')}/case_enriched"
-    write_parquet_table(_enriched(spark, tables_dir, as_of), path)
+    write_parquet_table(_enriched(spark, tables_dir, as_of, capped=True), path)
     out = spark.read.parquet(path)
     out.createOrReplaceTempView("case_enriched")
     return out
@@ -182,12 +182,12 @@ def threshold_overlaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_site_snapshot_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The daily site snapshot with fixed status bands."""
-    return kpis.daily_site_snapshot(_cleaned(spark, tables_dir, as_of))
+    return kpis.daily_site_snapshot(_cleaned(spark, tables_dir, as_of, capped=True))
 
 
 def agent_daily_productivity_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Daily cases, mean handle time and breach percentage per agent, team and manager."""
-    return kpis.agent_daily_productivity(_cleaned(spark, tables_dir, as_of))
+    return kpis.agent_daily_productivity(_cleaned(spark, tables_dir, as_of, capped=True))
 
 
 def weekly_sla_stability_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -212,7 +212,7 @@ def backlog_risk_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime =
 
 def productivity_rank_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Agent-day productivity with the dense rank inside site and team."""
-    return kpis.productivity_rank(_enriched(spark, tables_dir, as_of))
+    return kpis.productivity_rank(_enriched(spark, tables_dir, as_of, capped=True))
 
 
 def complexity_mix_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -307,7 +307,7 @@ def readiness_gate_job(spark: SparkSession, tables_dir: str, raise_on_fail: bool
 
 def check_non_negative_handle_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """FAIL when a cleaned case has a negative capped handle time."""
-    return _validation.check_non_negative_handle(_cleaned(spark, tables_dir, as_of))
+    return _validation.check_non_negative_handle(_cleaned(spark, tables_dir, as_of, capped=True))
 
 
 def check_pct_range_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -384,9 +384,11 @@ def publish_if_allowed_job(
 # Alerts ----------------------------------------------------------------------------------
 
 
-def _staged_enriched(spark: SparkSession, tables_dir: str, as_of: dt.datetime, folder: str | None = None) -> DataFrame:
+def _staged_enriched(
+    spark: SparkSession, tables_dir: str, as_of: dt.datetime, folder: str | None = None, capped: bool = False
+) -> DataFrame:
     """The enriched table built once and staged, for jobs that read several KPI tables."""
-    return materialize(_enriched(spark, tables_dir, as_of), spark, "case_enriched", folder)
+    return materialize(_enriched(spark, tables_dir, as_of, capped), spark, "case_enriched", folder)
 
 
 def _staged_cleaned(spark: SparkSession, tables_dir: str, as_of: dt.datetime) -> DataFrame:
@@ -484,7 +486,7 @@ def sql_kpi_refresh_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime
                         out_root: str | None = None) -> DataFrame:
     """Build the enriched table once, then write the five analyst KPI tables from it."""
     folder = out_root or job_folder(spark, "sql_kpi_refresh")
-    enriched = _staged_enriched(spark, tables_dir, as_of, folder)
+    enriched = _staged_enriched(spark, tables_dir, as_of, folder, capped=True)
     enriched.createOrReplaceTempView("case_enriched")
     rows = []
     for name, build in ANALYST_TABLES.items():
@@ -497,16 +499,15 @@ def sql_kpi_refresh_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime
 # Streaming and current state -------------------------------------------------------------
 
 
-def _stream_extract(spark: SparkSession, tables_dir: str, with_counts: bool) -> tuple[str, str]:
-    folder = job_folder(spark, "stream_extract")
+def _stream_extract(spark: SparkSession, tables_dir: str, with_counts: bool, folder: str | None) -> tuple[str, str]:
+    folder = folder or job_folder(spark, "stream_extract")
     landing, counts = f"{folder}/landing", f"{folder}/counts"
     query = streaming_ingest.start_extract_stream(
         spark,
-        tables_dir,
+        table_path(tables_dir, "case_extract"),
         landing,
         f"{folder}/checkpoint",
         counts=counts if with_counts else None,
-        path_glob="case_extract.parquet",
     )
     query.awaitTermination()
     if query.exception() is not None:
@@ -514,18 +515,24 @@ def _stream_extract(spark: SparkSession, tables_dir: str, with_counts: bool) ->
     return landing, counts
 
 
-def stream_extract_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the extract into a deduplicated landing table with parsed timestamps."""
-    landing, _ = _stream_extract(spark, tables_dir, with_counts=False)
+def stream_extract_ingest_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Stream the extract into a deduplicated landing table with parsed timestamps.
+
+    A later call with the same ``folder`` goes on from its checkpoint.
+    """
+    landing, _ = _stream_extract(spark, tables_dir, False, folder)
     return streaming_ingest.landed_table(spark, landing)
 
 
-def stream_site_day_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the extract and keep per-site daily case, open and breach counts current."""
-    _, counts = _stream_extract(spark, tables_dir, with_counts=True)
+def stream_site_day_counts_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Stream the extract and keep per-site daily case, open and breach counts current.
+
+    A later call with the same ``folder`` goes on from its checkpoint.
+    """
+    _, counts = _stream_extract(spark, tables_dir, True, folder)
     return streaming_ingest.latest_counts(spark, counts)
 
 
-def upsert_case_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the delivered extract into a current-state case table keyed by case id."""
-    return case_state.upsert_cases(spark, job_folder(spark, "case_state"), _extract(spark, tables_dir))
+def upsert_case_state_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Merge the delivered extract into the current-state case table in ``folder``; a new one by default."""
+    return case_state.upsert_cases(spark, folder or job_folder(spark, "case_state"), _extract(spark, tables_dir))

@@ -5,6 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Sums of 64-bit integers are kept in this type, which a few wild values can't overflow.
+WHOLE = "decimal(38,0)"
+
+
+def safe_sum(value: Column) -> Column:
+    """Exact sum of integers as a double; NULL if there are none."""
+    return F.sum(value.cast(WHOLE)).cast("double")
+
 
 def flagged_count(flag: Column) -> Column:
     """Rows whose flag equals 1; NULL and other values count as not flagged."""
@@ -13,4 +21,4 @@ def flagged_count(flag: Column) -> Column:
 
 def flag_sum(flag: Column) -> Column:
     """Sum of an integer flag with NULL as 0 (a value of 2 counts twice)."""
-    return F.coalesce(F.sum(F.coalesce(flag, F.lit(0))), F.lit(0)).cast("long")
+    return F.coalesce(F.sum(F.coalesce(flag, F.lit(0)).cast(WHOLE)), F.lit(0)).try_cast("long")

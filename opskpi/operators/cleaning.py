@@ -53,8 +53,3 @@ def cap_from_above(df: DataFrame, column: str, cap: int, out: str) -> DataFrame:
     """``out`` = the smaller of ``column`` and ``cap``; NULL stays NULL, no lower cap."""
     c = F.col(column)
     return df.withColumn(out, F.when(c.isNotNull(), F.least(c, F.lit(int(cap)).cast("long"))))
-
-
-def with_handle_seconds(df: DataFrame, out: str = "__handle") -> DataFrame:
-    """Handle time converted to a truncated integer."""
-    return df.withColumn(out, truncated_long(F.col("handle_seconds")))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ..functions.numbers import truncated_long
 from ..functions.text import default_if_blank
 from ..settings import UNASSIGNED_AGENT, UNKNOWN
-from .broadcast import broadcast_if_small
 from .dedupe import keep_latest
 
 
@@ -34,7 +33,7 @@ def lookup_roster(cases: DataFrame, roster: DataFrame) -> DataFrame:
             F.lit(True).alias("__hit"),
         )
     )
-    joined = cases.join(broadcast_if_small(dim, bound=roster), F.col("agent_id") == F.col("__agent"), "left")
+    joined = cases.join(dim, F.col("agent_id") == F.col("__agent"), "left")
     hit = F.col("__hit").isNotNull()
     return joined.withColumns(
         {
@@ -58,7 +57,7 @@ def join_agent_dimension(cases: DataFrame, roster: DataFrame) -> DataFrame:
         truncated_long(F.col("tenure_months")).alias("__tenure"),
     )
     base = cases.drop("team", "manager", "tenure_months")
-    joined = base.join(broadcast_if_small(dim, bound=roster), F.col("agent_id") == F.col("__agent"), "left")
+    joined = base.join(dim, F.col("agent_id") == F.col("__agent"), "left")
     return joined.withColumns(
         {
             "team": F.coalesce(F.col("__team"), F.lit(UNKNOWN)),

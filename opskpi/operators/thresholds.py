@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ..functions.clock import date_literal
 from ..settings import OPEN_END_DATE
-from .broadcast import broadcast_if_small
 
 
 def effective_end(col) -> F.Column:
@@ -91,7 +90,7 @@ def join_effective_thresholds(
         & (F.col(date_col) >= F.col("__start"))
         & (F.col(date_col) <= F.col("__end"))
     )
-    return cases.join(broadcast_if_small(dim), cond, "left").drop("__site", "__priority", "__start", "__end")
+    return cases.join(dim, cond, "left").drop("__site", "__priority", "__start", "__end")
 
 
 def threshold_overlaps(thresholds: DataFrame) -> DataFrame:

@@ -31,20 +31,6 @@ def dense_rank_desc(value: str, keys: Sequence[str]) -> Column:
     return F.dense_rank().over(Window.partitionBy(*keys).orderBy(F.col(value).desc())).cast("long")
 
 
-def with_dense_rank_desc(df: DataFrame, value: str, keys: Sequence[str], out: str) -> DataFrame:
-    """Add the descending dense rank of ``value`` inside ``keys`` without a window over ``df``.
-
-    A dense rank depends only on the distinct values of its group, so the window runs over
-    the distinct ``(keys, value)`` pairs, which stay few however many rows a group holds,
-    and the ranks are joined back on those columns. A large group therefore never has to
-    be sorted in one task.
-    """
-    ranks = df.select(*keys, value).distinct().withColumn(out, dense_rank_desc(value, keys))
-    cond = [F.col(f"r.{k}").eqNullSafe(F.col(f"d.{k}")) for k in (*keys, value)]
-    joined = df.alias("d").join(ranks.alias("r"), cond, "inner")
-    return joined.select("d.*", F.col(f"r.{out}").alias(out))
-
-
 def partition_total(value: str, keys: Sequence[str]) -> Column:
     """Sum of ``value`` over its partition."""
     return F.sum(value).over(Window.partitionBy(*keys))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ..functions.rounding import from_hundredths, pct_hundredths
 from ..functions.segments import severity_signal, signal_severity
-from ..operators.broadcast import broadcast_if_small
 from ..settings import BACKLOG_BAD_PCT, COMPLEX_SHARE_ALERT_PCT, RANK_DROP_MAX_MIX_CHANGE, RANK_DROP_MIN_DROP
 
 ACTION_COLUMNS = (
@@ -126,7 +125,6 @@ def rank_drop_alerts(
         F.col("report_date").alias("__day"),
         F.round(F.col("pct_of_site_day") * 100).cast("long").alias("__h"),
     )
-    share = broadcast_if_small(share)
     today, before = share.alias("today"), share.alias("before")
     joined = (
         drops.join(
@@ -185,7 +183,7 @@ def action_queue(
         F.col("response_min_minutes").cast("long"),
         F.col("response_max_minutes").cast("long"),
     )
-    joined = alerts.join(broadcast_if_small(book), F.col("alert_type") == F.col("__type"), "left")
+    joined = alerts.join(book, F.col("alert_type") == F.col("__type"), "left")
     return joined.select(*ACTION_COLUMNS)
 
 

@@ -12,10 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ..operators.dedupe import keep_latest
 from ..settings import CASE_RAW_COLUMNS
+from ..storage import file_system
 
 STATE_COLUMNS = ("case_id", *(c for c in CASE_RAW_COLUMNS if c != "case_id"))
 
@@ -29,15 +29,16 @@ def merge_latest(current: DataFrame | None, delivery: DataFrame) -> DataFrame:
 
 
 def latest_version(spark: SparkSession, state_root: str) -> tuple[int, DataFrame | None]:
-    """The newest version number and table, or ``(0, None)`` for a new table."""
-    try:
-        versions = spark.read.parquet(state_root)
-    except AnalysisException:
+    """The newest complete version's number and table, or ``(0, None)`` for a new table.
+
+    A version is complete once Spark has marked it so; what a stopped merge left behind is
+    passed over and written anew.
+    """
+    fs, marks = file_system(spark, f"{state_root.rstrip('/')}/version=*/_SUCCESS")
+    versions = [int(m.getPath().getParent().getName().split("=")[1]) for m in fs.globStatus(marks) or []]
+    if not versions:
         return 0, None
-    last = versions.agg(F.max("version").alias("v")).first()["v"]
-    if last is None:
-        return 0, None
-    return int(last), versions.where(F.col("version") == F.lit(last)).drop("version")
+    return max(versions), spark.read.parquet(f"{state_root.rstrip('/')}/version={max(versions)}")
 
 
 def upsert_cases(spark: SparkSession, state_root: str, delivery: DataFrame) -> DataFrame:

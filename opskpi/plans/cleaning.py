@@ -74,24 +74,29 @@ def clean_cases(
     as_of: dt.datetime = DEFAULT_AS_OF,
     cap: int | None = None,
     staging: str | None = None,
+    capped: bool = True,
 ) -> DataFrame:
     """Deduplicate, parse, default, flag, cap and roster-enrich the raw case extract.
 
     Only deduplication removes rows. ``cap`` is the handle-time cap; by default the exact
     99th percentile over the whole deduplicated extract, found first from a narrow
     aggregate of the kept lines' handle times, so the full-width pipeline runs once with
-    the cap as a constant. With ``staging`` the cleaned table is written there as Parquet
+    the cap as a constant. Without ``capped``, for results that don't read it,
+    ``handle_seconds_capped`` stays NULL and no cap is looked for. With ``staging`` the cleaned table is written there as Parquet
     and read back, for runs in which several outputs read it.
     """
-    if cap is None:
+    if cap is None and capped:
         cap, _ = handle_cap(extract)
     extras = [c for c in extract.columns if c not in CASE_RAW_COLUMNS]
     kept = dedupe_extract(extract)
     parsed = normalize_timestamps(kept, {"created_ts": "created_at", "resolved_ts": "resolved_at"})
     flagged = resolution_duration(flag_open_cases(fill_defaults(parsed), as_of))
     base = lookup_roster(flagged.withColumn("__handle", truncated_long(F.col("handle_seconds"))), roster)
-    capped = cap_from_above(base, "__handle", cap, "handle_seconds_capped").drop("__handle")
-    cleaned = capped.select(*CASE_RAW_COLUMNS, *DERIVED_COLUMNS, *extras)
+    if capped:
+        limited = cap_from_above(base, "__handle", cap, "handle_seconds_capped")
+    else:
+        limited = base.withColumn("handle_seconds_capped", F.lit(None).cast("long"))
+    cleaned = limited.select(*CASE_RAW_COLUMNS, *DERIVED_COLUMNS, *extras)
     if staging is not None:
         cleaned = materialize(cleaned, extract.sparkSession, "cases_cleaned", staging)
     return cleaned

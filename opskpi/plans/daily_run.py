@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
-import json
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,9 +32,11 @@ from ..settings import (
 from ..sources.extract import read_agent_roster, read_case_extract
 from ..sources.manifests import parse_manifests
 from ..sources.sinks import copy_csv_table, copy_text_document, write_csv_table, write_json_document
+from ..storage import file_system
 from . import cleaning, kpis
 
 OUTPUTS = ("cases_cleaned", "kpi_daily_snapshot", "agent_productivity_daily", "data_quality_audit", "publish_decision")
+_POINTER = "number long, run string, folder string, outputs array<string>"
 TWO_PLACE_MEASURES = (
     "p1_case_mix_pct",
     "sla_breach_pct",
@@ -131,7 +133,7 @@ def readiness_gate(
     stale = [f"{r['feed']} lag={r['lag_hours']}h" for r in fresh if r["status"] == "FAIL"]
     lags = ", ".join(f"{r['feed']} lag={r['lag_hours']}h" for r in fresh)
     if add("freshness", "FAIL" if stale else "PASS",
-           f"delayed file arrival: {', '.join(stale)}, limit={cfg.max_lag_hours}h" if stale else f"{lags}"):
+           f"newest file is older than {cfg.max_lag_hours} hours: {', '.join(stale)}" if stale else f"{lags}"):
         return spark.createDataFrame(rows, CHECK_SCHEMA)
     manifests = parse_manifests(raw_manifests)
     partial, volume, mode = volume_check(extract, manifests, cfg)
@@ -282,6 +284,8 @@ def run_daily(
     roster = read_agent_roster(spark, raw_roster)
     folder = f"{out_root.rstrip('/')}/run={cfg.run_id}"
 
+    # A rerun must not be published by the decision of the run that it replaces.
+    write_json_document(decision_frame(spark, False, cfg), f"{folder}/publish_decision")
     raw = cleaning.raw_audit(extract).first().asDict()
     cleaned = cleaning.clean_cases(extract, roster, cfg.as_of, staging=f"{folder}/_staging")
     # The cleaned table is staged Parquet, so its counters are one narrow aggregate and
@@ -350,26 +354,37 @@ def publish_if_allowed(spark: SparkSession, run_folder: str, destination: str,
                        outputs: tuple[str, ...] = OUTPUTS) -> list[tuple[str, bool]]:
     """Copy a run's staged outputs to ``destination`` only when its decision allows it.
 
-    Outputs land in ``destination/run=<id>/``; the pointer document
-    ``destination/_published`` is rewritten last to name that run, so readers that
-    follow the pointer see either the previous run or the whole new one, never a part.
+    Outputs land in a new folder under ``destination`` each time. A pointer document that
+    names it is added last, so readers that follow the newest pointer (see
+    :func:`published_folder`) get either the previous run or the whole new one, never a part.
     When publishing is not allowed, nothing under the destination changes.
     """
     allowed = read_decision(spark, run_folder)
     if allowed:
         run_name = run_folder.rstrip("/").rsplit("/", 1)[-1]
-        target = f"{destination.rstrip('/')}/{run_name}"
+        number = time.time_ns()
+        target = f"{destination.rstrip('/')}/{run_name}/published={number}"
         for name in outputs:
             src = f"{run_folder}/{name}"
             if name in ("data_quality_audit", "publish_decision"):
                 copy_text_document(spark, src, f"{target}/{name}")
             else:
                 copy_csv_table(spark, src, f"{target}/{name}")
-        pointer = spark.createDataFrame([(run_name, json.dumps(list(outputs)))], "run string, outputs string")
-        write_json_document(pointer, f"{destination.rstrip('/')}/_published")
+        pointer = spark.createDataFrame([(number, run_name, target, list(outputs))], _POINTER)
+        write_json_document(pointer, f"{destination.rstrip('/')}/pointers/{number}")
     return [(name, allowed) for name in outputs]
 
 
+def published_folder(spark: SparkSession, destination: str) -> str | None:
+    """The folder that holds the outputs published last; None if nothing has been."""
+    fs, marks = file_system(spark, f"{destination.rstrip('/')}/pointers/*/_SUCCESS")
+    complete = [m.getPath().getParent().toString() for m in fs.globStatus(marks) or []]
+    if not complete:
+        return None
+    newest = max(complete, key=lambda p: int(p.rsplit("/", 1)[1]))
+    return spark.read.schema(_POINTER).json(newest).first()["folder"]
+
+
 def outputs_frame(spark: SparkSession, counts: dict) -> DataFrame:
     """One row per output: name and row count."""
     return spark.createDataFrame([(k, int(counts[k])) for k in OUTPUTS], "output_name string, row_count long")

@@ -21,12 +21,12 @@ from ..functions.rounding import (
     two_places_ties_even,
 )
 from ..functions.segments import case_complexity, status_band, trend_signal
-from ..operators.aggregates import flag_sum, flagged_count
+from ..operators.aggregates import flag_sum, flagged_count, safe_sum
 from ..operators.windows import (
     partition_total,
     previous_row_delta,
     trailing_rows_mean_hundredths,
-    with_dense_rank_desc,
+    dense_rank_desc,
 )
 from ..settings import BACKLOG_BAD_PCT, BACKLOG_WARN_PCT, SLA_BAD_PCT, SLA_WARN_PCT
 
@@ -48,9 +48,9 @@ def daily_site_snapshot(cleaned: DataFrame) -> DataFrame:
         F.count("*").alias("total_cases"),
         F.count_if(F.col("priority") == "P1").alias("__p1"),
         flag_sum(truncated_long(F.col("sla_breached"))).alias("__breached"),
-        F.sum("handle_seconds_capped").alias("__handle_sum"),
+        safe_sum(F.col("handle_seconds_capped")).alias("__handle_sum"),
         F.count("handle_seconds_capped").alias("__handle_n"),
-        F.sum(truncated_long(F.col("first_response_seconds"))).alias("__frt_sum"),
+        safe_sum(truncated_long(F.col("first_response_seconds"))).alias("__frt_sum"),
         F.count(truncated_long(F.col("first_response_seconds"))).alias("__frt_n"),
         flag_sum(F.col("is_open_case")).alias("open_cases"),
     )
@@ -76,7 +76,7 @@ def agent_daily_productivity(cleaned: DataFrame) -> DataFrame:
     """Cases handled (open ones included), mean handle time and breach percentage per agent day."""
     agg = _dated(cleaned).groupBy(*AGENT_DAY_KEYS).agg(
         F.count("*").alias("handled_cases"),
-        F.sum("handle_seconds_capped").alias("__handle_sum"),
+        safe_sum(F.col("handle_seconds_capped")).alias("__handle_sum"),
         F.count("handle_seconds_capped").alias("__handle_n"),
         flag_sum(truncated_long(F.col("sla_breached"))).alias("__breached"),
     )
@@ -148,10 +148,10 @@ def first_response_trend(enriched: DataFrame) -> DataFrame:
     daily = (
         _report_date(enriched)
         .where(F.col("first_response_seconds").isNotNull())
-        .withColumn("__frt_u", F.round(F.col("first_response_seconds") * F.lit(1_000_000.0)).cast("long"))
         .groupBy("report_date", *keys)
-        .agg(F.sum("__frt_u").alias("__sum_u"), F.count("*").alias("__n"))
-        .withColumn("__avg_h", div_half_away(F.col("__sum_u"), F.col("__n") * F.lit(10_000)))
+        .agg(F.avg(F.col("first_response_seconds").try_cast("decimal(34,12)")).alias("__avg"))
+        .withColumn("__avg_h", (F.round("__avg", 2) * 100).try_cast("long"))
+        .drop("__avg")
     )
     order = F.col("report_date").asc_nulls_last()
     trended = daily.withColumns(
@@ -196,15 +196,14 @@ def productivity_rank(enriched: DataFrame) -> DataFrame:
     handle = F.col("handle_seconds_capped").cast("long")
     agg = _report_date(enriched).groupBy(*keys).agg(
         F.count("*").alias("handled_cases"),
-        F.sum(handle).alias("__handle_sum"),
-        F.count(handle).alias("__handle_n"),
+        F.avg(handle.cast("decimal(24,0)")).alias("__handle_avg"),
         flagged_count(F.col("sla_breached")).alias("__breached"),
     )
-    ranked = with_dense_rank_desc(agg, "handled_cases", ["report_date", "site_code", "team"], "handled_rank_in_team_site")
+    ranked = agg.withColumn("handled_rank_in_team_site", dense_rank_desc("handled_cases", ["report_date", "site_code", "team"]))
     return ranked.select(
         *keys,
         "handled_cases",
-        from_hundredths(div_half_away(F.col("__handle_sum") * 100, F.col("__handle_n"))).alias("avg_handle_sec"),
+        F.round("__handle_avg", 2).cast("double").alias("avg_handle_sec"),
         pct_half_away(F.col("__breached"), F.col("handled_cases")).alias("sla_breach_pct"),
         "handled_rank_in_team_site",
     )

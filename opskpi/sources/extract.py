@@ -8,6 +8,7 @@ the fixed ones. Text cells stay exactly as delivered (no trimming, no inference)
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,21 +38,29 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has task slots.
+def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table with the columns of all its files, not only the first one's."""
+    return spark.read.option("mergeSchema", True).parquet(path)
 
-    A delivery held in one file with one row group scans as a single task; spreading it
-    round-robin lets every core parse and pre-aggregate. Round-robin rather than hashing
-    on a key keeps a key that holds many lines spread out until the partial aggregates
-    and group limits have reduced it. Scans of many files are left untouched.
+
+def _read_headed_csv(spark: SparkSession, source, multiline: bool) -> DataFrame:
+    """Header CSV files, each bound by its own header; columns that a file lacks are NULL in its rows.
+
+    Files with the same header are read together. The driver sees one header line a file.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() >= slots else df.repartition(slots)
+    options = {"header": True, "escape": '"', "inferSchema": False, "multiLine": multiline}
+    lines = spark.read.text(source).select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"))
+    headers = lines.where("block = 0").groupBy("file").agg(F.min_by("value", "line").alias("header")).groupBy("header").agg(F.collect_list("file").alias("files"))
+    groups = [sorted(r.files) for r in headers.orderBy("header").collect()]
+    read = [with_position(spark.read.options(**options).csv(files)) for files in groups]
+    if not read:
+        return spark.read.options(**options).csv(source)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), read)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Scan one named Parquet table; filters and projections push down to the scan."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    return _read_parquet(spark, table_path(tables_dir, name))
 
 
 def missing_columns(df: DataFrame, required: Sequence[str]) -> list[str]:
@@ -87,20 +96,22 @@ def bind_by_name(
     return df.select(*cols, *extras)
 
 
-def with_arrival_order(df: DataFrame, seq_column: str) -> DataFrame:
-    """Give a header-file scan an arrival-order column when the delivery has none.
+_POSITION = ("__file", "__block", "__pos")
 
-    Order is file path, then the position inside the file. The position is captured on
-    the scan, before any shuffle; one range sort then numbers rows globally.
-    """
-    scanned = df.select(
+
+def with_position(df: DataFrame) -> DataFrame:
+    """A file scan with each row's file and place in it, captured before any shuffle."""
+    return df.select(
         "*",
         F.col("_metadata.file_path").alias("__file"),
         F.col("_metadata.file_block_start").alias("__block"),
         F.monotonically_increasing_id().alias("__pos"),
     )
-    ordered = scanned.orderBy("__file", "__block", "__pos")
-    return ordered.withColumn(seq_column, F.monotonically_increasing_id() + 1).drop("__file", "__block", "__pos")
+
+
+def with_arrival_order(df: DataFrame, seq_column: str) -> DataFrame:
+    """Numbers the rows of a scan with positions by file path, then by place in the file."""
+    return df.orderBy(*_POSITION).withColumn(seq_column, F.monotonically_increasing_id() + 1)
 
 
 def _load(spark: SparkSession, source, fmt: str, seq_column: str, multiline: bool = False) -> DataFrame:
@@ -108,10 +119,12 @@ def _load(spark: SparkSession, source, fmt: str, seq_column: str, multiline: boo
         return source
     if fmt == "csv":
         # Quoted cells with embedded newlines need multiLine, which makes each file one task.
-        df = spark.read.csv(source, header=True, escape='"', inferSchema=False, multiLine=multiline)
+        df = _read_headed_csv(spark, source, multiline)
         if seq_column not in df.columns:
             df = with_arrival_order(df, seq_column)
-        return df
+        return df.drop(*_POSITION)
+    if fmt == "parquet":
+        return _read_parquet(spark, source)
     return spark.read.format(fmt).load(source)
 
 

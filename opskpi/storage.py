@@ -30,12 +30,28 @@ def job_folder(spark: SparkSession, job: str, run: str | None = None) -> str:
     return f"{shared_root(spark)}/opskpi/{job}/{run or uuid.uuid4().hex}"
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path for it."""
+    jvm = spark.sparkContext._jvm
+    found = jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, found = file_system(spark, path)
+    return fs.exists(found) and fs.getFileStatus(found).isFile()
+
+
 def materialize(df: DataFrame, spark: SparkSession, name: str, folder: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet to a fresh shared folder and return the table read back.
 
     This cuts the lineage: later passes read stored columns (with column pruning)
-    instead of recomputing shuffles, and a lost executor costs a re-read, not a rerun.
+    instead of recomputing shuffles, and a lost executor costs a re-read, not a rerun. A
+    table in a folder of its own goes when the session's process ends.
     """
     path = f"{folder or job_folder(spark, 'stage')}/{name}"
     df.write.mode("overwrite").parquet(path)
+    if folder is None:
+        fs, made = file_system(spark, path)
+        fs.deleteOnExit(made)
     return spark.read.parquet(path)

@@ -23,9 +23,9 @@ from pyspark.sql.utils import AnalysisException
 
 from ..functions.numbers import truncated_long
 from ..functions.timestamps import normalize_timestamps
-from ..operators.broadcast import broadcast_if_small
 from ..operators.dedupe import dedupe_extract, extract_dedupe_key
 from ..settings import CASE_RAW_COLUMNS
+from ..storage import is_file
 from ..sources.extract import read_case_extract
 
 COUNT_KEYS = ("created_date", "site_code")
@@ -89,13 +89,12 @@ class LandingBatch:
     def _seen_keys(prior: DataFrame, batch: DataFrame) -> DataFrame:
         """Keys of this batch that landed in earlier batches.
 
-        The batch's keys are small next to the landing table, so they are broadcast (after
-        a size check) and the landing table's two key columns are scanned without being
-        shuffled; only the matches, at most one per batch key, meet the batch again.
+        The batch's keys are small next to the landing table, so Spark can broadcast them and
+        scan the landing table's two key columns without a shuffle; only the matches, at most one per batch key, meet the batch again.
         """
-        batch_keys = broadcast_if_small(batch.select("case_id", "__key").distinct())
+        batch_keys = batch.select("case_id", "__key").distinct()
         landed = prior.select("case_id", extract_dedupe_key(F.col("created_at")).alias("__key"))
-        return broadcast_if_small(landed.join(batch_keys, ["case_id", "__key"], "left_semi").distinct())
+        return landed.join(batch_keys, ["case_id", "__key"], "left_semi").distinct()
 
     def _advance_counts(self, spark: SparkSession, new: DataFrame, epoch_id: int) -> None:
         delta = day_counts(new)
@@ -127,8 +126,12 @@ def start_extract_stream(
     Files are taken oldest first. With ``available_now`` the query processes what has
     arrived and stops; otherwise it keeps running. Returns the streaming query.
     """
-    schema = spark.read.parquet(source_dir if path_glob is None else f"{source_dir.rstrip('/')}/{path_glob}").schema
-    reader = spark.readStream.schema(schema)
+    known = spark.read.option("mergeSchema", True)
+    if path_glob:
+        known = known.option("pathGlobFilter", path_glob)
+    elif is_file(spark, source_dir):  # streams read folders
+        source_dir, path_glob = source_dir.rstrip("/").rsplit("/", 1)
+    reader = spark.readStream.schema(known.parquet(source_dir if not path_glob else f"{source_dir.rstrip('/')}/{path_glob}").schema)
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
     if max_files_per_trigger:

@@ -71,10 +71,13 @@ def test_publish_only_when_allowed(spark, tmp_path, allowed):
     assert all(flag is (allowed is True) for _, flag in rows)
     assert open(marker).read() == "previous content"
     if allowed:
-        copied = spark.read.text(f"{dest}/run=20251001T000000/cases_cleaned").collect()
+        folder = daily_run.published_folder(spark, dest)
+        assert "/run=20251001T000000/" in folder
+        copied = spark.read.text(f"{folder}/cases_cleaned").collect()
         source = spark.read.text(f"{run}/cases_cleaned").collect()
         assert [r[0] for r in copied] == [r[0] for r in source]
-        pointer = json.loads(spark.read.text(f"{dest}/_published").first()[0])
-        assert pointer["run"] == "run=20251001T000000"
+        daily_run.publish_if_allowed(spark, run, dest)
+        assert daily_run.published_folder(spark, dest) != folder and os.path.isdir(folder.removeprefix("file:"))
     else:
         assert sorted(os.listdir(dest)) == ["previous.txt"]
+        assert daily_run.published_folder(spark, dest) is None
