@@ -125,13 +125,25 @@ class WordSums(dict):
         return float(1 / (1 + np.exp(-np.clip(output, -50, 50))))
 
 
+_latest: dict[int, WordSums] = {}
+
+
+def word_sums(model: np.ndarray) -> WordSums:
+    """The sums for a model, kept by the Python worker from task to task until it gets another model."""
+    key = crc32(model.tobytes())
+    if key not in _latest:
+        _latest.clear()
+        _latest[key] = WordSums(model)
+    return _latest[key]
+
+
 def quality_score(text: Column, model: np.ndarray, spark) -> Column:
     """The probability of label 1 for each whole text; null and empty texts get the model's offset alone."""
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words = WordSums(shared.value)
+        words = word_sums(shared.value)
         for texts in batches:
             yield pa.array([words.score(t) for part in text_slices(texts) for t in part.to_pylist()], pa.float64())
 
