@@ -21,7 +21,7 @@ from .operators.roster import default_agent, lookup_roster, unmapped_agents
 from .operators.thresholds import threshold_overlaps as _threshold_overlaps
 from .operators import readiness as _readiness
 from .operators import validation as _validation
-from .plans import alerts, case_state, cleaning, enrichment, kpis
+from .plans import alerts, analyst_tables, case_state, cleaning, enrichment, kpis, reviews
 from .plans import daily_run as _run
 from .sources.manifests import parse_manifests
 from .streaming import ingest as streaming_ingest
@@ -536,3 +536,66 @@ def stream_site_day_counts_job(spark: SparkSession, tables_dir: str, folder: str
 def upsert_case_state_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Merge the delivered extract into the current-state case table in ``folder``; a new one by default."""
     return case_state.upsert_cases(spark, folder or job_folder(spark, "case_state"), _extract(spark, tables_dir))
+
+
+# Reviews ---------------------------------------------------------------------------------
+
+
+def late_resend_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Re-sent and changed cases per delivery day."""
+    return reviews.late_resend_profile(_extract(spark, tables_dir))
+
+
+def site_day_revisions_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Every revision of each site's daily counts, written as a table."""
+    path = f"{folder or job_folder(spark, 'site_day_revisions')}/site_day_revisions"
+    write_parquet_table(reviews.site_day_revisions(_extract(spark, tables_dir)), path)
+    return spark.read.parquet(path)
+
+
+def sla_flag_audit_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Delivered breach flags against breaches recomputed from times and targets."""
+    return reviews.sla_flag_audit(_cleaned(spark, tables_dir, as_of))
+
+
+def opening_queue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unresolved cases with which each site opens a day."""
+    return reviews.opening_queue(_extract(spark, tables_dir))
+
+
+def outlier_rate_monitor_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Handle times above the outlier cap per day and channel."""
+    extract = _extract(spark, tables_dir)
+    return reviews.outlier_rate_monitor(extract, cleaning.handle_cap(extract)[0])
+
+
+def signal_frequency_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """How often each status signal fires per site and month."""
+    enriched = _staged_enriched(spark, tables_dir, as_of)
+    return reviews.signal_frequency(kpis.sla_breach_kpi(enriched), kpis.first_response_trend(enriched), kpis.backlog_risk(enriched))
+
+
+def weekday_staffing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Case volume and handling hours by weekday, site and channel segment."""
+    extract = _extract(spark, tables_dir)
+    return reviews.weekday_staffing(extract, cleaning.handle_cap(extract)[0])
+
+
+def repeat_contacts_job(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """How often a customer opens another case soon after one."""
+    return reviews.repeat_contacts(_extract(spark, tables_dir), days)
+
+
+def weekly_qa_sample_job(
+    spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, sample_size: int = 20, seed: int = 42
+) -> DataFrame:
+    """The weekly case sample per site for manual checks."""
+    return reviews.weekly_qa_sample(_cleaned(spark, tables_dir, as_of), sample_size, seed)
+
+
+def analyst_tables_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, folder: str | None = None) -> DataFrame:
+    """Publishes cases, agents and SLA thresholds as named tables and profiles their columns."""
+    return analyst_tables.publish_analyst_tables(
+        _cleaned(spark, tables_dir, as_of, capped=True), _roster(spark, tables_dir), _raw(spark, tables_dir, "sla_thresholds"),
+        folder or job_folder(spark, "analyst_tables"),
+    )
