@@ -1,7 +1,7 @@
 """Reviews behind the KPIs: late corrections, breach flags, queues, outliers, staffing and samples.
 
-Cases are aggregated per site and day before any window runs, so windows see few rows; the
-exceptions, which order the lines of one case or one customer, say how they stay small.
+Most windows run over rows aggregated per site and day. The others order the lines of one case,
+which are few, the cases of one customer, cut into spans of time, or the draw of a sample.
 """
 
 from __future__ import annotations
