@@ -7,11 +7,15 @@ the fixed ones. Text cells stay exactly as delivered (no trimming, no inference)
 
 from __future__ import annotations
 
+import csv
+import re
 from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ..errors import SchemaDriftError
 from ..settings import (
@@ -46,18 +50,36 @@ def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
 def _read_headed_csv(spark: SparkSession, source, multiline: bool) -> DataFrame:
     """Header CSV files, each bound by its own header; columns that a file lacks are NULL in its rows.
 
-    Files with the same header are read together. The driver sees one header line a file.
+    Files in all folders below ``source`` count. Those with the same header are read
+    together. The driver sees one header line a file.
     """
     options = {"header": True, "escape": '"', "inferSchema": False, "multiLine": multiline}
-    lines = spark.read.text(source).select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"))
-    headers = lines.where("block = 0").groupBy("file").agg(F.min_by("value", "line").alias("header")).groupBy("header").agg(F.collect_list("file").alias("files"))
-    groups = [sorted(r.files) for r in headers.orderBy("header").collect()]
-    read = [with_position(spark.read.options(**options).csv(files)) for files in groups]
+    lines = spark.read.option("recursiveFileLookup", True).text(source).select(
+        "value",
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+    )
+    headers = lines.where("block = 0 and value != ''").groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    groups = headers.groupBy("header").agg(F.collect_list("file").alias("files")).orderBy("header").collect()
+    read = [
+        with_position(spark.read.schema(_text_columns(g.header)).options(**options).csv(sorted(map(_literal_path, g.files))))
+        for g in groups
+    ]
     if not read:
         return spark.read.options(**options).csv(source)
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), read)
 
 
+def _text_columns(header: str) -> StructType:
+    return StructType([StructField(name, StringType()) for name in next(csv.reader([header.lstrip("\ufeff")]))])
+
+
+def _literal_path(uri: str) -> str:
+    """A listed file's path for a reader, which would take some characters for a pattern."""
+    return re.sub(r"([][*?{}\\])", r"\\\1", unquote(uri))
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Scan one named Parquet table; filters and projections push down to the scan."""
     return _read_parquet(spark, table_path(tables_dir, name))
@@ -128,6 +150,15 @@ def _load(spark: SparkSession, source, fmt: str, seq_column: str, multiline: boo
     return spark.read.format(fmt).load(source)
 
 
+def read_landed_lines(spark: SparkSession, folder: str, seq_column: str) -> DataFrame:
+    """The lines of all header CSV files below a folder as they came, with line breaks inside cells.
+
+    Empty cells are NULL. Columns aren't checked. If the files have no ``seq_column``, lines
+    are numbered by file path and place.
+    """
+    return _load(spark, folder, "csv", seq_column, multiline=True)
+
+
 def read_case_extract(spark: SparkSession, source, fmt: str = "parquet", multiline: bool = False) -> DataFrame:
     """The case extract in its fixed raw schema; raises :class:`SchemaDriftError`.
 
