@@ -3,9 +3,9 @@
 Each micro-batch is handled by ``foreachBatch``:
 
 1. repeats inside the batch are dropped, keeping the first arrival (lowest ``ingest_seq``);
-2. lines whose dedupe key already landed in an earlier batch are removed: the batch's
-   keys are broadcast against the landing table's key columns, so the landing table is
-   scanned but never shuffled;
+2. lines whose dedupe key already landed in an earlier batch are removed. Repeats share their
+   creation text and so their day, by which the landing table is partitioned: a batch reads
+   only the days that it holds;
 3. the new lines are written to ``landing/epoch=<batch id>`` with overwrite;
 4. optionally, per-site daily counts are advanced from the previous version to
    ``counts/epoch=<batch id>``.
@@ -24,25 +24,26 @@ from pyspark.sql.utils import AnalysisException
 from ..functions.numbers import truncated_long
 from ..functions.timestamps import normalize_timestamps
 from ..operators.dedupe import dedupe_extract, extract_dedupe_key
-from ..settings import CASE_RAW_COLUMNS
 from ..storage import is_file
 from ..sources.extract import read_case_extract
 
 COUNT_KEYS = ("created_date", "site_code")
 COUNT_COLUMNS = ("total_cases", "open_cases", "breached")
+# The day of lines without a creation time; others count from 1970.
+UNDATED = -1_000_000
 
 
 def _read_epochs(spark: SparkSession, path: str, before: int) -> DataFrame | None:
     try:
-        df = spark.read.parquet(path)
+        df = spark.read.option("mergeSchema", True).parquet(path)
     except AnalysisException:
         return None
     return df.where(F.col("epoch") < F.lit(before))
 
 
 def landed_table(spark: SparkSession, landing: str) -> DataFrame:
-    """The landing table: every line kept so far, without the batch column."""
-    return spark.read.parquet(landing).drop("epoch")
+    """The landing table: every line kept so far, without the columns it is partitioned by."""
+    return spark.read.option("mergeSchema", True).parquet(landing).drop("epoch", "landed_day")
 
 
 def latest_counts(spark: SparkSession, counts: str) -> DataFrame:
@@ -74,27 +75,35 @@ class LandingBatch:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        first = dedupe_extract(batch).withColumn("__key", extract_dedupe_key(F.col("created_at")))
-        prior = _read_epochs(spark, self.landing, epoch_id)
-        if prior is not None:
-            first = first.join(self._seen_keys(prior, first), ["case_id", "__key"], "left_anti")
-        first = first.drop("__key")
-        new = normalize_timestamps(first, {"created_ts": "created_at", "resolved_ts": "resolved_at"})
-        path = f"{self.landing}/epoch={epoch_id}"
-        new.write.mode("overwrite").parquet(path)
+        lines = normalize_timestamps(dedupe_extract(batch), {"created_ts": "created_at", "resolved_ts": "resolved_at"})
+        day = F.coalesce(F.unix_date(F.to_date("created_ts")), F.lit(UNDATED))
+        lines = lines.withColumn("landed_day", day).withColumn("__key", extract_dedupe_key(F.col("created_at"))).persist()
+        try:
+            new, prior = lines, _read_epochs(spark, self.landing, epoch_id)
+            if prior is not None:
+                new = lines.join(self.seen_keys(prior, lines), ["case_id", "__key"], "left_anti").select(*lines.columns)
+            path = f"{self.landing}/epoch={epoch_id}"
+            new = new.drop("__key").hint("rebalance", F.col("landed_day"))
+            new.write.mode("overwrite").partitionBy("landed_day").parquet(path)
+            if new.isEmpty():  # a partitioned write of no rows leaves no columns to read
+                new.drop("landed_day").write.mode("overwrite").parquet(f"{path}/landed_day={UNDATED}")
+        finally:
+            lines.unpersist()
         if self.counts:
             self._advance_counts(spark, spark.read.parquet(path), epoch_id)
 
     @staticmethod
-    def _seen_keys(prior: DataFrame, batch: DataFrame) -> DataFrame:
-        """Keys of this batch that landed in earlier batches.
+    def seen_keys(prior: DataFrame, batch: DataFrame) -> DataFrame:
+        """Keys of this batch that landed in earlier batches, from the partitions of its days.
 
         The batch's keys are small next to the landing table, so Spark can broadcast them and
-        scan the landing table's two key columns without a shuffle; only the matches, at most one per batch key, meet the batch again.
+        scan the key columns without a shuffle; only the matches, at most one per batch key,
+        meet the batch again. The driver sees the batch's distinct days.
         """
-        batch_keys = batch.select("case_id", "__key").distinct()
-        landed = prior.select("case_id", extract_dedupe_key(F.col("created_at")).alias("__key"))
-        return landed.join(batch_keys, ["case_id", "__key"], "left_semi").distinct()
+        days = [r.landed_day for r in batch.select("landed_day").distinct().collect()]
+        landed = prior.where(F.col("landed_day").isin(days))
+        landed = landed.select("case_id", extract_dedupe_key(F.col("created_at")).alias("__key"))
+        return landed.join(batch.select("case_id", "__key"), ["case_id", "__key"], "left_semi").distinct()
 
     def _advance_counts(self, spark: SparkSession, new: DataFrame, epoch_id: int) -> None:
         delta = day_counts(new)
@@ -136,7 +145,7 @@ def start_extract_stream(
         reader = reader.option("pathGlobFilter", path_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    lines = read_case_extract(spark, reader.parquet(source_dir)).select(*CASE_RAW_COLUMNS)
+    lines = read_case_extract(spark, reader.parquet(source_dir))
     writer = lines.writeStream.foreachBatch(LandingBatch(landing, counts)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -9,11 +9,12 @@ from __future__ import annotations
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from opskpi.functions.timestamps import normalize_timestamps
 from opskpi.operators.dedupe import dedupe_extract
-from opskpi.plans.case_state import latest_version, merge_latest, upsert_cases
+from opskpi.plans.case_state import current_cases, latest_lines, latest_version, upsert_cases
 from opskpi.sources.extract import read_case_extract
 from opskpi.streaming.ingest import LandingBatch, day_counts, landed_table, latest_counts, start_extract_stream
 
@@ -81,7 +82,28 @@ def test_replayed_batch_neither_loses_nor_repeats(spark, odd, tmp_path):
     assert once[0] == dedupe_extract(full).count()
 
 
-def test_case_state_is_order_free_and_idempotent(spark, odd, tmp_path):
+def test_a_batch_reads_only_its_own_days(spark, odd, tmp_path):
+    full = read_case_extract(spark, f"{odd}/case_extract.parquet").withColumn("note", F.lit("kept"))
+    handler = LandingBatch(str(tmp_path / "landing"))
+    handler(full.drop("note"), 0)
+    landed = spark.read.parquet(str(tmp_path / "landing"))
+    day = landed.where("landed_day > 0").first().landed_day
+    batch = landed.where(F.col("landed_day") == day).withColumn("__key", F.coalesce("created_at", F.lit("")))
+    seen = handler.seen_keys(landed, batch)
+    assert seen.count() == batch.count()
+    plan = seen._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "landed_day#" in plan.split("PartitionFilters: [", 1)[1].split("]")[0]
+    # Nothing new: the batch lands without rows, and the table stays readable.
+    handler(full, 1)
+    assert landed_table(spark, str(tmp_path / "landing")).count() == landed.count()
+    more = full.limit(1).withColumn("case_id", F.lit("another case"))
+    handler(more, 2)
+    assert landed_table(spark, str(tmp_path / "landing")).where("note = 'kept'").count() == 1
+
+
+@pytest.mark.parametrize("fold_after", [16, 2])
+def test_case_state_is_order_free_and_idempotent(spark, odd, tmp_path, monkeypatch, fold_after):
+    monkeypatch.setattr("opskpi.plans.case_state.FOLD_AFTER", fold_after)
     full = read_case_extract(spark, f"{odd}/case_extract.parquet")
     cuts = [(0, 8000), (8000, 16000), (16000, 10**9)]
     deliveries = [full.where((F.col("ingest_seq") > a) & (F.col("ingest_seq") <= b)) for a, b in cuts]
@@ -89,7 +111,8 @@ def test_case_state_is_order_free_and_idempotent(spark, odd, tmp_path):
     for d in deliveries:
         upsert_cases(spark, root, d)
     one_by_one = upsert_cases(spark, root, deliveries[-1])
-    at_once = merge_latest(None, full)
-    assert latest_version(spark, root)[0] == 4
+    at_once = latest_lines(full)
+    assert latest_version(spark, root) == 4 and os.path.exists(f"{root}/whole=4") is (fold_after == 2)
+    assert current_cases(spark, root).count() == one_by_one.count()
     assert one_by_one.count() == at_once.count() == full.select("case_id").distinct().count()
     assert one_by_one.subtract(at_once).count() == 0 and at_once.subtract(one_by_one).count() == 0
