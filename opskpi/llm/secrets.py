@@ -13,8 +13,15 @@ from pyspark.sql import functions as F
 
 from ..storage import materialize
 
-# Characters of keys, tokens and encoded bytes; a candidate is a run of 16 or more.
-_CANDIDATE = r"(?<![A-Za-z0-9+/=_\-])([A-Za-z0-9+/_\-]{16,}={0,2})"
+# Characters of keys, tokens and encoded bytes, and the padding that may close them.
+_KEY, _PADDING = r"[A-Za-z0-9+/_\-]", r"(?:={1,2}(?![A-Za-z0-9+/=_\-]))?"
+# A name that ends in a word for credentials, with the sign that gives it a value.
+_NAME = rf"""{_KEY}*(?i:key|secret|token|pass|passw(?:or)?d|passphrase|pwd|auth|credentials?|bearer)["']?[ \t]*[=:][ \t]*["']?"""
+# Passwords have other characters too; a value ends at a blank, quote, bracket or separator.
+_INSIDE = r"""\s"'`<>,;&?=:(){}\[\]"""
+_VALUE = rf"[^{_INSIDE}]*[^{_INSIDE}.]"
+# A candidate is such a value, of any length, or a run of 16 or more key characters.
+_CANDIDATE = rf"(?<!{_KEY})(?:((?:{_NAME}){{1,3}})({_VALUE}{_PADDING})|({_KEY}{{16,}}{_PADDING}))"
 # Words that tend to stand before a credential, and before what only looks like one.
 _SECRET_WORDS = "(?i)(key|secret|token|passw|pwd|auth|credential|bearer)"
 _OTHER_WORDS = "(?i)(example|sample|dummy|hash|sha|md5|uuid|commit|checksum|digest)"
@@ -23,12 +30,13 @@ FEATURES = ("length", "digits", "capitals", "digit_changes", "case_changes", "kn
 
 
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every run of 16 or more key characters: doc_id, place (from 1), candidate, and the text before and after.
+    """Whatever may be a credential: doc_id, place (from 1), candidate, and the text before and after.
 
-    Null and empty texts have none. Marks that the search itself sets are taken out of the
-    text first.
+    These are all runs of 16 or more key characters, and the values of any length that follow
+    a name like password, token or key with ``=`` or ``:``. Null
+    and empty texts have none. Marks that the search itself sets are taken out of the text first.
     """
-    marked = F.regexp_replace(F.translate(docs[text_col], _START + _END, ""), _CANDIDATE, f"{_START}$1{_END}")
+    marked = F.regexp_replace(F.translate(docs[text_col], _START + _END, ""), _CANDIDATE, f"$1{_START}$2$3{_END}")
     parts = docs.select(docs[id_col].alias("doc_id"), F.split(marked, _START, -1).alias("parts")).where("size(parts) > 1")
     beyond = lambda part: F.substring_index(part, _END, -1)
     found = F.transform(

@@ -223,3 +223,22 @@ def test_secrets_are_told_from_long_words(spark):
     found = scan_secrets(docs, findings, ["long", "characteristically"])
     assert sorted(r.doc_id for r in found.collect()) == list(range(1, 80, 2))
     assert scan_secrets(docs, findings.limit(0), []).count() == 80
+
+
+def test_assigned_values_are_candidates(spark):
+    # All credentials here are made up for the test.
+    key, mixed = "04dbebab91ab85687d33eeaaf9ac699e1188f962", "wJalr/K7MDENG+bPxRfiCYmadeupKEY0"
+    expected = {
+        f"token={key}": [key],
+        f"https://host.example/a?api_key={key}&page=2": [key],
+        f"AWS_SECRET_ACCESS_KEY={mixed}==": [f"{mixed}=="],
+        f"x={mixed}=\ny={key}": [f"{mixed}=", key],
+        "DATABASE_MASTER_PASSWORD=hunter2": ["hunter2"],
+        """{"password": "p@ss!9", "page": "2"}""": ["p@ss!9"],
+        "secret: password=hunter2.": ["hunter2"],
+        "a short=word, the password and no value": [],
+    }
+    docs = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
+    found = find_candidates(docs).orderBy("doc_id", "place").collect()
+    assert [[r.candidate for r in found if r.doc_id == i] for i in range(len(expected))] == list(expected.values())
+    assert next(r.before for r in found if r.doc_id == 2) == "AWS_SECRET_ACCESS_KEY="
