@@ -184,13 +184,14 @@ def repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 20, id_co
 
     Lines that are equal, or linked by steps of at most ``edits`` edits, form a class; its
     first line by document id and place stays, the others are repeated. Lines of fewer than
-    ``least_chars`` characters take no part, as few edits can turn them into quite another.
-    n_lines counts all lines that hold anything; null and empty texts have none. Rows with
-    the same id are taken as one document whose lines share their numbers.
+    ``least_chars`` characters repeat only equal ones, as few edits can turn them into quite
+    another; empty lines take no part. n_lines counts all lines that hold anything; null and
+    empty texts have none. Rows with the same id are taken as one document whose lines share
+    their numbers.
     """
     spark = docs.sparkSession
     docs = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].cast("string").alias("text"))
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("place", "line")).where(F.length("line") >= least_chars)
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("place", "line")).where("line != ''")
     lines = materialize(lines.select("doc_id", "place", F.xxhash64("line").alias("node")), spark, "lines")
     near = materialize(near_lines(docs, edits, least_chars), spark, "near_lines")
     classed = lines.join(near, "node", "left").select("doc_id", "place", F.coalesce("component", "node").alias("class"))

@@ -159,7 +159,7 @@ def test_repeated_lines_go_and_first_ones_stay(spark, empty, monkeypatch):
     line = "The quick brown fox jumps over the lazy dog number "
     texts = [f"{line}1\nshort\nshort", f"own words of the second text\n{line}22", None, "", f"{line}1\n{line}1", "own words of another text, quite long"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    expected = {0: [], 1: [1], 2: [], 3: [], 4: [0, 1], 5: []}
+    expected = {0: [2], 1: [1], 2: [], 3: [], 4: [0, 1], 5: []}
     found = repeated_lines(docs)
     assert {r.doc_id: r.repeated for r in found.collect()} == expected
     assert {r.doc_id: r.text for r in without_lines(docs, found).collect()}[1] == "own words of the second text"
@@ -168,6 +168,11 @@ def test_repeated_lines_go_and_first_ones_stay(spark, empty, monkeypatch):
     assert repeated_lines(empty).count() == 0
 
 
+def test_short_lines_repeat_only_equal_ones(spark):
+    docs = spark.createDataFrame([(0, "Home\n\nAbout us"), (1, "Home\n\nHomes\nAbout us"), (2, "Hope\nHome")], "doc_id long, text string")
+    assert {r.doc_id: r.repeated for r in repeated_lines(docs).collect()} == {0: [], 1: [0, 3], 2: [1]}
+
+
 def test_shards_are_even_and_the_curve_has_no_jumps(spark, docs, empty, tmp_path):
     points = np.array(list(itertools.product(range(8), repeat=3)))
     assert (np.abs(np.diff(points[np.argsort(hilbert_index(points, 3))], axis=0)).sum(1) == 1).all()
