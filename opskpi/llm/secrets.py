@@ -87,8 +87,8 @@ def scan_secrets(
     """Candidates that are credentials with probability ``least`` or more.
 
     ``findings`` are candidates like those of :func:`find_candidates` with a 0/1 ``label``,
-    from earlier reviews; a bounded table. If all have one label, every candidate gets it;
-    without any, none is dropped. Returns doc_id, place, length, a masked form, the SHA-256
+    from earlier reviews; a bounded table. Unless it has both labels, nothing can be learned
+    from it, and no candidate is dropped. Returns doc_id, place, length, a masked form, the SHA-256
     of the credential and its probability; the credential itself isn't passed on.
     """
     seen = with_features(findings.where("label in (0, 1)"), words).select(*FEATURES, F.col("label").cast("double"))
@@ -100,7 +100,7 @@ def scan_secrets(
         forest = RandomForestClassifier(numTrees=20, maxDepth=6, seed=1).fit(vectors.transform(seen))
         scored = forest.transform(vectors.transform(candidates)).withColumn("score", vector_to_array("probability")[1])
     else:
-        scored = candidates.withColumn("score", F.lit(labels[0] if labels else 1.0))
+        scored = candidates.withColumn("score", F.lit(1.0))
     return scored.where(F.col("score") >= least).select(
         "doc_id",
         "place",

@@ -228,6 +228,7 @@ def test_secrets_are_told_from_long_words(spark):
     found = scan_secrets(docs, findings, ["long", "characteristically"])
     assert sorted(r.doc_id for r in found.collect()) == list(range(1, 80, 2))
     assert scan_secrets(docs, findings.limit(0), []).count() == 80
+    assert scan_secrets(docs, findings.where("label = 0"), []).count() == 80
 
 
 def test_assigned_values_are_candidates(spark):
