@@ -51,11 +51,9 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return parts.select("doc_id", F.explode(found).alias("found")).select("doc_id", "found.*")
 
 
-def common_words(docs: DataFrame, text_col: str = "text", most: int = 400, sample_rows: int = 2000) -> list[str]:
-    """The most frequent words of 4 letters or more in about ``sample_rows`` random texts."""
-    share = sample_rows / max(1, docs.count())
-    drawn = docs.where(F.pmod(F.xxhash64(text_col), F.lit(1_000_000)) < int(min(1.0, share) * 1_000_000))
-    words = drawn.select(F.explode(F.split(F.lower(text_col), r"[^\p{L}]+")).alias("word")).where(F.length("word") >= 4)
+def common_words(docs: DataFrame, text_col: str = "text", most: int = 400) -> list[str]:
+    """The most frequent words of 4 letters or more in all texts."""
+    words = docs.select(F.explode(F.split(F.lower(text_col), r"[^\p{L}]+")).alias("word")).where(F.length("word") >= 4)
     return [r.word for r in words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(most).collect()]
 
 

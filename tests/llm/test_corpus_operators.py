@@ -21,7 +21,7 @@ from opskpi.llm.lines import line_keys, repeated_lines, within_edits, without_li
 from opskpi.llm.mixing import mix_sources, mixed_documents, permute, taken_words
 from opskpi.llm.quality_model import learn_quality, quality_score
 from opskpi.llm.quality_rules import judge_quality
-from opskpi.llm.secrets import find_candidates, scan_secrets
+from opskpi.llm.secrets import common_words, find_candidates, scan_secrets
 from opskpi.llm.sharding import hilbert_index, read_shards, write_shards
 from opskpi.llm.simhash import simhash_groups
 from opskpi.llm.tokens import find_documents, ids_crc32, read_token_files, write_token_files
@@ -248,3 +248,9 @@ def test_assigned_values_are_candidates(spark):
     found = find_candidates(docs).orderBy("doc_id", "place").collect()
     assert [[r.candidate for r in found if r.doc_id == i] for i in range(len(expected))] == list(expected.values())
     assert next(r.before for r in found if r.doc_id == 2) == "AWS_SECRET_ACCESS_KEY="
+
+
+def test_common_words_are_those_of_all_texts(spark):
+    words = [a + b + "word" for a in "abcdefgh" for b in "vwxyz"]
+    docs = spark.createDataFrame([(w,) for w in words * 100] + [("rareword",)], "text string")
+    assert common_words(docs, most=40) == words
