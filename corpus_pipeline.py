@@ -19,7 +19,9 @@ from opskpi.sources.extract import read_table
 from opskpi.storage import job_folder, materialize
 
 # A text is rejected if its likeliest language knows less than this share of its letter n-grams.
-LEAST_KNOWN = 0.1
+# Texts in a learned language score more, short ones with keys or addresses in them included;
+# most texts in another language of the same script score less.
+LEAST_KNOWN = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

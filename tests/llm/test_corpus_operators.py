@@ -14,6 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_known_languages
 from opskpi.llm.components import connected_components
 from opskpi.llm.contamination import find_test_passages, without_spans
 from opskpi.llm.language import identify_language, learn_languages
@@ -254,3 +255,10 @@ def test_common_words_are_those_of_all_texts(spark):
     words = [a + b + "word" for a in "abcdefgh" for b in "vwxyz"]
     docs = spark.createDataFrame([(w,) for w in words * 100] + [("rareword",)], "text string")
     assert common_words(docs, most=40) == words
+
+
+def test_texts_in_other_languages_of_the_same_script_are_dropped(spark):
+    known = [("morgen wasser garten", "de"), ("bonjour maison jardin", "fr")] * 10
+    docs = [(i, text, lang) for i, (text, lang) in enumerate([*known, ("kylpy huvittaa syksy talvi morgen", None)])]
+    kept = keep_known_languages(spark, spark.createDataFrame(docs, "doc_id long, text string, lang string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(20))
