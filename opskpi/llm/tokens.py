@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,58 +22,102 @@ from pyspark.sql import functions as F
 from .batches import batch_slices
 from .ranks import add_partition_offsets
 
-# Words kept with their ids by each Python worker (about 200 bytes each); at the limit it starts anew.
-MAX_CACHED_WORDS = 1_500_000
-# Letters whose case and byte form the tokenizer maps one by one, then final stops or commas.
-_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]*)")
+# Letters whose case and byte form the tokenizer maps one by one, then signs that it takes for one piece.
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-/:-@\[-`{-~]*)")
+# Bytes of words and ids that a Python worker keeps from task to task; longer words are looked up anew.
+TABLE_BYTES = 24_000_000
+_LONGEST_KEPT = 40
+# Words that show whether a tokenizer takes texts apart in this way.
+_SAMPLE_WORDS = ("Überéa.,", "Thing", "a.", "x.%%%", "(")
 _TOKEN_COLUMNS = "doc_id long, ids array<int>, n_tokens long, part int, before long"
 
 
-class WordEncoder(dict):
-    """Packed 32-bit token ids by white-space separated word, found when first asked for.
+class WordEncoder:
+    """Token ids of whole texts, put together from those of their words.
 
-    Only for tokenizers that drop white space, where the ids of a text are those of its words
-    in a row. The same words return all the time, so most need one look-up.
+    Only for tokenizers that drop white space and the case of ASCII letters, where the ids of a
+    text are those of its words in a row. Each word of a batch is looked up once in a compact
+    table of known words; those that weren't asked for of late leave it when it is full.
     """
 
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
-        letters = [chr(c) for c in range(0x100) if _PLAIN_WORD.fullmatch(chr(c))]
+        letters = [chr(c) for c in range(0x100) if chr(c).isalpha() and _PLAIN_WORD.fullmatch(chr(c))]
         self.forms = {ord(c): self._pieces_of(c)[0] for c in letters}
+        self.signs: dict[str, bytes] = {}
+        self.words, self.ids = pa.array([], pa.string()), np.zeros(0, np.int32)
+        self.sizes, self.asked, self.turn = np.zeros(0, np.int64), np.zeros(0, np.int64), 0
 
     def _pieces_of(self, text: str) -> list[str]:
         plain = self.tokenizer.normalizer.normalize_str(text)
         return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain)]
 
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= MAX_CACHED_WORDS:
-            self.clear()
+    def _encoded(self, text: str) -> bytes:
+        return array("i", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _word_ids(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
         plain = _PLAIN_WORD.fullmatch(text)
-        if plain and plain[2]:
-            packed = self[plain[1].encode()] + self[plain[2].encode()]
-        else:
-            if plain:
-                ids = [t.id for t in self.tokenizer.model.tokenize(text.translate(self.forms))]
-            else:
-                ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-            packed = np.array(ids, "<i4").tobytes()
-        self[word] = packed
-        return packed
-
-    def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+        if not plain or not plain[1]:
+            return self._encoded(text)
+        ids = array("i", [t.id for t in self.tokenizer.model.tokenize(plain[1].translate(self.forms))]).tobytes()
+        if signs := plain[2]:
+            if signs not in self.signs:
+                if len(self.signs) > 10_000:
+                    self.signs.clear()
+                self.signs[signs] = self._encoded(signs)
+            ids += self.signs[signs]
+        return ids
+
+    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids in a row, and where those of each of some distinct words start and how many they are."""
+        self.turn += 1
+        place = pc.index_in(words, self.words).fill_null(-1).to_numpy()
+        new = words.filter(pa.array(place < 0))
+        packed = list(map(self._word_ids, new.view(pa.binary()).to_pylist()))
+        new_sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+        self.asked[place[place >= 0]] = self.turn
+        ids = np.concatenate([self.ids, np.frombuffer(b"".join(packed), np.int32)])
+        sizes = np.concatenate([self.sizes, new_sizes])
+        first = np.cumsum(sizes) - sizes
+        place = np.where(place < 0, len(self.sizes) + np.cumsum(place < 0) - 1, place)
+        self._keep(pa.concat_arrays([self.words, new]), ids, sizes, np.append(self.asked, np.full(len(new), self.turn)))
+        return ids, first[place], sizes[place]
+
+    def _keep(self, words: pa.Array, ids: np.ndarray, sizes: np.ndarray, asked: np.ndarray) -> None:
+        lengths = pc.binary_length(words).to_numpy()
+        kept = lengths <= _LONGEST_KEPT
+        if (lengths + 4 * sizes + 20)[kept].sum() > TABLE_BYTES:
+            kept &= asked > np.median(asked)
+        if not kept.all():
+            ids, words = ids[np.repeat(kept, sizes)], words.filter(pa.array(kept))
+        self.words, self.ids, self.sizes, self.asked = words, ids, sizes[kept], asked[kept]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each text has."""
+        lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, b"").view(pa.string())))
+        words = lists.flatten().dictionary_encode()
+        ids, first, sizes = self._look_up(words.dictionary)
+        place = words.indices.to_numpy()
+        n = sizes[place]
+        ends = np.concatenate([[0], np.cumsum(n)])
+        found = ids[np.repeat(first[place] - ends[:-1], n) + np.arange(ends[-1])]
+        return found, np.diff(ends[lists.offsets.to_numpy() - lists.offsets[0].as_py()])
 
 
 class TextEncoder:
-    """Packed 32-bit token ids of whole texts, for tokenizers whose tokens hold white space."""
+    """Token ids of whole texts, for tokenizers whose tokens hold white space."""
 
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
 
-    def encode(self, text: bytes) -> bytes:
-        ids = self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids
-        return np.array(ids, "<i4").tobytes()
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each text has."""
+        found = [
+            np.array(self.tokenizer.encode((text or b"").decode("utf-8", "replace"), add_special_tokens=False).ids, np.int32)
+            for text in texts.to_pylist()
+        ]
+        return np.concatenate([np.zeros(0, np.int32), *found]), np.array([len(f) for f in found], np.int64)
 
 
 _encoders: dict[int, WordEncoder | TextEncoder] = {}
@@ -86,14 +132,12 @@ def text_encoder(tokenizer_json: str) -> WordEncoder | TextEncoder:
         tokenizer = Tokenizer.from_str(tokenizer_json)
         ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
         by_word = (
-            ids(" Ab \n\t cé., ") == ids("Ab") + ids("cé.,")
+            ids(" Ab \n\t cé., ") == ids("ab") + ids("cé.,")
             and tokenizer.normalizer is not None
             and tokenizer.pre_tokenizer is not None
         )
         encoder = WordEncoder(tokenizer) if by_word else TextEncoder(tokenizer)
-        if by_word and any(
-            np.frombuffer(encoder.encode(w.encode()), "<i4").tolist() != ids(w) for w in ("Überéa.,", "Thing", "a.")
-        ):
+        if by_word and any(encoder.encode(pa.array([w.encode()]))[0].tolist() != ids(w) for w in _SAMPLE_WORDS):
             encoder = TextEncoder(tokenizer)
         _encoders[key] = encoder
     return _encoders[key]
@@ -101,12 +145,12 @@ def text_encoder(tokenizer_json: str) -> WordEncoder | TextEncoder:
 
 def _encode_partition(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: int) -> Iterator[pa.RecordBatch]:
     encoder, part, total = text_encoder(tokenizer_json), TaskContext.get().partitionId(), 0
-    end = np.array([end_id], "<i4").tobytes()
     for batch in batch_slices(batches, "text"):
-        packed = [encoder.encode(text or b"") + end for text in batch.column("text").to_pylist()]
-        sizes = np.array([len(p) // 4 for p in packed], np.int64)
+        found, sizes = encoder.encode(batch.column("text"))
+        ids = pa.array(np.insert(found, np.cumsum(sizes), end_id))
+        sizes += 1
         offsets = np.concatenate([[0], np.cumsum(sizes)])
-        ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4")))
+        ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
         before = total + offsets[:-1]
         total += int(offsets[-1])
         columns = [batch.column("doc_id"), ids, pa.array(sizes), pa.array(np.full(len(sizes), part, np.int32)), pa.array(before)]
