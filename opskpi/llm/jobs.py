@@ -1,6 +1,6 @@
-"""Jobs over a folder of corpus tables: ``documents``, ``benchmark`` and ``labels``.
+"""Jobs over a folder of corpus tables: ``documents``, ``benchmark``, ``labels`` and ``pages``.
 
-Each takes a session and the folder and returns a DataFrame with a row for each document.
+Each takes a session and the folder and returns a DataFrame.
 """
 
 from __future__ import annotations
@@ -17,12 +17,17 @@ from .contamination import covered_words, find_test_passages
 from .language import identify_language, learn_languages
 from .lines import repeated_lines
 from .mixing import mix_sources, taken_words
+from .phrases import collocations
 from .quality_model import learn_quality, quality_score
 from .quality_rules import judge_quality
+from .search import rank_documents
 from .sharding import read_shards, write_shards
 from .simhash import simhash_groups
 from .tokens import ids_crc32, read_token_files, write_token_files
+from .urls import UNWANTED_PAGES, judge_urls, site_rule
 
+#: Sites whose pages are always or never taken.
+SITE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 #: The id that closes each document in token files.
 END_OF_DOCUMENT = 2
 
@@ -111,3 +116,21 @@ def source_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lines of each document that repeat an earlier line of the corpus, but for two edits at most."""
     return repeated_lines(read_table(spark, tables_dir, "documents"), edits=2)
+
+
+def url_filter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page is taken, by its site, or else by signs of advertising and account pages in its URL."""
+    rules = [*(site_rule(site, verdict) for site, verdict in SITE_RULES.items()), *UNWANTED_PAGES]
+    judged = judge_urls(read_table(spark, tables_dir, "pages").select("page_id", "url"), rules)
+    site = F.when(F.col("judged.rule").isin(*SITE_RULES), F.col("judged.rule"))
+    return judged.select("page_id", "judged.host", "judged.path", site.alias("rule"), "judged.verdict", F.col("judged.rule").alias("decided_by"))
+
+
+def collocations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words attract each other most."""
+    return collocations(read_table(spark, tables_dir, "documents"), least=100, most=2000)
+
+
+def ranked_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that are closest to each benchmark item by their words."""
+    return rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), most=20)
