@@ -22,8 +22,8 @@ from .batches import batch_slices, bytes_and_ends
 
 LONGEST = 5
 # Bits of the set of frequent phrases that tasks hold. More phrases make it less selective, never wrong.
-SET_BITS = 1 << 27
-_SLICE_BYTES = 3_000_000
+SET_BITS = 1 << 26
+_SLICE_BYTES = 1_500_000
 _COUNTS = "lang string, phrase binary, n long"
 _SIGN, _BLANK = 1, 2
 # What each byte is: a sign that ends a piece, a blank, or part of a word.
@@ -37,7 +37,9 @@ _BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 
 def _powers(base: np.uint64, n: int) -> np.ndarray:
-    return np.cumprod(np.concatenate([[np.uint64(1)], np.full(n, base, np.uint64)]), dtype=np.uint64)
+    powers = np.full(n + 1, base, np.uint64)
+    powers[0] = 1
+    return np.cumprod(powers, out=powers)
 
 
 def _mixed(codes: np.ndarray) -> np.ndarray:
@@ -60,7 +62,10 @@ class Words:
         pieces = np.cumsum(np.concatenate([[0], kinds == _SIGN]) + first)[self.starts]
         self.text = np.searchsorted(ends, self.starts, "right") - 1
         # Codes of all beginnings of the data; the difference of two belongs to the bytes between.
-        sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE_CODES[self.data] * _powers(_STEP, len(data))[:-1], dtype=np.uint64)])
+        sums = _powers(_STEP, len(data))
+        sums[1:] = sums[:-1] * _BYTE_CODES[self.data]
+        sums[0] = 0
+        np.cumsum(sums, out=sums)
         self.codes = _mixed((sums[self.stops] - sums[self.starts]) * _powers(_BACK, len(data))[self.starts])
         n = len(self.starts)
         last = np.searchsorted(pieces, pieces, "right")
@@ -160,8 +165,8 @@ def _size(phrase: str) -> Column:
     return F.when(F.length(phrase) > 0, F.regexp_count(F.col(phrase).cast("string"), F.lit(" ")) + 1).otherwise(0)
 
 
-def _phrase_set(phrases: DataFrame):
-    """A broadcast bit set of phrases with fewer than LONGEST words; its size is fixed, whatever they are."""
+def _phrase_set(phrases: DataFrame) -> np.ndarray:
+    """A bit set of phrases with fewer than LONGEST words; its size is fixed, whatever they are."""
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, ends = bytes_and_ends(batch.column("phrase"))
@@ -173,12 +178,11 @@ def _phrase_set(phrases: DataFrame):
             at = (code >> np.uint64(64 - SET_BITS.bit_length() + 1)).astype(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(at >> 6), pa.array(np.int64(1) << (at & 63))], names=["slot", "bits"])
 
-    spark = phrases.sparkSession
     short = phrases.where(_size("phrase").between(1, LONGEST - 1)).select("lang", "phrase")
     rows = short.mapInArrow(places, "slot long, bits long").groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
     table = np.zeros(SET_BITS // 64, np.int64)
     table[rows.column("slot").to_numpy()] = rows.column("bits").to_numpy()
-    return spark.sparkContext.broadcast(table.view(np.uint8))
+    return table.view(np.uint8)
 
 
 def frequent_phrases(docs: DataFrame, least: int = 100, sample_share: float = 0.1, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -196,16 +200,15 @@ def frequent_phrases(docs: DataFrame, least: int = 100, sample_share: float = 0.
     # A lower bar in the sample lets few phrases slip through it.
     bar = max(2, int(0.4 * least * sample_share))
     proposed = _count(texts.sample(sample_share, 11), None, None, all_phrases=True).where(F.col("n") >= bar)
-    known, before = _phrase_set(materialize(proposed, spark, "proposed_phrases")), None
-    found, opened = None, True
-    while opened:
-        counted = materialize(_count(texts, known, before).where(F.col("n") >= least), spark, "frequent_phrases")
+    known = _phrase_set(materialize(proposed, spark, "proposed_phrases"))
+    shared, before, found = spark.sparkContext.broadcast(known), None, None
+    while True:
+        counted = materialize(_count(texts, shared, before).where(F.col("n") >= least), spark, "frequent_phrases")
         found = counted if found is None else found.unionByName(counted)
-        following = _phrase_set(found)
-        union = following.value | known.value
-        opened = bool((union != known.value).any())
-        if opened:
-            known, before = spark.sparkContext.broadcast(union), known
+        grown = known | _phrase_set(counted)
+        if (grown == known).all():
+            break
+        known, before, shared = grown, shared, spark.sparkContext.broadcast(grown)
     return found
 
 
