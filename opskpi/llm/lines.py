@@ -1,8 +1,8 @@
 """Removing lines that occur before, in the same words or with a few edits.
 
 Two lines within a few edits share at least one of the segments into which the shorter one
-is cut, near the same place. Lines that share a segment in this way are brought together, and
-their edit distance decides.
+is cut, near the same place. The lines that share a segment in this way are compared with each
+other, and only those within the allowed edits are linked.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from ..storage import materialize
 from .batches import batch_slices
 from .components import connected_components
 
-# Lines compared with each other in one group of rows; larger sets are dealt out in pairs of parts.
+# Lines compared with each other in one group of rows; the lines of more common segments are dealt out in pairs of parts.
 GROUP_LINES = 2000
 # Line hashes that a task remembers, so as not to send the same line again and again.
 _SEEN_LINES = 1_000_000
@@ -102,18 +102,20 @@ def _new_lines(batches: Iterator[pa.RecordBatch], least_chars: int) -> Iterator[
         yield found
 
 
-def _linked_to_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links each line with the first one that has the same key, among rows sorted by key and line."""
-    last_key, first = np.zeros(0, np.int64), np.zeros(0, np.int64)
+def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by key and line, the distinct ones whose key has more than one line."""
+    key, line, shared = np.zeros(0, np.int64), np.zeros(0, np.int64), False
     for batch in batches:
-        # The run that the last batch ended in may go on; its first line stands before it.
-        key = np.concatenate([last_key, batch.column("key").to_numpy()])
-        line = np.concatenate([first, batch.column("line").to_numpy()])
-        starts = np.concatenate([[True], key[1:] != key[:-1]])[: len(key)]
-        firsts = line[np.maximum.accumulate(np.where(starts, np.arange(len(key)), 0))]
-        last_key, first = key[-1:], firsts[-1:]
-        linked = line != firsts
-        yield pa.RecordBatch.from_arrays([pa.array(line[linked]), pa.array(firsts[linked])], names=["a", "b"])
+        # The last row waits for the next batch, which may go on with its key.
+        key, line = np.concatenate([key, batch.column("key").to_numpy()]), np.concatenate([line, batch.column("line").to_numpy()])
+        new = np.concatenate([[True], (key[1:] != key[:-1]) | (line[1:] != line[:-1])])[: len(key)]
+        key, line = key[new], line[new]
+        again = key[1:] == key[:-1]
+        taken = np.concatenate([[shared], again])[: len(key)] | np.concatenate([again, [False]])[: len(key)]
+        yield pa.RecordBatch.from_arrays([pa.array(key[:-1][taken[:-1]]), pa.array(line[:-1][taken[:-1]])], names=["key", "node"])
+        key, line, shared = key[-1:], line[-1:], bool(taken[-1:].any())
+    if shared:
+        yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(line)], names=["key", "node"])
 
 
 def _link_near(rows: list[tuple[int, str]], edits: int) -> list[tuple[int, int]]:
@@ -162,19 +164,21 @@ def near_lines(docs: DataFrame, edits: int, least_chars: int) -> DataFrame:
         columns = np.array(links, np.int64).reshape(-1, 2)
         yield pa.RecordBatch.from_arrays([pa.array(columns[:, 0]), pa.array(columns[:, 1])], names=["a", "b"])
 
-    shared = texts.mapInArrow(keys, "key long, line long").repartition("key").sortWithinPartitions("key", "line")
-    sets = materialize(connected_components(shared.mapInArrow(_linked_to_first, "a long, b long")), spark, "line_sets")
-    sizes = materialize(sets.groupBy("component").agg(F.count("*").alias("n")), spark, "set_sizes")
-    parts = F.ceil(F.col("n") / GROUP_LINES).cast("int")
-    sized = materialize(sets.join(sizes, "component").select("node", "component", parts.alias("parts")), spark, "sized_sets")
-    found = texts.mapInArrow(lines, "node long, line string").join(sized, "node")
-    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    by_key = texts.mapInArrow(keys, "key long, line long").repartition("key").sortWithinPartitions("key", "line")
+    shared = materialize(by_key.mapInArrow(_shared_keys, "key long, node long"), spark, "shared_segments")
+    # Few lines share a segment with another one; only their texts are dealt out.
+    wanted = materialize(shared.select("node").distinct(), spark, "lines_to_compare")
+    found = texts.mapInArrow(lines, "node long, line string").join(wanted, "node", "left_semi").groupBy("node").agg(F.first("line").alias("line"))
+    found = materialize(found, spark, "line_texts")
+    sizes = shared.groupBy("key").agg(F.ceil(F.count("*") / GROUP_LINES).cast("int").alias("parts")).where("parts > 1")
+    rows = shared.join(materialize(sizes, spark, "common_segments"), "key", "left").join(found, "node")
+    parts = F.coalesce("parts", F.lit(1))
     dealt = (
-        found.withColumn("part", part)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select("component", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "node", "line")
-        .repartition("component", "i", "j")
-        .sortWithinPartitions("component", "i", "j")
+        rows.withColumn("part", F.pmod(F.xxhash64("node"), parts).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .select("key", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "node", "line")
+        .repartition("key", "i", "j")
+        .sortWithinPartitions("key", "i", "j")
     )
     return connected_components(dealt.mapInArrow(compare, "a long, b long"))
 

@@ -262,3 +262,27 @@ def test_texts_in_other_languages_of_the_same_script_are_dropped(spark):
     docs = [(i, text, lang) for i, (text, lang) in enumerate([*known, ("kylpy huvittaa syksy talvi morgen", None)])]
     kept = keep_known_languages(spark, spark.createDataFrame(docs, "doc_id long, text string, lang string"), "")
     assert sorted(r.doc_id for r in kept.collect()) == list(range(20))
+
+
+@pytest.mark.parametrize("group_lines", [2000, 3])
+def test_repeated_lines_equal_those_of_comparing_all_pairs(spark, monkeypatch, group_lines):
+    monkeypatch.setattr("opskpi.llm.lines.GROUP_LINES", group_lines)
+    bases = ["".join(RNG.choice("ab ") for _ in range(n)).strip() + "é" for n in (22, 25, 25, 40)]
+
+    def changed(line):
+        for _ in range(RNG.randint(0, 3)):
+            at = RNG.randrange(len(line))
+            line = line[:at] + RNG.choice(["", "x", line[at] + "b"]) + line[at + 1 :]
+        return line
+
+    texts = ["\n".join(changed(RNG.choice(bases)) for _ in range(RNG.randint(1, 6))) for _ in range(60)]
+    lines = [(i, place, line) for i, text in enumerate(texts) for place, line in enumerate(text.split("\n"))]
+    group = list(range(len(lines)))
+    for a, b in itertools.combinations(range(len(lines)), 2):
+        x, y = lines[a][2], lines[b][2]
+        if x == y or min(len(x), len(y)) >= 20 and within_edits(x, y, 2):
+            old, new = sorted((group[a], group[b]))[::-1]
+            group = [new if g == old else g for g in group]
+    expected = {i: [place for n, (j, place, _) in enumerate(lines) if i == j and group[n] != n] for i in range(len(texts))}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    assert {r.doc_id: r.repeated for r in repeated_lines(docs).collect()} == expected
