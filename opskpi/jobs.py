@@ -21,7 +21,7 @@ from .operators.roster import default_agent, lookup_roster, unmapped_agents
 from .operators.thresholds import threshold_overlaps as _threshold_overlaps
 from .operators import readiness as _readiness
 from .operators import validation as _validation
-from .plans import alerts, analyst_tables, case_state, cleaning, enrichment, kpis, reviews
+from .plans import alerts, analyst_tables, case_state, cleaning, enrichment, kpis, resolution_times, reviews, site_day_table
 from .plans import daily_run as _run
 from .sources.manifests import parse_manifests
 from .streaming import ingest as streaming_ingest
@@ -599,3 +599,18 @@ def analyst_tables_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime
         _cleaned(spark, tables_dir, as_of, capped=True), _roster(spark, tables_dir), _raw(spark, tables_dir, "sla_thresholds"),
         folder or job_folder(spark, "analyst_tables"),
     )
+
+
+# Tables kept over time --------------------------------------------------------------------
+
+
+def incremental_site_days_job(spark: SparkSession, tables_dir: str, replay_dates: int = 28, folder: str | None = None) -> DataFrame:
+    """The daily site snapshot after a first load and the last ``replay_dates`` deliveries, one at a time."""
+    extract = _extract(spark, tables_dir)
+    cap, _ = cleaning.handle_cap(extract)
+    return site_day_table.replay_deliveries(extract, folder or job_folder(spark, "site_days"), cap, replay_dates)
+
+
+def resolution_survival_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Median and 90th percentile of the time to resolution per site and priority, open cases taken into account."""
+    return resolution_times.resolution_times(_extract(spark, tables_dir), as_of)

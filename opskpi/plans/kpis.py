@@ -21,7 +21,7 @@ from ..functions.rounding import (
     two_places_ties_even,
 )
 from ..functions.segments import case_complexity, status_band, trend_signal
-from ..operators.aggregates import flag_sum, flagged_count, safe_sum
+from ..operators.aggregates import WHOLE, flag_sum, flagged_count, safe_sum
 from ..operators.windows import (
     partition_total,
     previous_row_delta,
@@ -193,17 +193,18 @@ def backlog_risk(enriched: DataFrame) -> DataFrame:
 def productivity_rank(enriched: DataFrame) -> DataFrame:
     """Agent-day productivity ranked by handled cases within day, site and team."""
     keys = ["report_date", "site_code", "team", "tenure_segment", "agent_id"]
-    handle = F.col("handle_seconds_capped").cast("long")
+    handle = F.col("handle_seconds_capped").cast(WHOLE)
     agg = _report_date(enriched).groupBy(*keys).agg(
         F.count("*").alias("handled_cases"),
-        F.avg(handle.cast("decimal(24,0)")).alias("__handle_avg"),
+        F.sum(handle).alias("__handle_sum"),
+        F.count(handle).alias("__handle_n"),
         flagged_count(F.col("sla_breached")).alias("__breached"),
     )
     ranked = agg.withColumn("handled_rank_in_team_site", dense_rank_desc("handled_cases", ["report_date", "site_code", "team"]))
     return ranked.select(
         *keys,
         "handled_cases",
-        F.round("__handle_avg", 2).cast("double").alias("avg_handle_sec"),
+        from_hundredths(div_half_away(F.col("__handle_sum") * 100, F.col("__handle_n"))).alias("avg_handle_sec"),
         pct_half_away(F.col("__breached"), F.col("handled_cases")).alias("sla_breach_pct"),
         "handled_rank_in_team_site",
     )

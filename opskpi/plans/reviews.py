@@ -32,7 +32,7 @@ def delivery_date(source_file: Column) -> Column:
     return F.when(F.year(day) >= 1, day)
 
 
-def _seconds(ts: Column) -> Column:
+def seconds_since_1970(ts: Column) -> Column:
     """Whole seconds since 1970 of a time without a zone."""
     days = F.datediff(ts, F.lit("1970-01-01").cast("date")).cast("long")
     return days * DAY_SECONDS + _second_of_day(ts)
@@ -254,7 +254,7 @@ def repeat_contacts(extract: DataFrame, days: int = 7) -> DataFrame:
     created = parse_mixed_timestamp(F.col("created_at"))
     width = max(1, days * DAY_SECONDS)
     cases = latest.where(~is_blank(F.col("customer_id")) & created.isNotNull()).select(
-        "customer_id", "ingest_seq", "site_code", default_if_blank(F.col("issue_type"), UNKNOWN).alias("issue_type"), _seconds(created).alias("at")
+        "customer_id", "ingest_seq", "site_code", default_if_blank(F.col("issue_type"), UNKNOWN).alias("issue_type"), seconds_since_1970(created).alias("at")
     )
     cases = materialize(cases.withColumn("span", F.floor(F.col("at") / width)), extract.sparkSession, "customer_cases")
     next_spans = cases.groupBy("customer_id", "span").agg(F.min("at").alias("at")).withColumn("span", F.col("span") - 1)
