@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ..storage import materialize
 from .batches import batch_slices
 from .components import connected_components
+from .phrases import SET_BITS, in_bit_set
 
 # Lines compared with each other in one group of rows; the lines of more common segments are dealt out in pairs of parts.
 GROUP_LINES = 2000
@@ -140,6 +141,16 @@ def _link_near(rows: list[tuple[int, str]], edits: int) -> list[tuple[int, int]]
     return [(a, b) for a, b in links if a != b]
 
 
+def _bit_set(nodes: DataFrame) -> np.ndarray:
+    """A bit set of hashes for :func:`in_bit_set`; its size is fixed, and a few other hashes seem to be in it."""
+    place = F.shiftrightunsigned("node", 65 - SET_BITS.bit_length())
+    slots = nodes.select(place.alias("place")).selectExpr("place div 64 slot", "shiftleft(1L, int(place % 64)) bits")
+    rows = slots.groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
+    table = np.zeros(SET_BITS // 64, np.int64)
+    table[rows.column("slot").to_numpy()] = rows.column("bits").to_numpy()
+    return table.view(np.uint8)
+
+
 def near_lines(docs: DataFrame, edits: int, least_chars: int) -> DataFrame:
     """``node`` and ``component`` for lines, as hashes, that have others within ``edits`` edits."""
     spark = docs.sparkSession
@@ -153,8 +164,10 @@ def near_lines(docs: DataFrame, edits: int, least_chars: int) -> DataFrame:
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in _new_lines(batches, least_chars):
-            ids = np.array([f[0] for f in found], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array([f[1] for f in found], pa.string())], names=["node", "line"])
+            ids = np.array([f[0] for f in found], np.uint64)
+            wanted = in_bit_set(to_compare.value, ids)
+            found_lines = pa.array([f[1] for f in found], pa.string()).filter(pa.array(wanted))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[wanted].view(np.int64)), found_lines], names=["node", "line"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
@@ -167,8 +180,8 @@ def near_lines(docs: DataFrame, edits: int, least_chars: int) -> DataFrame:
     by_key = texts.mapInArrow(keys, "key long, line long").repartition("key").sortWithinPartitions("key", "line")
     shared = materialize(by_key.mapInArrow(_shared_keys, "key long, node long"), spark, "shared_segments")
     # Few lines share a segment with another one; only their texts are dealt out.
-    wanted = materialize(shared.select("node").distinct(), spark, "lines_to_compare")
-    found = texts.mapInArrow(lines, "node long, line string").join(wanted, "node", "left_semi").groupBy("node").agg(F.first("line").alias("line"))
+    to_compare = spark.sparkContext.broadcast(_bit_set(shared.select("node")))
+    found = texts.mapInArrow(lines, "node long, line string").groupBy("node").agg(F.first("line").alias("line"))
     found = materialize(found, spark, "line_texts")
     sizes = shared.groupBy("key").agg(F.ceil(F.count("*") / GROUP_LINES).cast("int").alias("parts")).where("parts > 1")
     rows = shared.join(materialize(sizes, spark, "common_segments"), "key", "left").join(found, "node")

@@ -98,7 +98,8 @@ def _seed(lang: str) -> np.uint64:
     return np.uint64(xxh64_intdigest(lang.encode("utf-8", "replace")))
 
 
-def _in_set(bits: np.ndarray | None, codes: np.ndarray) -> np.ndarray:
+def in_bit_set(bits: np.ndarray | None, codes: np.ndarray) -> np.ndarray:
+    """Which codes have their highest bits marked in a set of SET_BITS bits."""
     if bits is None:
         return np.zeros(len(codes), bool)
     place = codes >> np.uint64(64 - SET_BITS.bit_length() + 1)
@@ -146,9 +147,9 @@ def _count(texts: DataFrame, known: object | None, before: object | None, all_ph
                 if size > 1 and not all_phrases:
                     # The end's code starts from its own first word.
                     start, end = codes[size - 2][at], codes[size - 2][at + 1]
-                    wanted = _in_set(now, start) & _in_set(now, end)
+                    wanted = in_bit_set(now, start) & in_bit_set(now, end)
                     if then is not None:
-                        wanted &= ~(_in_set(then, start) & _in_set(then, end))
+                        wanted &= ~(in_bit_set(then, start) & in_bit_set(then, end))
                     at = at[wanted]
                 elif then is not None:
                     continue
