@@ -215,6 +215,11 @@ def productivity_rank_job(spark: SparkSession, tables_dir: str, as_of: dt.dateti
     return kpis.productivity_rank(_enriched(spark, tables_dir, as_of, capped=True))
 
 
+def case_mix_productivity_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Each agent's handle time against that of the site's cases of the same kind."""
+    return kpis.case_mix_productivity(_cleaned(spark, tables_dir, as_of, capped=True))
+
+
 def complexity_mix_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Daily share of complex, medium and simple cases per site."""
     return kpis.complexity_mix(_enriched(spark, tables_dir, as_of))

@@ -20,7 +20,7 @@ from ..functions.rounding import (
     pct_hundredths,
     two_places_ties_even,
 )
-from ..functions.segments import case_complexity, status_band, trend_signal
+from ..functions.segments import case_complexity, channel_segment, priority_segment, status_band, trend_signal
 from ..operators.aggregates import WHOLE, flag_sum, flagged_count, safe_sum
 from ..operators.windows import (
     partition_total,
@@ -28,7 +28,7 @@ from ..operators.windows import (
     trailing_rows_mean_hundredths,
     dense_rank_desc,
 )
-from ..settings import BACKLOG_BAD_PCT, BACKLOG_WARN_PCT, SLA_BAD_PCT, SLA_WARN_PCT
+from ..settings import BACKLOG_BAD_PCT, BACKLOG_WARN_PCT, SLA_BAD_PCT, SLA_WARN_PCT, UNASSIGNED_AGENT
 
 SNAPSHOT_KEYS = ("created_date", "site_code")
 AGENT_DAY_KEYS = ("created_date", "agent_id", "team", "manager")
@@ -227,3 +227,31 @@ def complexity_mix(enriched: DataFrame) -> DataFrame:
         pct_half_away(F.col("case_count"), total).alias("pct_of_site_day"),
     )
 
+
+def case_mix_productivity(cleaned: DataFrame) -> DataFrame:
+    """Each agent's handle time against what the site's cases of the same kind take on average.
+
+    Cases are of one kind if they share site, channel segment and complexity. ``handle_index`` is 100
+    for an agent who needs the average time for each of their cases, however hard these are, and
+    lower for a faster one. Agents are ranked within site and team by the index to six places;
+    cases without an agent count for the averages only. Means come from rows summed per agent and
+    kind, so cases are never joined.
+    """
+    kind = ["site_code", "channel_segment", "case_complexity"]
+    segments = cleaned.where("handle_seconds_capped is not null").withColumns(
+        {
+            "channel_segment": channel_segment(F.col("channel")),
+            "case_complexity": case_complexity(F.col("issue_type"), priority_segment(F.col("priority"))),
+        }
+    )
+    summed = segments.groupBy(*kind, "agent_id", "team").agg(F.count("*").alias("n"), F.sum(F.col("handle_seconds_capped").cast(WHOLE)).alias("seconds"))
+    alike = Window.partitionBy(*kind)
+    expected = F.col("n") * F.sum("seconds").over(alike).cast("double") / F.sum("n").over(alike)
+    agents = summed.withColumn("expected", expected).where(F.col("agent_id") != UNASSIGNED_AGENT).groupBy("site_code", "agent_id", "team").agg(
+        F.sum("n").alias("handled_cases"), F.sum("seconds").cast("long").alias("actual_seconds"), F.sum("expected").alias("expected_seconds")
+    )
+    index = F.when(F.col("expected_seconds") > 0, F.lit(100) * F.col("actual_seconds") / F.col("expected_seconds"))
+    peers = Window.partitionBy("site_code", "team", F.col("handle_index").isNull()).orderBy(F.round("handle_index", 6))
+    return agents.withColumn("handle_index", index).withColumn(
+        "index_rank", F.when(F.col("handle_index").isNotNull(), F.dense_rank().over(peers)).cast("long")
+    )

@@ -1,4 +1,4 @@
-"""Control totals, dated rosters, incremental days and resolution times against plain Python."""
+"""Control totals, dated rosters, incremental days, resolution times and case mix against plain Python."""
 
 from __future__ import annotations
 
@@ -111,3 +111,21 @@ def test_means_are_rounded_once(spark):
         "bigint(id < 51) handle_seconds_capped", "0 sla_breached",
     )
     assert productivity_rank(cases).first().avg_handle_sec == 0.5
+
+
+def test_agents_are_measured_by_their_mix_of_cases(spark, tables):
+    kinds, agents = defaultdict(list), defaultdict(list)
+    for r in jobs.clean_cases_job(spark, tables).where("handle_seconds_capped is not null").collect():
+        hard = r.issue_type in ("payment", "account") or r.priority == "P1"
+        complexity = 2 if hard else int(r.issue_type in ("refund", "delivery_delay"))
+        kind = r.site_code, {"chat": 1, "phone": 1, "email": 2}.get(r.channel, 3), complexity
+        kinds[kind].append(r.handle_seconds_capped)
+        agents[r.site_code, r.agent_id, r.team].append((kind, r.handle_seconds_capped))
+    rows = {(r.site_code, r.agent_id, r.team): r for r in jobs.case_mix_productivity_job(spark, tables).collect()}
+    assert rows.keys() == {a for a in agents if a[1] != "A999"}
+    for key, row in rows.items():
+        expected = sum(sum(kinds[kind]) / len(kinds[kind]) for kind, _ in agents[key])
+        assert (row.handled_cases, row.actual_seconds) == (len(agents[key]), sum(s for _, s in agents[key]))
+        assert row.expected_seconds == pytest.approx(expected)
+        better = {round(r.handle_index, 6) for k, r in rows.items() if (k[0], k[2]) == (key[0], key[2]) and r.handle_index is not None}
+        assert row.index_rank == (None if row.handle_index is None else 1 + sum(i < round(row.handle_index, 6) for i in better))
