@@ -225,8 +225,8 @@ def repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 20, id_co
 
 def without_lines(docs: DataFrame, repeated: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the lines that :func:`repeated_lines` found; other columns stay as they are."""
-    found = repeated.where(F.size("repeated") > 0).select(F.col("doc_id").alias("repeated_id"), "repeated")
-    joined = docs.join(found, docs[id_col] == found.repeated_id, "left")
-    kept = F.filter(F.split(docs[text_col], "\n", -1), lambda line, i: ~F.array_contains("repeated", i))
-    text = F.when(F.col("repeated").isNull(), docs[text_col]).otherwise(F.array_join(kept, "\n"))
+    found = repeated.where(F.size("repeated") > 0).select(F.col("doc_id").alias("__repeated_id"), F.col("repeated").alias("__repeated"))
+    joined = docs.join(found, docs[id_col] == found["__repeated_id"], "left")
+    kept = F.filter(F.split(docs[text_col], "\n", -1), lambda line, i: ~F.array_contains("__repeated", i))
+    text = F.when(F.col("__repeated").isNull(), docs[text_col]).otherwise(F.array_join(kept, "\n"))
     return joined.select(*(text.alias(c) if c == text_col else docs[c] for c in docs.columns))

@@ -164,6 +164,8 @@ def test_repeated_lines_go_and_first_ones_stay(spark, empty, monkeypatch):
     found = repeated_lines(docs)
     assert {r.doc_id: r.repeated for r in found.collect()} == expected
     assert {r.doc_id: r.text for r in without_lines(docs, found).collect()}[1] == "own words of the second text"
+    named_alike = without_lines(docs.withColumn("repeated", F.lit("x")), found).where("doc_id = 1").first()
+    assert (named_alike.text, named_alike.repeated) == ("own words of the second text", "x")
     monkeypatch.setattr("opskpi.llm.lines.GROUP_LINES", 1)
     assert {r.doc_id: r.repeated for r in repeated_lines(docs).collect()} == expected
     assert repeated_lines(empty).count() == 0
