@@ -12,7 +12,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..storage import materialize
@@ -86,6 +86,13 @@ def _deal_slots(batches: Iterator[pa.RecordBatch], shards: int, seed: int) -> It
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["number", "block", "shard", "place", "turn"])
 
 
+def _copy_number(docs: DataFrame, id_col: str, source_col: str, text_col: str) -> Column:
+    """Tells rows with the same id apart, from 0; equal rows may change places."""
+    source = docs[source_col]
+    same_id = Window.partitionBy(docs[id_col]).orderBy(source.isNull(), source, F.xxhash64(docs[text_col].cast("string")))
+    return F.row_number().over(same_id) - 1
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Sequence[float] = (3, 1, 2),
@@ -103,24 +110,31 @@ def mix_sources(
     The first table has doc_id, size (words), source_size, target (both of the source), and
     number and start, which tell the document's source and place in its stream. The second
     has a row for each piece of a document in a block that the mix takes: number, start,
-    doc_id, first_word and n_words (of the document), shard, place (blocks of a shard stand
-    in this order), block and turn (0 where the block is taken for the first time).
+    doc_id, copy (tells rows with the same id apart), first_word and n_words (of the document),
+    shard, place (blocks of a shard stand in this order), block and turn (0 where the block is
+    taken for the first time).
 
     Sources are numbered by code point, null last, and weigh ``weights`` in turn; see
     :func:`source_targets`. No word is taken more than ``most_repeats`` times, and a source's
     words come within about half a block of its target. The same rows give the same mix.
-    Texts without words take no part. The last block of a source may be shorter.
+    Texts without words take no part. The last block of a source may be shorter. Each row is
+    a document of its own, also if its id or all of it occurs again.
     """
     spark = docs.sparkSession
-    rows = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[source_col].alias("source"), count_words(docs[text_col]).alias("size"))
-    placed = running_totals(rows, [F.col("source").isNull(), F.col("source"), F.col("doc_id"), F.col("size")], "size")
+    rows = docs.select(
+        docs[id_col].cast("long").alias("doc_id"),
+        docs[source_col].alias("source"),
+        count_words(docs[text_col]).alias("size"),
+        _copy_number(docs, id_col, source_col, text_col).alias("copy"),
+    )
+    placed = running_totals(rows, [F.col("source").isNull(), F.col("source"), F.col("doc_id"), F.col("copy")], "size")
     sums = placed.groupBy("source").agg(F.sum("size").alias("source_size"), F.min("before").alias("source_start"))
     numbered = running_totals(sums.withColumn("one", F.lit(1)), [F.col("source").isNull(), F.col("source")], "one")
     sources = numbered.withColumnRenamed("before", "number").drop("one")
     sources = materialize(source_targets(sources, weights, total_share, most_repeats), spark, "sources")
 
     joined = placed.join(sources, placed.source.eqNullSafe(sources.source))
-    shares = joined.select("doc_id", "size", "source_size", "target", "number", (F.col("before") - F.col("source_start")).alias("start"))
+    shares = joined.select("doc_id", "copy", "size", "source_size", "target", "number", (F.col("before") - F.col("source_start")).alias("start"))
     shares = materialize(shares, spark, "shares")
 
     n_blocks = F.ceil(F.col("source_size") / block_words)
@@ -137,13 +151,14 @@ def mix_sources(
 
     end = F.col("start") + F.col("size")
     cut = shares.where("size > 0").select(
-        "number", "start", "doc_id", end.alias("end"), F.explode(F.sequence(F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words))).alias("block")
+        "number", "start", "doc_id", "copy", end.alias("end"), F.explode(F.sequence(F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words))).alias("block")
     )
     first = F.greatest(F.col("start"), F.col("block") * block_words)
     pieces = cut.select(
         "number",
         "start",
         "doc_id",
+        "copy",
         "block",
         (first - F.col("start")).alias("first_word"),
         (F.least(F.col("end"), (F.col("block") + 1) * block_words) - first).alias("n_words"),
@@ -159,11 +174,14 @@ def taken_words(shares: DataFrame, mix: DataFrame) -> DataFrame:
     return joined.withColumn("taken", F.when(F.col("size") > 0, F.coalesce("n", F.lit(0))).otherwise(0).cast("long")).drop("n")
 
 
-def mixed_documents(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def mixed_documents(
+    docs: DataFrame, mix: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source"
+) -> DataFrame:
     """``docs`` as the mix takes them: a row for each turn in which blocks with a document's words are taken.
 
     The text is cut to these words, with a line break where words between them are missing.
-    Other columns stay as they are. Documents that the mix doesn't take are left out.
+    Other columns stay as they are. Documents that the mix doesn't take, and those without an
+    id, are left out. ``docs`` must be the rows from which the mix was made.
     """
     import re
 
@@ -185,8 +203,13 @@ def mixed_documents(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id", tex
             out.append(kept.decode("utf-8", "replace"))
         return pa.array(out, pa.string())
 
-    taken = mix.groupBy(F.col("doc_id").alias("taken_id"), "turn").agg(F.collect_list(F.struct("first_word", "n_words")).alias("taken_pieces"))
-    taken = materialize(taken.drop("turn"), docs.sparkSession, "taken_pieces")
-    joined = docs.join(taken, docs[id_col] == taken.taken_id)
-    texts = {text_col: cut(docs[text_col].cast("binary"), F.col("taken_pieces"))}
-    return joined.select(*(texts[c].alias(c) if c in texts else docs[c] for c in docs.columns))
+    # One row for each id, with the pieces of all its copies and turns, so that the join needs the id only.
+    turns = mix.groupBy("doc_id", "copy", "turn").agg(F.collect_list(F.struct("first_word", "n_words")).alias("pieces"))
+    taken = turns.groupBy(F.col("doc_id").alias("__taken_id")).agg(F.collect_list(F.struct("copy", "pieces")).alias("__turns"))
+    taken = materialize(taken, docs.sparkSession, "taken_pieces")
+    numbered = docs.withColumn("__copy", _copy_number(docs, id_col, source_col, text_col))
+    joined = numbered.join(taken, numbered[id_col] == taken["__taken_id"])
+    own = F.filter("__turns", lambda t: t["copy"] == F.col("__copy"))
+    rows = joined.select(*docs.columns, F.explode(own).alias("__turn"))
+    texts = {text_col: cut(rows[text_col].cast("binary"), F.col("__turn.pieces"))}
+    return rows.select(*(texts[c].alias(c) if c in texts else rows[c] for c in docs.columns))

@@ -26,6 +26,8 @@ _CANDIDATE = rf"(?<!{_KEY})(?:((?:{_NAME}){{1,3}})({_VALUE}{_PADDING})|({_KEY}{{
 _SECRET_WORDS = "(?i)(key|secret|token|passw|pwd|auth|credential|bearer)"
 _OTHER_WORDS = "(?i)(example|sample|dummy|hash|sha|md5|uuid|commit|checksum|digest)"
 _START, _END = "\x01", "\x02"
+# Of shorter credentials nothing is shown, and no hash that could be tried out.
+_SHOWN_FROM = 16
 FEATURES = ("length", "digits", "capitals", "digit_changes", "case_changes", "known_words", "path", "secret_word", "other_word", "assigned")
 
 
@@ -87,7 +89,8 @@ def scan_secrets(
     ``findings`` are candidates like those of :func:`find_candidates` with a 0/1 ``label``,
     from earlier reviews; a bounded table. Unless it has both labels, nothing can be learned
     from it, and no candidate is dropped. Returns doc_id, place, length, a masked form, the SHA-256
-    of the credential and its probability; the credential itself isn't passed on.
+    of the credential and its probability; the credential itself isn't passed on. Of one with
+    fewer than 16 characters, the masked form shows nothing and the SHA-256 is null.
     """
     seen = with_features(findings.where("label in (0, 1)"), words).select(*FEATURES, F.col("label").cast("double"))
     seen = materialize(seen, docs.sparkSession, "findings")
@@ -99,11 +102,12 @@ def scan_secrets(
         scored = forest.transform(vectors.transform(candidates)).withColumn("score", vector_to_array("probability")[1])
     else:
         scored = candidates.withColumn("score", F.lit(1.0))
+    long = F.length("candidate") >= _SHOWN_FROM
     return scored.where(F.col("score") >= least).select(
         "doc_id",
         "place",
         F.length("candidate").alias("length"),
-        F.concat(F.left("candidate", F.lit(4)), F.lit("...")).alias("masked"),
-        F.sha2(F.col("candidate").cast("binary"), 256).alias("sha256"),
+        F.concat(F.when(long, F.left("candidate", F.lit(4))).otherwise(""), F.lit("...")).alias("masked"),
+        F.when(long, F.sha2(F.col("candidate").cast("binary"), 256)).alias("sha256"),
         "score",
     )

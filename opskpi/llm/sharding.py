@@ -78,17 +78,18 @@ def write_shards(docs: DataFrame, path: str, columns: list[str], shards: int, id
     Shards differ by one row at most, as long as ids are unique (rows that share an id and
     range stay in one shard). Within a shard, files follow each other along the curve. The
     files also have ``curve_index`` and ``row_order``; columns of these names, or named
-    shard, are replaced. Nulls stand in the first range of their column.
+    shard, are replaced. Nulls stand in the first range of their column. A table without rows
+    gives one shard with an empty file.
     """
     spark = docs.sparkSession
     docs = docs.drop("shard", "curve_index", "row_order")
     cells = np.stack(np.unravel_index(np.arange(1 << BITS * len(columns)), [1 << BITS] * len(columns)), axis=1)
-    curve = pd.DataFrame({"cell": np.arange(len(cells)), "curve_index": hilbert_index(cells, BITS)})
+    curve = pd.DataFrame({"__cell": np.arange(len(cells)), "curve_index": hilbert_index(cells, BITS)})
     cell = F.lit(0)
     for part in _ranges(docs, columns):
         cell = cell * (1 << BITS) + part
     # The table has a row for each cell of the grid, whatever the number of documents.
-    placed = docs.withColumn("cell", cell.cast("long")).join(F.broadcast(spark.createDataFrame(curve)), "cell").drop("cell")
+    placed = docs.withColumn("__cell", cell.cast("long")).join(F.broadcast(spark.createDataFrame(curve)), "__cell").drop("__cell")
 
     order = [F.col("curve_index"), F.col(id_col)]
     keys = running_totals(placed.select("curve_index", id_col, F.lit(1).alias("one")), order, "one")
@@ -100,22 +101,25 @@ def write_shards(docs: DataFrame, path: str, columns: list[str], shards: int, id
         if start[id_col] is not None:
             beyond = beyond | (F.col("curve_index") == start.curve_index) & F.coalesce(F.col(id_col) >= start[id_col], F.lit(False))
         shard = F.when(beyond, i + 1).otherwise(shard)
-    (
+    ordered = (
         placed.withColumn("shard", shard)
         .repartitionByRange("shard", *order)
         .sortWithinPartitions("shard", *order)
         .withColumn("row_order", F.monotonically_increasing_id())
-        .write.partitionBy("shard")
-        .parquet(path)
     )
+    if n:
+        ordered.write.partitionBy("shard").parquet(path)
+    else:
+        # A partitioned write of no rows leaves no file, and readers need one for the columns.
+        ordered.drop("shard").write.parquet(f"{path}/shard=0")
 
 
 def read_shards(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of all shards with ``slot``, their place within the shard from 0."""
-    files = spark.read.parquet(path).withColumn("run", F.shiftright("row_order", 33))
+    """The rows of all shards with ``slot``, their place within the shard from 0; a column of that name is replaced."""
+    files = spark.read.parquet(path).withColumn("__run", F.shiftright("row_order", 33))
     # One row for each file: its first row, and how many rows of the shard come before it.
-    runs = files.groupBy("shard", "run").agg(F.min("row_order").alias("first"), F.count("*").alias("n"))
-    earlier = Window.partitionBy("shard").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.withColumn("offset", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n")
-    slot = F.col("row_order") - F.col("first") + F.col("offset")
-    return files.join(F.broadcast(runs), ["shard", "run"]).withColumn("slot", slot).drop("run", "first", "offset", "row_order")
+    runs = files.groupBy("shard", "__run").agg(F.min("row_order").alias("__first"), F.count("*").alias("__n"))
+    earlier = Window.partitionBy("shard").orderBy("__run").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("__offset", F.coalesce(F.sum("__n").over(earlier), F.lit(0))).drop("__n")
+    slot = F.col("row_order") - F.col("__first") + F.col("__offset")
+    return files.join(F.broadcast(runs), ["shard", "__run"]).withColumn("slot", slot).drop("__run", "__first", "__offset", "row_order")

@@ -184,6 +184,15 @@ def test_shards_are_even_and_the_curve_has_no_jumps(spark, docs, empty, tmp_path
     sizes = Counter(r.shard for r in rows)
     assert sorted(r.doc_id for r in rows) == list(range(len(TEXTS))) and max(sizes.values()) - min(sizes.values()) <= 1
     assert {(r.shard, r.slot) for r in rows} == {(s, i) for s, n in sizes.items() for i in range(n)}
+    write_shards(empty, f"{tmp_path}/none", ["source", "lang", "n_chars"], 4)
+    assert read_shards(spark, f"{tmp_path}/none").select("shard", "slot", *empty.columns).count() == 0
+
+
+def test_shards_keep_columns_of_any_name(spark, docs, tmp_path):
+    extra = {name: F.concat(F.lit(name), F.col("doc_id")) for name in ("first", "offset", "run", "cell", "n", "part")}
+    write_shards(docs.withColumns(extra), f"{tmp_path}/s", ["source", "n_chars"], 3)
+    rows = read_shards(spark, f"{tmp_path}/s").collect()
+    assert len(rows) == len(TEXTS) and all(r[name] == f"{name}{r.doc_id}" for r in rows for name in extra)
 
 
 def test_the_mix_meets_its_targets(spark, docs, empty):
@@ -198,6 +207,25 @@ def test_the_mix_meets_its_targets(spark, docs, empty):
     mixed = mixed_documents(docs, mix).collect()
     assert sum(len(plain_words(r.text)) for r in mixed) == sum(r.taken for r in rows)
     assert mix_sources(empty)[1].count() == 0
+    assert mixed_documents(empty, mix_sources(empty)[1]).count() == 0
+
+
+def test_rows_with_the_same_id_are_mixed_one_by_one(spark):
+    text = lambda word, n: " ".join(f"{word}{i}" for i in range(n))
+    rows = [(1, text("a", 24), "s"), (1, text("a", 24), "s"), (1, text("b", 40), "s"), (1, text("c", 8), None), (1, None, "s"), (2, text("d", 30), "t")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    shares, mix = mix_sources(docs, block_words=8)
+    taken = taken_words(shares, mix).collect()
+    assert sorted(r["size"] for r in taken) == [0, 8, 24, 24, 30, 40]
+    words = Counter(w for r in mixed_documents(docs, mix).collect() for w in r.text.split())
+    assert words.total() == sum(r.taken for r in taken)
+    expected = Counter()
+    for r in taken:
+        expected["abcd"[[24, 40, 8, 30].index(r["size"])] if r["size"] else ""] += r.taken
+    by_text = Counter()
+    for word, n in words.items():
+        by_text[word[0]] += n
+    assert +expected == by_text
 
 
 def test_languages_are_told_apart(spark, empty):
@@ -232,6 +260,9 @@ def test_secrets_are_told_from_long_words(spark):
     assert sorted(r.doc_id for r in found.collect()) == list(range(1, 80, 2))
     assert scan_secrets(docs, findings.limit(0), []).count() == 80
     assert scan_secrets(docs, findings.where("label = 0"), []).count() == 80
+    short = spark.createDataFrame([(1, "password=hunter2")], "doc_id long, text string")
+    row = scan_secrets(short, findings.limit(0), []).first()
+    assert (row.length, row.masked, row.sha256) == (7, "...", None)
 
 
 def test_assigned_values_are_candidates(spark):
