@@ -21,7 +21,7 @@ from .operators.roster import default_agent, lookup_roster, unmapped_agents
 from .operators.thresholds import threshold_overlaps as _threshold_overlaps
 from .operators import readiness as _readiness
 from .operators import validation as _validation
-from .plans import alerts, analyst_tables, case_state, cleaning, enrichment, kpis, resolution_times, reviews, site_day_table
+from .plans import alerts, analyst_tables, case_state, cleaning, enrichment, kpis, resolution_times, reviews, rolling_cap, signal_checks, site_day_table
 from .plans import daily_run as _run
 from .sources.manifests import parse_manifests
 from .streaming import ingest as streaming_ingest
@@ -606,6 +606,17 @@ def analyst_tables_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime
     )
 
 
+def signal_cutoff_curve_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Precision and recall of each status signal at every possible cut-off."""
+    enriched = _staged_enriched(spark, tables_dir, as_of)
+    return signal_checks.signal_cutoffs(kpis.sla_breach_kpi(enriched), kpis.backlog_risk(enriched), kpis.first_response_trend(enriched))
+
+
+def response_shift_watch_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Lasting shifts in first-response time against each weekday's own level."""
+    return signal_checks.response_shifts(kpis.first_response_trend(_enriched(spark, tables_dir, as_of)))
+
+
 # Tables kept over time --------------------------------------------------------------------
 
 
@@ -619,3 +630,9 @@ def incremental_site_days_job(spark: SparkSession, tables_dir: str, replay_dates
 def resolution_survival_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Median and 90th percentile of the time to resolution per site and priority, open cases taken into account."""
     return resolution_times.resolution_times(_extract(spark, tables_dir), as_of)
+
+
+def rolling_handle_cap_job(spark: SparkSession, tables_dir: str, days: int = 28, folder: str | None = None) -> DataFrame:
+    """The outlier cap of the last ``days`` days at each delivery day, from one stored summary a day."""
+    summaries = materialize(rolling_cap.day_summaries(_extract(spark, tables_dir)), spark, "handle_time_summaries", folder)
+    return rolling_cap.rolling_caps(summaries, days)
