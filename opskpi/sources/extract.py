@@ -47,13 +47,25 @@ def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("mergeSchema", True).parquet(path)
 
 
-def _read_headed_csv(spark: SparkSession, source, multiline: bool) -> DataFrame:
+def read_headed_csv(spark: SparkSession, source, multiline: bool, malformed: str | None = None) -> DataFrame:
     """Header CSV files, each bound by its own header; columns that a file lacks are NULL in its rows.
 
     Files in all folders below ``source`` count. Those with the same header are read
-    together. The driver sees one header line a file.
+    together. The driver sees one header line a file. With ``malformed``, a column of that name
+    holds the whole text of each line whose number of cells isn't its header's, else NULL, and
+    ``header_cells`` that number.
     """
     options = {"header": True, "escape": '"', "inferSchema": False, "multiLine": multiline}
+    if malformed:
+        # Only a reader that takes all columns notices missing and surplus cells.
+        options |= {"columnNameOfCorruptRecord": malformed, "columnPruning": False}
+
+    def lines_of(header: str, files: list[str]) -> DataFrame:
+        schema = _text_columns(header)
+        whole = StructType([*schema, StructField(malformed, StringType())]) if malformed else schema
+        found = with_position(spark.read.schema(whole).options(**options).csv(sorted(map(_literal_path, files))))
+        return found.withColumn("header_cells", F.lit(len(schema))) if malformed else found
+
     lines = spark.read.option("recursiveFileLookup", True).text(source).select(
         "value",
         F.col("_metadata.file_path").alias("file"),
@@ -62,10 +74,7 @@ def _read_headed_csv(spark: SparkSession, source, multiline: bool) -> DataFrame:
     )
     headers = lines.where("block = 0 and value != ''").groupBy("file").agg(F.min_by("value", "line").alias("header"))
     groups = headers.groupBy("header").agg(F.collect_list("file").alias("files")).orderBy("header").collect()
-    read = [
-        with_position(spark.read.schema(_text_columns(g.header)).options(**options).csv(sorted(map(_literal_path, g.files))))
-        for g in groups
-    ]
+    read = [lines_of(g.header, g.files) for g in groups]
     if not read:
         return spark.read.options(**options).csv(source)
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), read)
@@ -141,7 +150,7 @@ def _load(spark: SparkSession, source, fmt: str, seq_column: str, multiline: boo
         return source
     if fmt == "csv":
         # Quoted cells with embedded newlines need multiLine, which makes each file one task.
-        df = _read_headed_csv(spark, source, multiline)
+        df = read_headed_csv(spark, source, multiline)
         if seq_column not in df.columns:
             df = with_arrival_order(df, seq_column)
         return df.drop(*_POSITION)
