@@ -163,13 +163,14 @@ def mix_sources(
         (first - F.col("start")).alias("first_word"),
         (F.least(F.col("end"), (F.col("block") + 1) * block_words) - first).alias("n_words"),
     )
-    return shares, pieces.join(slots, ["number", "block"])
+    # Here and below, stored tables look small enough to broadcast, as they compress well, but grow with the corpus.
+    return shares, pieces.hint("merge").join(slots, ["number", "block"])
 
 
 def taken_words(shares: DataFrame, mix: DataFrame) -> DataFrame:
     """``shares`` with ``taken``: the words that the mix takes of each document, repeats counted."""
     taken = mix.groupBy("number", "start").agg(F.sum("n_words").alias("n"))
-    joined = shares.join(taken, ["number", "start"], "left")
+    joined = shares.hint("merge").join(taken, ["number", "start"], "left")
     # A text without words has the same start as the next one.
     return joined.withColumn("taken", F.when(F.col("size") > 0, F.coalesce("n", F.lit(0))).otherwise(0).cast("long")).drop("n")
 
@@ -208,7 +209,7 @@ def mixed_documents(
     taken = turns.groupBy(F.col("doc_id").alias("__taken_id")).agg(F.collect_list(F.struct("copy", "pieces")).alias("__turns"))
     taken = materialize(taken, docs.sparkSession, "taken_pieces")
     numbered = docs.withColumn("__copy", _copy_number(docs, id_col, source_col, text_col))
-    joined = numbered.join(taken, numbered[id_col] == taken["__taken_id"])
+    joined = numbered.hint("merge").join(taken, numbered[id_col] == taken["__taken_id"])
     own = F.filter("__turns", lambda t: t["copy"] == F.col("__copy"))
     rows = joined.select(*docs.columns, F.explode(own).alias("__turn"))
     texts = {text_col: cut(rows[text_col].cast("binary"), F.col("__turn.pieces"))}
