@@ -21,7 +21,22 @@ from .operators.roster import default_agent, lookup_roster, unmapped_agents
 from .operators.thresholds import threshold_overlaps as _threshold_overlaps
 from .operators import readiness as _readiness
 from .operators import validation as _validation
-from .plans import alerts, analyst_tables, case_state, cleaning, enrichment, kpis, resolution_times, reviews, rolling_cap, signal_checks, site_day_table
+from .plans import (
+    alerts,
+    analyst_tables,
+    case_state,
+    cleaning,
+    enrichment,
+    format_watch,
+    incidents,
+    kpis,
+    resolution_times,
+    reviews,
+    rolling_cap,
+    signal_checks,
+    site_day_table,
+    workload,
+)
 from .plans import daily_run as _run
 from .sources.manifests import parse_manifests
 from .streaming import ingest as streaming_ingest
@@ -461,6 +476,16 @@ def action_queue_job(
     return spark.read.parquet(path)
 
 
+def incident_log_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, folder: str | None = None) -> DataFrame:
+    """Runs of alert days as incidents, each notified once.
+
+    A later call with the same ``folder`` notifies only what is new since.
+    """
+    queue = action_queue_job(spark, tables_dir, as_of)
+    latest = kpis.daily_site_snapshot(_cleaned(spark, tables_dir, as_of)).agg(F.max("created_date"))
+    return incidents.log_incidents(spark, folder or job_folder(spark, "incident_log"), incidents.incidents(queue, latest))
+
+
 def alert_backtest_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Share of response-alert days followed by a red SLA day at the same site."""
     enriched = _staged_enriched(spark, tables_dir, as_of)
@@ -617,6 +642,36 @@ def response_shift_watch_job(spark: SparkSession, tables_dir: str, as_of: dt.dat
     return signal_checks.response_shifts(kpis.first_response_trend(_enriched(spark, tables_dir, as_of)))
 
 
+def format_drift_watch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text formats of the case feed, those never delivered before marked as new."""
+    return format_watch.format_drift(_extract(spark, tables_dir))
+
+
+# Staffing --------------------------------------------------------------------------------
+
+
+def peak_handling_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most cases that each site and channel segment handles at once, per day."""
+    extract = _extract(spark, tables_dir)
+    return workload.peak_handling_load(extract, cleaning.handle_cap(extract)[0])
+
+
+def breach_watchlist_job(
+    spark: SparkSession, tables_dir: str, as_of: dt.datetime = dt.datetime(2025, 11, 28, 12), soon_hours: float = 4
+) -> DataFrame:
+    """Unresolved cases by when they breach their SLA, with the team to act."""
+    return workload.breach_watchlist(_extract(spark, tables_dir), _roster(spark, tables_dir), as_of, soon_hours)
+
+
+def volume_forecast_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, folder: str | None = None) -> DataFrame:
+    """New cases per site over the last two weeks as forecast before; also writes the errors against a plain forecast."""
+    folder = folder or job_folder(spark, "volume_forecast")
+    snapshot = kpis.daily_site_snapshot(_cleaned(spark, tables_dir, as_of))
+    forecast = materialize(workload.volume_forecast(materialize(snapshot, spark, "site_days")), spark, "forecast", folder)
+    write_parquet_table(workload.forecast_errors(forecast), f"{folder}/forecast_errors")
+    return forecast.drop("plain_cases")
+
+
 # Tables kept over time --------------------------------------------------------------------
 
 
