@@ -150,9 +150,7 @@ def roster_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_cases_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The cleaned case table, written once to the shared job folder and read back."""
-    return cleaning.clean_cases(
-        _extract(spark, tables_dir), _roster(spark, tables_dir), as_of, staging=job_folder(spark, "clean_cases")
-    )
+    return materialize(_cleaned(spark, tables_dir, as_of, capped=True), spark, "cases_cleaned", job_folder(spark, "clean_cases"))
 
 
 def raw_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -413,9 +411,7 @@ def _staged_enriched(
 
 def _staged_cleaned(spark: SparkSession, tables_dir: str, as_of: dt.datetime) -> DataFrame:
     """The cleaned table built once and staged, for jobs that read it several times."""
-    return cleaning.clean_cases(
-        _extract(spark, tables_dir), _roster(spark, tables_dir), as_of, staging=job_folder(spark, "stage")
-    )
+    return cleaning.stage_cases(_extract(spark, tables_dir), _roster(spark, tables_dir), job_folder(spark, "stage"), as_of)[0]
 
 
 def sla_alerts_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numbers import truncated_long
@@ -27,6 +27,7 @@ DERIVED_COLUMNS = (
     "team",
     "manager",
 )
+_CAPPED = "handle_seconds_capped"
 
 
 def kept_handle_values(extract: DataFrame) -> DataFrame:
@@ -73,7 +74,6 @@ def clean_cases(
     roster: DataFrame,
     as_of: dt.datetime = DEFAULT_AS_OF,
     cap: int | None = None,
-    staging: str | None = None,
     capped: bool = True,
 ) -> DataFrame:
     """Deduplicate, parse, default, flag, cap and roster-enrich the raw case extract.
@@ -82,24 +82,51 @@ def clean_cases(
     99th percentile over the whole deduplicated extract, found first from a narrow
     aggregate of the kept lines' handle times, so the full-width pipeline runs once with
     the cap as a constant. Without ``capped``, for results that don't read it,
-    ``handle_seconds_capped`` stays NULL and no cap is looked for. With ``staging`` the cleaned table is written there as Parquet
-    and read back, for runs in which several outputs read it.
+    ``handle_seconds_capped`` stays NULL and no cap is looked for. Runs in which several
+    outputs read the table use :func:`stage_cases`.
     """
-    if cap is None and capped:
+    if not capped:
+        return _uncapped_cases(extract, roster, as_of).withColumn(_CAPPED, F.lit(None).cast("long"))
+    if cap is None:
         cap, _ = handle_cap(extract)
+    return cap_from_above(_uncapped_cases(extract, roster, as_of), _CAPPED, cap, _CAPPED)
+
+
+def stage_cases(
+    extract: DataFrame, roster: DataFrame, folder: str, as_of: dt.datetime = DEFAULT_AS_OF
+) -> tuple[DataFrame, dict[str, int]]:
+    """The cleaned cases from a table written below ``folder``, and their counters.
+
+    The extract is shuffled once. The stored table keeps whole handle times; the cap comes from
+    that one column and is applied on reading. The counters are taken while the table is written,
+    by the tasks that write it, so a repeated task counts once: those of :func:`clean_audit`,
+    ``negative`` capped handle times and cases without a creation time (``undated``).
+    """
+    seen = Observation()
+    handle = F.col(_CAPPED)
+    cases = _uncapped_cases(extract, roster, as_of).observe(
+        seen,
+        *_clean_counters(),
+        F.count_if(handle < 0).alias("negative"),
+        F.count(handle).alias("timed"),
+        F.count_if(F.col("created_ts").isNull()).alias("undated"),
+    )
+    stored = materialize(cases, extract.sparkSession, "cases_uncapped", folder)
+    cap, _ = _cap_of(stored.select(handle.alias("handle_seconds")))
+    counts = dict(seen.get)
+    timed = counts.pop("timed")
+    # Below a negative cap, every handle time is negative.
+    counts["negative"] = timed if cap < 0 else counts["negative"]
+    return cap_from_above(stored, _CAPPED, cap, _CAPPED), counts
+
+
+def _uncapped_cases(extract: DataFrame, roster: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """The cleaned cases with whole handle times where the capped ones go."""
     extras = [c for c in extract.columns if c not in CASE_RAW_COLUMNS]
-    kept = dedupe_extract(extract)
-    parsed = normalize_timestamps(kept, {"created_ts": "created_at", "resolved_ts": "resolved_at"})
+    parsed = normalize_timestamps(dedupe_extract(extract), {"created_ts": "created_at", "resolved_ts": "resolved_at"})
     flagged = resolution_duration(flag_open_cases(fill_defaults(parsed), as_of))
-    base = lookup_roster(flagged.withColumn("__handle", truncated_long(F.col("handle_seconds"))), roster)
-    if capped:
-        limited = cap_from_above(base, "__handle", cap, "handle_seconds_capped")
-    else:
-        limited = base.withColumn("handle_seconds_capped", F.lit(None).cast("long"))
-    cleaned = limited.select(*CASE_RAW_COLUMNS, *DERIVED_COLUMNS, *extras)
-    if staging is not None:
-        cleaned = materialize(cleaned, extract.sparkSession, "cases_cleaned", staging)
-    return cleaned
+    cases = lookup_roster(flagged.withColumn(_CAPPED, truncated_long(F.col("handle_seconds"))), roster)
+    return cases.select(*CASE_RAW_COLUMNS, *DERIVED_COLUMNS, *extras)
 
 
 def _cap_of(values: DataFrame, q: float = HANDLE_CAP_QUANTILE) -> tuple[int, int]:
@@ -110,6 +137,15 @@ def _cap_of(values: DataFrame, q: float = HANDLE_CAP_QUANTILE) -> tuple[int, int
         narrow.unpersist()
 
 
+def raw_counts(extract: DataFrame) -> DataFrame:
+    """Raw lines, and those without a resolution time or an agent, in one scan without a shuffle of lines."""
+    return extract.agg(
+        F.count("*").alias("raw_case_rows"),
+        F.count_if(is_blank(F.col("resolved_at"))).alias("raw_case_missing_resolved"),
+        F.count_if(is_blank(F.col("agent_id"))).alias("raw_case_missing_agent"),
+    )
+
+
 def raw_audit(extract: DataFrame) -> DataFrame:
     """Counters over all raw lines, before deduplication.
 
@@ -144,11 +180,15 @@ def raw_audit(extract: DataFrame) -> DataFrame:
     )
 
 
-def clean_audit(cleaned: DataFrame) -> DataFrame:
-    """Counters over the cleaned cases, after deduplication."""
-    return cleaned.agg(
-        F.count("*").alias("clean_case_rows"),
+def _clean_counters() -> list[Column]:
+    return [
+        F.count(F.lit(1)).alias("clean_case_rows"),
         F.count_if(F.col("resolution_seconds").isNull()).alias("clean_missing_resolution_seconds"),
         F.count_if(F.col("invalid_duration_flag") == 1).alias("clean_invalid_duration_flag"),
         F.count_if(F.col("is_open_case") == 1).alias("open_case_count"),
-    )
+    ]
+
+
+def clean_audit(cleaned: DataFrame) -> DataFrame:
+    """Counters over the cleaned cases, after deduplication."""
+    return cleaned.agg(*_clean_counters())

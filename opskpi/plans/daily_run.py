@@ -275,8 +275,8 @@ def run_daily(
     """Gate, clean, compute the site and agent KPIs, validate and write the run outputs.
 
     A readiness FAIL raises before anything is written. Outputs are written even when
-    validation fails; only the decision differs. The extract is deduplicated once: the
-    cleaned table is staged and every later step reads its stored columns.
+    validation fails; only the decision differs. The extract is shuffled once: the cleaned
+    table is staged and counted in one pass, and every later step reads its stored columns.
     """
     readiness: dict = {}
     readiness_gate(spark, raw_extract, raw_roster, inventory, raw_manifests, cfg, raise_on_fail=True, found=readiness)
@@ -286,18 +286,9 @@ def run_daily(
 
     # A rerun must not be published by the decision of the run that it replaces.
     write_json_document(decision_frame(spark, False, cfg), f"{folder}/publish_decision")
-    raw = cleaning.raw_audit(extract).first().asDict()
-    cleaned = cleaning.clean_cases(extract, roster, cfg.as_of, staging=f"{folder}/_staging")
-    # The cleaned table is staged Parquet, so its counters are one narrow aggregate and
-    # every output below reads stored columns.
-    clean = cleaned.agg(
-        F.count(F.lit(1)).alias("clean_case_rows"),
-        F.count_if(F.col("resolution_seconds").isNull()).alias("clean_missing_resolution_seconds"),
-        F.count_if(F.col("invalid_duration_flag") == 1).alias("clean_invalid_duration_flag"),
-        F.count_if(F.col("is_open_case") == 1).alias("open_case_count"),
-        F.count_if(F.col("handle_seconds_capped") < 0).alias("negative"),
-        F.count_if(F.col("created_ts").isNull()).alias("undated"),
-    ).first().asDict()
+    raw = cleaning.raw_counts(extract).first().asDict()
+    cleaned, clean = cleaning.stage_cases(extract, roster, f"{folder}/_staging", cfg.as_of)
+    raw["raw_case_duplicates"] = raw["raw_case_rows"] - clean["clean_case_rows"]
     write_csv_table(cleaned, f"{folder}/cases_cleaned", order_by=["ingest_seq"])
 
     # Snapshot and agent tables are small aggregates: keep them while they are

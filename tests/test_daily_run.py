@@ -5,12 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from opskpi import jobs
 from opskpi.errors import DataReadinessError
-from opskpi.plans import daily_run
+from opskpi.plans import cleaning, daily_run
+
+from .plans import plan_text
 
 
 def test_run_writes_every_output_with_matching_counts(spark, sf0001, tmp_path):
@@ -81,3 +85,30 @@ def test_publish_only_when_allowed(spark, tmp_path, allowed):
     else:
         assert sorted(os.listdir(dest)) == ["previous.txt"]
         assert daily_run.published_folder(spark, dest) is None
+
+
+def test_counters_taken_while_writing_equal_the_audits(spark, data_root, tmp_path):
+    for name in ("sf0.001", "odd"):
+        tables = str(data_root / name)
+        cleaned, counts = cleaning.stage_cases(
+            jobs.read_case_extract_job(spark, tables), jobs.read_agent_roster_job(spark, tables), str(tmp_path / name)
+        )
+        audit = jobs.clean_audit_job(spark, tables).first().asDict()
+        assert {k: counts[k] for k in audit} == audit
+        assert counts["negative"] == cleaned.where("handle_seconds_capped < 0").count()
+        assert counts["undated"] == cleaned.where("created_ts is null").count()
+
+
+def test_staged_cases_of_odd_extracts(spark, sf0001, tmp_path):
+    """An extract without lines, and one in which every handle time is negative."""
+    extract, roster = jobs.read_case_extract_job(spark, sf0001), jobs.read_agent_roster_job(spark, sf0001)
+    cleaned, counts = cleaning.stage_cases(extract.where("ingest_seq < 0"), roster, str(tmp_path / "none"))
+    assert cleaned.isEmpty() and set(counts.values()) == {0}
+    negative = extract.withColumn("handle_seconds", F.when(F.col("ingest_seq") % 2 == 0, F.concat(F.lit("-"), F.col("ingest_seq"))))
+    cleaned, counts = cleaning.stage_cases(negative.where("ingest_seq > 0"), roster, str(tmp_path / "negative"))
+    assert 0 < counts["negative"] == cleaned.where("handle_seconds_capped < 0").count() < counts["clean_case_rows"]
+
+
+def test_staging_shuffles_the_extract_once(spark, sf0001):
+    cases = cleaning._uncapped_cases(jobs.read_case_extract_job(spark, sf0001), jobs.read_agent_roster_job(spark, sf0001), jobs.DEFAULT_AS_OF)
+    assert len(re.findall(r"Arguments: hashpartitioning\(case_id", plan_text(cases))) == 1
