@@ -20,8 +20,14 @@ _NAME = rf"""{_KEY}*(?i:key|secret|token|pass|passw(?:or)?d|passphrase|pwd|auth|
 # Passwords have other characters too; a value ends at a blank, quote, bracket or separator.
 _INSIDE = r"""\s"'`<>,;&?=:(){}\[\]"""
 _VALUE = rf"[^{_INSIDE}]*[^{_INSIDE}.]"
-# A candidate is such a value, of any length, or a run of 16 or more key characters.
-_CANDIDATE = rf"(?<!{_KEY})(?:((?:{_NAME}){{1,3}})({_VALUE}{_PADDING})|({_KEY}{{16,}}{_PADDING}))"
+# The login of a connection string, up to its password, which ends before the host's @.
+_LOGIN, _LOGIN_PASSWORD = r"""[A-Za-z][A-Za-z0-9+.\-]{1,30}+://[^\s/:@"']*:""", r"""[^\s/@"'<>]+(?=@)"""
+# A signed web token: three parts with dots between them.
+_SIGNED = r"eyJ[A-Za-z0-9_\-]+\.[A-Za-z0-9_\-]+\.[A-Za-z0-9_\-]+"
+# A candidate is such a value or password, of any length, a signed token, or a run of 16 or more key characters.
+_CANDIDATE = (
+    rf"(?<!{_KEY})(?:({_LOGIN})({_LOGIN_PASSWORD})|((?:{_NAME}){{1,3}})({_VALUE}{_PADDING})|({_SIGNED}|{_KEY}{{16,}}{_PADDING}))"
+)
 # Words that tend to stand before a credential, and before what only looks like one.
 _SECRET_WORDS = "(?i)(key|secret|token|passw|pwd|auth|credential|bearer)"
 _OTHER_WORDS = "(?i)(example|sample|dummy|hash|sha|md5|uuid|commit|checksum|digest)"
@@ -35,10 +41,10 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """Whatever may be a credential: doc_id, place (from 1), candidate, and the text before and after.
 
     These are all runs of 16 or more key characters, and the values of any length that follow
-    a name like password, token or key with ``=`` or ``:``. Null
-    and empty texts have none. Marks that the search itself sets are taken out of the text first.
+    a name like password, token or key with ``=`` or ``:``, or stand as password in a connection
+    string. A signed web token is one candidate. Null and empty texts have none. Marks that the search itself sets are taken out of the text first.
     """
-    marked = F.regexp_replace(F.translate(docs[text_col], _START + _END, ""), _CANDIDATE, f"$1{_START}$2$3{_END}")
+    marked = F.regexp_replace(F.translate(docs[text_col], _START + _END, ""), _CANDIDATE, f"$1$3{_START}$2$4$5{_END}")
     parts = docs.select(docs[id_col].alias("doc_id"), F.split(marked, _START, -1).alias("parts")).where("size(parts) > 1")
     beyond = lambda part: F.substring_index(part, _END, -1)
     found = F.transform(

@@ -277,6 +277,9 @@ def test_assigned_values_are_candidates(spark):
         """{"password": "p@ss!9", "page": "2"}""": ["p@ss!9"],
         "secret: password=hunter2.": ["hunter2"],
         "a short=word, the password and no value": [],
+        "DATABASE_URL=postgres://app:s3cr3tPw9@db.example:5432/x": ["s3cr3tPw9"],
+        "see https://host.example:8080/a and mail me@host.example": [],
+        "Bearer eyJhbGciOiJIUzI1.eyJzdWIiOiIxMjM0.c2lnbmF0dXJl-_x.": ["eyJhbGciOiJIUzI1.eyJzdWIiOiIxMjM0.c2lnbmF0dXJl-_x"],
     }
     docs = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
     found = find_candidates(docs).orderBy("doc_id", "place").collect()
