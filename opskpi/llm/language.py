@@ -22,6 +22,8 @@ UNDETERMINED = "und"
 # Letters in a row; each takes 21 bits of the n-gram's number.
 LENGTH = 3
 HASHES = 4
+# Text looked at in one go: its n-grams take some fifty times as much memory.
+PIECE_BYTES = 1_000_000
 
 
 @lru_cache(1)
@@ -111,7 +113,7 @@ def learn_languages(
     drawn = labelled.where((F.xxhash64("text") % 1_000_000 + 1_000_000) % 1_000_000 < chance * 1_000_000)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batch_slices(batches, "text"):
+        for batch in batch_slices(batches, "text", PIECE_BYTES):
             grams, owner, _ = text_ngrams(batch.column("text"))
             names, codes = np.unique(np.array(batch.column("lang").to_pylist(), object), return_inverse=True)
             for i, name in enumerate(names):
@@ -145,7 +147,7 @@ def identify_language(text: Column, filters: LanguageFilters, spark) -> Column:
     def identify(texts: pa.Array) -> pa.Array:
         names, scores = [], []
         languages = np.array([*shared.value.languages, UNDETERMINED], object)
-        for part in text_slices(texts):
+        for part in text_slices(texts, PIECE_BYTES):
             shares, n_letters = shared.value.shares(part)
             shares = np.column_stack([shares, np.full(len(part), -1.0)])
             best = np.where(n_letters > 0, shares.argmax(1), len(languages) - 1)
