@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _N2 = r"[0-9]{1,2}"
-_Y = r"[0-9]{4}"
+# Year 0 is no year. The patterns leave it out, so that a value is converted and not looked at again.
+_Y = r"(?!0000)[0-9]{4}"
 _GAP = r"\s+"
 # The four delivered styles, in the order they are tried; the first one is also tried
 # with exactly one space, the common case that needs no rewriting.
@@ -51,10 +52,9 @@ def parse_mixed_timestamp(col: Column) -> Column:
     """Column expression for one mixed-style text column (see module doc).
 
     The canonical text is cast to ``timestamp_ntz``, which rejects impossible dates and
-    times and never applies a zone; year 0 is rejected explicitly.
+    times and never applies a zone.
     """
-    ts = canonical_timestamp_text(col).try_cast("timestamp_ntz")
-    return F.when(F.year(ts) >= 1, ts)
+    return canonical_timestamp_text(col).try_cast("timestamp_ntz")
 
 
 def normalize_timestamps(df: DataFrame, columns: dict[str, str]) -> DataFrame:

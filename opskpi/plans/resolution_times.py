@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.clock import ntz_literal
 from ..functions.timestamps import normalize_timestamps
+from ..storage import materialize
 from .case_state import latest_lines
 from .reviews import DAY_SECONDS, seconds_since_1970
 
@@ -45,12 +46,15 @@ def resolution_times(extract: DataFrame, as_of: dt.datetime, keys: Sequence[str]
     be read and whose resolution, or ``as_of`` for open ones, isn't before it. A percentile is NULL
     while too many cases are open to tell it. NULL keys form groups of their own.
     """
-    timed = normalize_timestamps(latest_lines(extract), {"created_ts": "created_at", "resolved_ts": "resolved_at"})
-    end = F.coalesce("resolved_ts", ntz_literal(as_of))
-    cases = timed.select(*keys, (seconds_since_1970(end) - seconds_since_1970(F.col("created_ts"))).alias("seconds"),
-                         F.col("resolved_ts").isNotNull().cast("long").alias("resolved")).where("seconds >= 0")
-    # At most one row for each second that a case can have run.
+    # Texts are read before the shuffle, so that the filter below tests values rather than read them again.
+    timed = normalize_timestamps(extract, {"created_ts": "created_at", "resolved_ts": "resolved_at"}).withColumns({
+        "__seconds": seconds_since_1970(F.coalesce("resolved_ts", ntz_literal(as_of))) - seconds_since_1970(F.col("created_ts")),
+        "__resolved": F.col("resolved_ts").isNotNull().cast("long"),
+    })
+    cases = latest_lines(timed).where("__seconds >= 0").select(*keys, F.col("__seconds").alias("seconds"), F.col("__resolved").alias("resolved"))
+    # At most one row for each second that a case can have run; stored, as each step below reads it several times.
     by_time = cases.groupBy(*keys, "seconds").agg(F.count("*").alias("ended"), F.sum("resolved").alias("resolved"))
+    by_time = materialize(by_time, extract.sparkSession, "cases_by_time")
     totals = by_time.groupBy(*(F.col(k).alias(f"__{k}") for k in keys)).agg(
         F.sum("ended").alias("total_cases"), (F.sum("ended") - F.sum("resolved")).alias("open_cases")
     )

@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from opskpi import jobs
 from opskpi.functions.timestamps import normalize_timestamps
 from opskpi.plans.reconciliation import compare_totals, control_totals
+from opskpi.plans.resolution_times import resolution_times
 from opskpi.plans.roster_history import credit_teams, roster_history
 from opskpi.plans.site_day_table import apply_delivery, site_days
 
+from .plans import plan_text
+
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def tables(request, data_root):
@@ -102,6 +105,15 @@ def test_resolution_times_count_open_cases_as_running(spark, tables):
     assert len(got) == len(set(got)) and set(got) == expected
 
 
+def test_resolution_times_read_the_extract_once(spark, sf0001):
+    """The steps after the count per second share one stored table, and each time text is converted once."""
+    times = resolution_times(jobs.read_case_extract_job(spark, sf0001), dt.datetime(2026, 1, 1))
+    assert "created_at" not in plan_text(times)
+    parsed = normalize_timestamps(spark.createDataFrame([("0000-01-01 00:00:00",), ("0001-01-01",)], "t string"), {"ts": "t"})
+    assert plan_text(parsed).count("try_cast") == 1
+    assert [r.ts for r in parsed.collect()] == [None, dt.datetime(1, 1, 1)]
+
+
 def test_means_are_rounded_once(spark):
     """Made-up cases: 51 of 101 take a second, so the mean is 0.50495 and not 0.505."""
     from opskpi.plans.kpis import productivity_rank
