@@ -1,8 +1,9 @@
 """The daily site snapshot as a stored table of which each delivery replaces only the days it changes.
 
 ``cases/created_date=<day>`` holds the kept lines of a day's cases and ``site_days/created_date=<day>``
-the snapshot made from them. A delivery is merged with the stored lines of the days that it holds;
-days whose kept lines stay the same aren't written. Each step replaces whole days, so a delivery
+the snapshot made from them. A delivery is compared with those stored lines that it may repeat, and
+adds its new lines to their days. Only if one of them takes the place of a stored line, the lines
+of that day are written anew. Lines that are stored already aren't added again, so a delivery
 that was stopped, or comes again, can be applied once more.
 """
 
@@ -10,9 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.numbers import truncated_long
 from ..operators.dedupe import extract_dedupe_key, keep_first
 from ..settings import DEFAULT_AS_OF, ROSTER_RAW_COLUMNS
 from ..storage import file_system, materialize
@@ -38,6 +40,17 @@ def _replace_days(rows: DataFrame, table: str) -> None:
     by_day.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table)
 
 
+def _add_lines(lines: DataFrame, table: str) -> None:
+    """Adds lines to the days in ``table``, in one file for each day."""
+    lines.repartition("created_date").write.partitionBy("created_date").mode("append").parquet(table)
+
+
+def _days_of(spark: SparkSession, table: str) -> list[dt.date]:
+    fs, root = file_system(spark, table)
+    names = [found.getPath().getName() for found in fs.listStatus(root)]
+    return [dt.date.fromisoformat(name.split("=")[1]) for name in names if name.startswith("created_date=")]
+
+
 def apply_delivery(lines: DataFrame, folder: str, cap: int, delivered: dt.date | None) -> list[dt.date]:
     """Merges one delivery into the tables in ``folder`` and returns the days that it touched.
 
@@ -46,30 +59,52 @@ def apply_delivery(lines: DataFrame, folder: str, cap: int, delivered: dt.date |
     counted as a refresh. Handle times are capped at ``cap``. Lines without a readable creation
     time have no day and are left out.
     """
-    spark = lines.sparkSession
-    no_agents = spark.createDataFrame([], ", ".join(f"{c} {'long' if c == 'roster_seq' else 'string'}" for c in ROSTER_RAW_COLUMNS))
+    spark, table = lines.sparkSession, f"{folder}/cases"
+    no_agents = spark.range(1).limit(0).select(*(F.lit(None).cast("long" if c == "roster_seq" else "string").alias(c) for c in ROSTER_RAW_COLUMNS))
     cleaned = clean_cases(lines, no_agents, DEFAULT_AS_OF, cap=cap).where("created_ts is not null")
-    fresh = cleaned.selectExpr(*_STORED.split(", "), "to_date(created_ts) created_date").withColumn("delivered", F.lit(delivered).cast("date"))
-    fresh = materialize(fresh, spark, "delivery")
-    days = [r.created_date for r in fresh.select("created_date").distinct().collect()]
-    before = _stored_days(spark, f"{folder}/cases", days)
-    if before is not None:
-        # A line that comes again doesn't take the place of its stored self.
-        key = [F.col("case_id"), extract_dedupe_key(F.col("created_at"))]
-        merged = keep_first(before.select(fresh.columns).unionByName(fresh), key, [F.col("ingest_seq"), F.col("delivered").asc_nulls_first()])
-        merged = materialize(merged, spark, "merged_cases")
-        changed = merged.where(F.col("delivered").eqNullSafe(F.lit(delivered).cast("date"))).select("created_date").distinct().collect()
-        days = [r.created_date for r in changed]
-        fresh = merged.where(F.col("created_date").isin(days))
+    # Numbers are stored as plain ones, since a day's lines are read again for each delivery that touches it.
+    plain = {c: truncated_long(F.col(c)).cast("string") for c in ("sla_breached", "first_response_seconds")}
+    fresh = cleaned.withColumns(plain).selectExpr(*_STORED.split(", "), "to_date(created_ts) created_date").withColumn("delivered", F.lit(delivered).cast("date"))
+    fs, root = file_system(spark, table)
+    if fs.exists(root):
+        days = _merge_lines(materialize(fresh, spark, "delivery"), table, delivered)
+    else:
+        _add_lines(fresh, table)
+        days = _days_of(spark, table)
     if not days:
         return []
-    _replace_days(fresh, f"{folder}/cases")
-    snapshot = daily_site_snapshot(fresh).join(_refreshes(spark, folder, days, delivered), "created_date")
-    # The earlier refreshes are read from the table that is written to, so the rows are stored first.
-    _replace_days(materialize(snapshot, spark, "changed_days"), f"{folder}/site_days")
+    snapshot = daily_site_snapshot(_stored_days(spark, table, days))
+    _replace_days(snapshot.join(_refreshes(spark, folder, days, delivered), "created_date"), f"{folder}/site_days")
     return sorted(days)
 
 
+def _merge_lines(fresh: DataFrame, table: str, delivered: dt.date | None) -> list[dt.date]:
+    """Stores the lines of a delivery that are kept and returns the days that hold any of them."""
+    spark, key = fresh.sparkSession, [F.col("case_id"), extract_dedupe_key(F.col("created_at"))]
+    before = _stored_days(spark, table, [r.created_date for r in fresh.select("created_date").distinct().collect()])
+    both = fresh.withColumn("stored", F.lit(False))
+    if before is not None:
+        # Few stored lines come again. They are found by one number a line, and then compared by their texts.
+        mark = F.xxhash64(*key)
+        again = before.select(*fresh.columns, mark.alias("mark")).join(fresh.select(mark.alias("mark")), "mark", "left_semi")
+        both = both.unionByName(again.drop("mark").withColumn("stored", F.lit(True)))
+    # A line that comes again doesn't take the place of its stored self.
+    order = [F.col("ingest_seq"), F.col("delivered").asc_nulls_first(), F.col("stored").desc()]
+    held = both.withColumn("held", F.max("stored").over(Window.partitionBy(*key)))
+    merged = materialize(keep_first(held, key, order), spark, "merged_cases")
+    touched = merged.where(F.col("delivered").eqNullSafe(F.lit(delivered).cast("date"))).groupBy("created_date").agg(
+        F.max(~F.col("stored")).alias("new"), F.max(~F.col("stored") & F.col("held")).alias("replaces")
+    ).collect()
+    new = merged.where("not stored").select(fresh.columns)
+    replaced = [r.created_date for r in touched if r.replaces]
+    if any(r.new and not r.replaces for r in touched):
+        _add_lines(new.where(~F.col("created_date").isin(replaced)), table)
+    if replaced:
+        whole = _stored_days(spark, table, replaced).select(fresh.columns).unionByName(new.where(F.col("created_date").isin(replaced)))
+        _replace_days(materialize(keep_first(whole, key, order[:2]), spark, "changed_days"), table)
+    return [r.created_date for r in touched]
+
+
 def _refreshes(spark: SparkSession, folder: str, days: list[dt.date], delivered: dt.date | None) -> DataFrame:
     """For each touched day, the last delivery after the first load and how many there were."""
     stored = _stored_days(spark, f"{folder}/site_days", days)
@@ -92,12 +127,16 @@ def site_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def replay_deliveries(extract: DataFrame, folder: str, cap: int, replay_dates: int = 28) -> DataFrame:
     """Loads all lines before the last ``replay_dates`` delivery dates at once, then applies one delivery for each of these."""
-    spark = extract.sparkSession
-    dated = materialize(extract.withColumn("delivery", delivery_date(F.col("source_file"))), spark, "dated_lines")
-    dates = sorted(r.delivery for r in dated.select("delivery").where("delivery is not null").distinct().collect())
+    spark, delivery = extract.sparkSession, delivery_date(F.col("source_file"))
+    files = extract.select("source_file").distinct()
+    dates = sorted(r.delivery for r in files.select(delivery.alias("delivery")).where("delivery is not null").distinct().collect())
     later = dates[len(dates) - min(replay_dates, len(dates)) :]
-    first = dated.where(~F.col("delivery").isin(later) | F.col("delivery").isNull()) if later else dated
-    apply_delivery(first.drop("delivery"), folder, cap, None)
+    if not later:
+        apply_delivery(extract, folder, cap, None)
+        return site_days(spark, folder)
+    apply_delivery(extract.where(~delivery.isin(later) | delivery.isNull()), folder, cap, None)
+    # One folder for each date, so that a delivery costs its own lines only.
+    dated = materialize(extract.withColumn("delivery", delivery).where(F.col("delivery").isin(later)), spark, "dated_lines", partition_by=["delivery"])
     for date in later:
         apply_delivery(dated.where(F.col("delivery") == date).drop("delivery"), folder, cap, date)
     return site_days(spark, folder)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,7 +43,9 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(found) and fs.getFileStatus(found).isFile()
 
 
-def materialize(df: DataFrame, spark: SparkSession, name: str, folder: str | None = None) -> DataFrame:
+def materialize(
+    df: DataFrame, spark: SparkSession, name: str, folder: str | None = None, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Write ``df`` as Parquet to a fresh shared folder and return the table read back.
 
     This cuts the lineage: later passes read stored columns (with column pruning)
@@ -50,7 +53,7 @@ def materialize(df: DataFrame, spark: SparkSession, name: str, folder: str | Non
     table in a folder of its own goes when the session's process ends.
     """
     path = f"{folder or job_folder(spark, 'stage')}/{name}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     if folder is None:
         fs, made = file_system(spark, path)
         fs.deleteOnExit(made)

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from opskpi import jobs
 from opskpi.functions.timestamps import normalize_timestamps
+from opskpi.plans.cleaning import clean_cases
+from opskpi.plans.kpis import daily_site_snapshot
 from opskpi.plans.reconciliation import compare_totals, control_totals
 from opskpi.plans.resolution_times import resolution_times
 from opskpi.plans.roster_history import credit_teams, roster_history
@@ -87,6 +89,24 @@ def test_untouched_days_keep_their_files(spark, tables, tmp_path):
     assert len(set(table) - set(map(str, site_days(spark, str(tmp_path)).collect()))) >= 1
 
 
+def test_a_delivery_adds_its_lines_to_the_stored_ones(spark, sf0001, tmp_path):
+    """Stored lines are written anew only on days on which an earlier arrival takes the place of one."""
+    extract, roster = jobs.read_case_extract_job(spark, sf0001), jobs.read_agent_roster_job(spark, sf0001)
+    files = lambda: {f for f in (tmp_path / "cases").rglob("*.parquet")}
+    apply_delivery(extract, str(tmp_path), 1000, None)
+    first, day = files(), extract.where("created_at like '2025-10-05 %'")
+    late = day.limit(3).withColumn("case_id", F.concat(F.lit("late"), F.col("ingest_seq")))
+    assert apply_delivery(late.unionByName(day), str(tmp_path), 1000, dt.date(2025, 12, 1)) == [dt.date(2025, 10, 5)]
+    assert first < files()
+    # Made up for the test: the lines of a day as they would have arrived before all others.
+    earlier = day.withColumns({"ingest_seq": F.col("ingest_seq") - 10**9, "priority": F.lit("P1"), "handle_seconds": F.lit("7")})
+    for _ in range(2):
+        assert apply_delivery(earlier, str(tmp_path), 1000, dt.date(2025, 12, 2)) == [dt.date(2025, 10, 5)]
+        assert {f.parent.name for f in first - files()} == {"created_date=2025-10-05"}
+        whole = daily_site_snapshot(clean_cases(extract.unionByName(late).unionByName(earlier), roster, cap=1000))
+        assert sorted(map(str, site_days(spark, str(tmp_path)).select(whole.columns).collect())) == sorted(map(str, whole.collect()))
+
+
 def test_resolution_times_count_open_cases_as_running(spark, tables):
     as_of, groups = dt.datetime(2026, 1, 1), defaultdict(list)
     for r in normalize_timestamps(jobs.upsert_case_state_job(spark, tables), {"created": "created_at", "resolved": "resolved_at"}).collect():
