@@ -172,3 +172,13 @@ def test_hot_dedupe_key_keeps_its_first_arrival(spark):
     df = spark.createDataFrame(hot + rest, "ingest_seq long, case_id string, created_at string").repartition(7)
     kept = {r["case_id"]: r["ingest_seq"] for r in dedupe_extract(df).collect()}
     assert len(kept) == 2001 and kept["C0"] == min(s for s, _, _ in hot)
+
+
+def test_sums_are_exact_beyond_64_bits(spark):
+    """Sums of extreme integers, taken without a decimal for each row."""
+    from opskpi.operators.aggregates import flag_sum, safe_sum
+
+    rows = spark.createDataFrame([("a", 2**63 - 1), ("a", 2**63 - 1), ("b", -(2**63)), ("b", -5), ("c", -5), ("c", 3), ("d", None)], "k string, v long")
+    sums = rows.groupBy("k").agg(safe_sum(rows.v).alias("s"), flag_sum(rows.v).alias("f"))
+    assert {tuple(r) for r in sums.collect()} == {("a", float(2**64 - 2), None), ("b", float(-(2**63) - 5), None), ("c", -2.0, -2), ("d", None, 0)}
+    assert "sum(cast" not in plan_text(sums).lower()
