@@ -33,6 +33,23 @@ def dedupe_extract(extract: DataFrame) -> DataFrame:
     )
 
 
+def dedupe_in_arrival_order(extract: DataFrame) -> DataFrame:
+    """The lines of :func:`dedupe_extract` sorted by ``ingest_seq``, for one shuffle of whole lines.
+
+    The first arrival of each key comes from the key columns alone, combined on each task. It
+    joins the sort as a mark that stands right before the line to keep.
+    """
+    seq = F.col("ingest_seq")
+    keyed = extract.withColumn("__key", extract_dedupe_key(F.col("created_at")))
+    # A line without a number comes before all others.
+    first = F.when(F.count(seq) == F.count("*"), F.min(seq)).alias("ingest_seq")
+    marks = keyed.groupBy("case_id", "__key").agg(first).withColumn("__mark", F.lit(True))
+    lines = keyed.withColumn("__mark", F.lit(False)).unionByName(marks, allowMissingColumns=True)
+    w = Window.partitionBy("ingest_seq", "case_id", "__key").orderBy(F.col("__mark").desc())
+    after_mark = lines.repartitionByRange("ingest_seq").withColumn("__kept", ~F.col("__mark") & F.lag("__mark").over(w))
+    return after_mark.where("__kept").select(*extract.columns).orderBy("ingest_seq")
+
+
 def keep_latest(df: DataFrame, keys: Sequence[Column | str], seq: str) -> DataFrame:
     """Keep the row with the greatest ``seq`` per key (a later line supersedes an earlier one)."""
     return keep_first(df, keys, [F.col(seq).desc()])

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numbers import truncated_long
 from ..functions.text import is_blank
 from ..functions.timestamps import normalize_timestamps
 from ..operators.cleaning import cap_from_above, fill_defaults, flag_open_cases, resolution_duration
-from ..operators.dedupe import dedupe_extract, extract_dedupe_key
+from ..operators.dedupe import dedupe_extract, dedupe_in_arrival_order, extract_dedupe_key
 from ..operators.quantile import approx_lower_quantile, exact_lower_quantile, quantile_frame
 from ..operators.roster import lookup_roster
 from ..settings import CASE_RAW_COLUMNS, DEFAULT_AS_OF, HANDLE_CAP_QUANTILE
@@ -97,33 +98,43 @@ def stage_cases(
 ) -> tuple[DataFrame, dict[str, int]]:
     """The cleaned cases from a table written below ``folder``, and their counters.
 
-    The extract is shuffled once. The stored table keeps whole handle times; the cap comes from
-    that one column and is applied on reading. The counters are taken while the table is written,
-    by the tasks that write it, so a repeated task counts once: those of :func:`clean_audit`,
+    The extract is shuffled once. The stored table keeps whole handle times; see :func:`cap_and_count`.
+    """
+    cases = _uncapped_cases(extract, roster, as_of)
+    return cap_and_count(materialize(cases, extract.sparkSession, "cases_uncapped", folder))
+
+
+def cases_by_arrival(extract: DataFrame, roster: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The cleaned cases with whole handle times, sorted by ``ingest_seq``.
+
+    Deduplication leaves them in that order, so the last sort moves no lines unless the roster
+    is too large to be sent to every task.
+    """
+    return _uncapped_cases(extract, roster, as_of, dedupe_in_arrival_order).orderBy("ingest_seq")
+
+
+def cap_and_count(stored: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Kept cases with their handle times capped, and the counters of the cleaned table.
+
+    ``stored`` is read several times. The counters are those of :func:`clean_audit`,
     ``negative`` capped handle times and cases without a creation time (``undated``).
     """
-    seen = Observation()
-    handle = F.col(_CAPPED)
-    cases = _uncapped_cases(extract, roster, as_of).observe(
-        seen,
+    cap, _ = _cap_of(stored.select(F.col(_CAPPED).alias("handle_seconds")))
+    cleaned = cap_from_above(stored, _CAPPED, cap, _CAPPED)
+    counts = cleaned.agg(
         *_clean_counters(),
-        F.count_if(handle < 0).alias("negative"),
-        F.count(handle).alias("timed"),
+        F.count_if(F.col(_CAPPED) < 0).alias("negative"),
         F.count_if(F.col("created_ts").isNull()).alias("undated"),
-    )
-    stored = materialize(cases, extract.sparkSession, "cases_uncapped", folder)
-    cap, _ = _cap_of(stored.select(handle.alias("handle_seconds")))
-    counts = dict(seen.get)
-    timed = counts.pop("timed")
-    # Below a negative cap, every handle time is negative.
-    counts["negative"] = timed if cap < 0 else counts["negative"]
-    return cap_from_above(stored, _CAPPED, cap, _CAPPED), counts
+    ).first()
+    return cleaned, counts.asDict()
 
 
-def _uncapped_cases(extract: DataFrame, roster: DataFrame, as_of: dt.datetime) -> DataFrame:
+def _uncapped_cases(
+    extract: DataFrame, roster: DataFrame, as_of: dt.datetime, dedupe: Callable[[DataFrame], DataFrame] = dedupe_extract
+) -> DataFrame:
     """The cleaned cases with whole handle times where the capped ones go."""
     extras = [c for c in extract.columns if c not in CASE_RAW_COLUMNS]
-    parsed = normalize_timestamps(dedupe_extract(extract), {"created_ts": "created_at", "resolved_ts": "resolved_at"})
+    parsed = normalize_timestamps(dedupe(extract), {"created_ts": "created_at", "resolved_ts": "resolved_at"})
     flagged = resolution_duration(flag_open_cases(fill_defaults(parsed), as_of))
     cases = lookup_roster(flagged.withColumn(_CAPPED, truncated_long(F.col("handle_seconds"))), roster)
     return cases.select(*CASE_RAW_COLUMNS, *DERIVED_COLUMNS, *extras)

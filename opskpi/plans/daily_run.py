@@ -12,7 +12,7 @@ import dataclasses
 import datetime as dt
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType, TimestampNTZType
 
@@ -275,8 +275,8 @@ def run_daily(
     """Gate, clean, compute the site and agent KPIs, validate and write the run outputs.
 
     A readiness FAIL raises before anything is written. Outputs are written even when
-    validation fails; only the decision differs. The extract is shuffled once: the cleaned
-    table is staged and counted in one pass, and every later step reads its stored columns.
+    validation fails; only the decision differs. Whole lines are shuffled once, into arrival
+    order: the cleaned table stays with the tasks in that order, and every later step reads it there.
     """
     readiness: dict = {}
     readiness_gate(spark, raw_extract, raw_roster, inventory, raw_manifests, cfg, raise_on_fail=True, found=readiness)
@@ -287,27 +287,14 @@ def run_daily(
     # A rerun must not be published by the decision of the run that it replaces.
     write_json_document(decision_frame(spark, False, cfg), f"{folder}/publish_decision")
     raw = cleaning.raw_counts(extract).first().asDict()
-    cleaned, clean = cleaning.stage_cases(extract, roster, f"{folder}/_staging", cfg.as_of)
-    raw["raw_case_duplicates"] = raw["raw_case_rows"] - clean["clean_case_rows"]
-    write_csv_table(cleaned, f"{folder}/cases_cleaned", order_by=["ingest_seq"])
-
-    # Snapshot and agent tables are small aggregates: keep them while they are
-    # checked, counted and written.
-    snapshot = kpis.daily_site_snapshot(cleaned).persist()
-    agents = kpis.agent_daily_productivity(cleaned).persist()
+    cases = cleaning.cases_by_arrival(extract, roster, cfg.as_of).persist()
     try:
-        snap = snapshot.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(_bad_pct("sla_breach_pct") | _bad_pct("open_case_pct")).alias("bad"),
-        ).first()
-        write_csv_table(snapshot, f"{folder}/kpi_daily_snapshot", order_by=list(kpis.SNAPSHOT_KEYS),
-                        two_place_columns=TWO_PLACE_MEASURES)
-        agent_rows = agents.count()
-        write_csv_table(agents, f"{folder}/agent_productivity_daily", order_by=list(kpis.AGENT_DAY_KEYS),
-                        two_place_columns=("avg_handle_seconds", "sla_breach_pct"))
+        cleaned, clean = cleaning.cap_and_count(cases)
+        raw["raw_case_duplicates"] = raw["raw_case_rows"] - clean["clean_case_rows"]
+        write_csv_table(cleaned, f"{folder}/cases_cleaned", order_by=["ingest_seq"])
+        snap, agent_rows = _write_measures(cleaned, folder)
     finally:
-        snapshot.unpersist()
-        agents.unpersist()
+        cases.unpersist()
 
     rate = clean["undated"] / clean["clean_case_rows"] if clean["clean_case_rows"] else 0.0
     checks = validation_rows(
@@ -330,6 +317,27 @@ def run_daily(
     return RunResult(folder, counts, checks, audit, allowed)
 
 
+def _write_measures(cleaned: DataFrame, folder: str) -> tuple[Row, int]:
+    """Write the site snapshot and the agent table; the snapshot's rows and bad percentages, and the agent rows."""
+    # Both are small aggregates: keep them while they are checked, counted and written.
+    snapshot = kpis.daily_site_snapshot(cleaned).persist()
+    agents = kpis.agent_daily_productivity(cleaned).persist()
+    try:
+        snap = snapshot.agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(_bad_pct("sla_breach_pct") | _bad_pct("open_case_pct")).alias("bad"),
+        ).first()
+        write_csv_table(snapshot, f"{folder}/kpi_daily_snapshot", order_by=list(kpis.SNAPSHOT_KEYS),
+                        two_place_columns=TWO_PLACE_MEASURES)
+        agent_rows = agents.count()
+        write_csv_table(agents, f"{folder}/agent_productivity_daily", order_by=list(kpis.AGENT_DAY_KEYS),
+                        two_place_columns=("avg_handle_seconds", "sla_breach_pct"))
+    finally:
+        snapshot.unpersist()
+        agents.unpersist()
+    return snap, agent_rows
+
+
 def read_decision(spark: SparkSession, folder: str) -> bool:
     """The staged decision of a run; a missing document or flag counts as not allowed."""
     try:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from opskpi import jobs
 from opskpi.errors import DataReadinessError
+from opskpi.operators.dedupe import dedupe_extract, dedupe_in_arrival_order
 from opskpi.plans import cleaning, daily_run
 
 from .plans import plan_text
@@ -112,3 +113,27 @@ def test_staged_cases_of_odd_extracts(spark, sf0001, tmp_path):
 def test_staging_shuffles_the_extract_once(spark, sf0001):
     cases = cleaning._uncapped_cases(jobs.read_case_extract_job(spark, sf0001), jobs.read_agent_roster_job(spark, sf0001), jobs.DEFAULT_AS_OF)
     assert len(re.findall(r"Arguments: hashpartitioning\(case_id", plan_text(cases))) == 1
+
+
+def test_whole_lines_move_only_into_arrival_order(spark, sf0001):
+    cases = cleaning.cases_by_arrival(jobs.read_case_extract_job(spark, sf0001), jobs.read_agent_roster_job(spark, sf0001)).persist()
+    try:
+        assert len(re.findall(r"Arguments: rangepartitioning\(", plan_text(cases))) == 1
+        cases.count()
+        written = cleaning.cap_and_count(cases)[0].orderBy("ingest_seq")
+        assert "Exchange" not in plan_text(written).split("InMemoryRelation")[0]
+        assert [r.ingest_seq for r in written.collect()] == sorted(r.ingest_seq for r in jobs.dedupe_extract_job(spark, sf0001).collect())
+    finally:
+        cases.unpersist()
+
+
+def test_arrival_order_keeps_the_same_lines(spark):
+    """Made-up lines: repeats, shared and missing arrival numbers, missing and empty keys."""
+    lines = spark.createDataFrame(
+        [(5, "a", "x", 1), (2, "a", "x", 2), (2, "b", "x", 3), (9, "b", "x", 4), (None, "c", "x", 5), (1, "c", "x", 6),
+         (7, None, None, 7), (3, None, "", 8), (4, "d", "x", 9), (4, "d", "x", 9), (4, "a", "y", 10)],
+        "ingest_seq long, case_id string, created_at string, line int",
+    )
+    kept = [r.line for r in dedupe_in_arrival_order(lines).collect()]
+    assert kept[0] == 5 and sorted(kept[1:3]) == [2, 3] and kept[3] == 8 and sorted(kept[4:]) == [9, 10]
+    assert sorted(kept) == sorted(r.line for r in dedupe_extract(lines).collect())
