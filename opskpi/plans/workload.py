@@ -25,6 +25,8 @@ _EPOCH = dt.datetime(1970, 1, 1)
 _FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
 #: Cases without a due time are numbered in spans of so many lines, placed after all due minutes.
 _SPAN_LINES, _AFTER_ALL = 100_000, 10**12
+#: Lines whose handling one task sums up.
+_TASK_LINES = 100_000
 #: Days that a forecast looks ahead, and the weeks whose mean it takes.
 HORIZON_DAYS, HISTORY_WEEKS = 14, 8
 
@@ -45,7 +47,8 @@ def peak_handling_load(extract: DataFrame, cap: int) -> DataFrame:
     Handling starts with the first response and lasts the handle time, ``cap`` at most. Cases
     without a handle time above 0 or with a creation date only are left out. Handling past
     midnight counts on both dates. Starts and ends are summed per second before they are put in
-    order, so no group has more rows than a day has seconds.
+    order, so no group has more rows than a day has seconds. Dates are dealt over more tasks the
+    more lines there are, so that a task's sums don't grow with the extract.
     """
     waited = F.greatest(F.coalesce(truncated_long(F.col("first_response_seconds")), F.lit(0)), F.lit(0))
     # Texts are read before the shuffle, so that later filters test values rather than read them again.
@@ -71,7 +74,8 @@ def peak_handling_load(extract: DataFrame, cap: int) -> DataFrame:
         F.struct(F.col("end").alias("second"), (-one).alias("change"), F.lit(0).cast("long").alias("handled")),
     )
     keys = ["site_code", "channel_segment", "day"]
-    per_second = days.select(*keys, F.inline(changes)).groupBy(*keys, "second").agg(
+    tasks = max(extract.sparkSession.sparkContext.defaultParallelism, extract.count() // _TASK_LINES)
+    per_second = days.repartition(tasks, *keys).select(*keys, F.inline(changes)).groupBy(*keys, "second").agg(
         F.sum("change").alias("change"), F.sum("handled").alias("handled")
     )
     so_far = Window.partitionBy(*keys).orderBy("second").rowsBetween(Window.unboundedPreceding, 0)

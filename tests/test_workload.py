@@ -12,6 +12,7 @@ from opskpi import jobs
 from opskpi.functions.numbers import truncated_long
 from opskpi.plans import incidents, kpis, workload
 
+from .plans import plan_text
 from .test_reviews import DAY, as_set, latest, lines, tables
 
 __all__ = ["lines", "tables"]
@@ -133,3 +134,11 @@ def test_every_alert_lies_in_one_incident(spark, tables):
     queue = {(r.alert_type, r.site_code, r.segment, r.alert_date) for r in jobs.action_queue_job(spark, tables).where("alert_date is not null").collect()}
     days = [(r.alert_type, r.site_code, r.segment, r.first_alert_date + i * DAY) for r in jobs.incident_log_job(spark, tables).collect() for i in range(r.alert_days)]
     assert len(days) == len(set(days)) and set(days) == queue
+
+
+def test_more_lines_are_summed_by_more_tasks(spark, sf0001, monkeypatch):
+    extract = jobs.read_case_extract_job(spark, sf0001)
+    monkeypatch.setattr(workload, "_TASK_LINES", 100)
+    plan = plan_text(workload.peak_handling_load(extract, 1000))
+    tasks = re.findall(r"hashpartitioning\(site_code.*, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert tasks == [str(extract.count() // 100)]
