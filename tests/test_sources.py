@@ -89,3 +89,13 @@ def test_landed_files_form_an_inventory(spark, tmp_path):
         ("cases/dt=2025-10-01/extract_p0000_00.csv", "cases", 11, dt.datetime(2025, 10, 1, 6, 26, 40)),
     ]
     assert [r["status"] for r in check_inputs_present(spark, inv).collect()] == ["PASS", "PASS"]
+
+
+def test_inventory_lists_only_the_named_feeds(spark, tmp_path):
+    from opskpi.sources.inventory import landed_files
+
+    for folder in ("cases/dt=1", "manifests/case_file=a"):
+        (tmp_path / folder).mkdir(parents=True)
+        (tmp_path / folder / "a.csv").write_text("case_id\n1\n")
+    listed = landed_files(spark, str(tmp_path), feeds=("cases", "agents"))
+    assert [(r.file_path, r.feed) for r in listed.collect()] == [("cases/dt=1/a.csv", "cases")]
