@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,13 +105,15 @@ def stage_cases(
     return cap_and_count(materialize(cases, extract.sparkSession, "cases_uncapped", folder))
 
 
-def cases_by_arrival(extract: DataFrame, roster: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def cases_by_arrival(
+    extract: DataFrame, roster: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, lines: int | None = None
+) -> DataFrame:
     """The cleaned cases with whole handle times, sorted by ``ingest_seq``.
 
     Deduplication leaves them in that order, so the last sort moves no lines unless the roster
-    is too large to be sent to every task.
+    is too large to be sent to every task. ``lines`` is the extract's number of lines, if known.
     """
-    return _uncapped_cases(extract, roster, as_of, dedupe_in_arrival_order).orderBy("ingest_seq")
+    return _uncapped_cases(extract, roster, as_of, partial(dedupe_in_arrival_order, lines=lines)).orderBy("ingest_seq")
 
 
 def cap_and_count(stored: DataFrame) -> tuple[DataFrame, dict[str, int]]:

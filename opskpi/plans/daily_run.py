@@ -287,7 +287,7 @@ def run_daily(
     # A rerun must not be published by the decision of the run that it replaces.
     write_json_document(decision_frame(spark, False, cfg), f"{folder}/publish_decision")
     raw = cleaning.raw_counts(extract).first().asDict()
-    cases = cleaning.cases_by_arrival(extract, roster, cfg.as_of).persist()
+    cases = cleaning.cases_by_arrival(extract, roster, cfg.as_of, raw["raw_case_rows"]).persist()
     try:
         cleaned, clean = cleaning.cap_and_count(cases)
         raw["raw_case_duplicates"] = raw["raw_case_rows"] - clean["clean_case_rows"]

@@ -137,3 +137,11 @@ def test_arrival_order_keeps_the_same_lines(spark):
     kept = [r.line for r in dedupe_in_arrival_order(lines).collect()]
     assert kept[0] == 5 and sorted(kept[1:3]) == [2, 3] and kept[3] == 8 and sorted(kept[4:]) == [9, 10]
     assert sorted(kept) == sorted(r.line for r in dedupe_extract(lines).collect())
+
+
+def test_more_lines_are_sorted_by_more_tasks(spark):
+    """Made-up lines: the sort of whole lines deals them over tasks by their number, whatever the session's default."""
+    lines = spark.range(1_300_000).selectExpr("id as ingest_seq", "string(id) as case_id", "'x' as created_at")
+    tasks = [int(re.search(r"rangepartitioning\(ingest_seq\S* ASC NULLS FIRST, (\d+)\)", plan_text(dedupe_in_arrival_order(lines, n)))[1])
+             for n in (None, 5, 20_000_000, 150_000_000, 1_000_000_000)]
+    assert tasks == [13, spark.sparkContext.defaultParallelism, 200, 200, 1000]
