@@ -14,6 +14,7 @@ from opskpi import jobs
 from opskpi.errors import DataReadinessError
 from opskpi.operators.dedupe import dedupe_extract, dedupe_in_arrival_order
 from opskpi.plans import cleaning, daily_run
+from opskpi.sources.sinks import copy_csv_table, rows_by_file, write_csv_table
 
 from .plans import plan_text
 
@@ -145,3 +146,17 @@ def test_more_lines_are_sorted_by_more_tasks(spark):
     tasks = [int(re.search(r"rangepartitioning\(ingest_seq\S* ASC NULLS FIRST, (\d+)\)", plan_text(dedupe_in_arrival_order(lines, n)))[1])
              for n in (None, 5, 20_000_000, 150_000_000, 1_000_000_000)]
     assert tasks == [13, spark.sparkContext.defaultParallelism, 200, 200, 1000]
+
+
+def test_a_copied_table_keeps_its_order_without_a_shuffle(spark, tmp_path):
+    """Made-up cells in files of unequal length, with line breaks, quotes, outer spaces, empty and missing text."""
+    src, dst = str(tmp_path / "run=1 a%b"), str(tmp_path / "copy")
+    cell = "element_at(array('a\\nb', ' \"q\", ', '', null, repeat('long ', 50)), int(id % 5) + 1) as cell"
+    write_csv_table(spark.range(1000).selectExpr("id", cell).repartitionByRange(7, F.sqrt("id")), src)
+    assert "Exchange" not in plan_text(rows_by_file(spark, src))
+    copy_csv_table(spark, src, dst)
+
+    def texts(folder):
+        return [open(f"{folder}/{name}", newline="").read() for name in sorted(os.listdir(folder)) if name.startswith("part-")]
+
+    assert len(texts(src)) > 1 and texts(dst) == texts(src)
